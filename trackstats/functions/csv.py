@@ -29,7 +29,7 @@ def csv_fields(line: Column) -> Column:
 
 def field_at(fields: Column, index: int) -> Column:
     """Value of the field at 0-based ``index``: unquoted, NULL when empty or missing."""
-    raw = F.try_element_at(fields, F.lit(index + 1))
+    raw = F.get(fields, F.lit(index))
     quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
     body = F.replace(F.substring(raw, F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
     value = F.when(quoted, body).otherwise(raw)

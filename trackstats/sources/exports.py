@@ -68,10 +68,12 @@ def check_lines(lines: DataFrame) -> DataFrame:
             continue
         checks.append(F.when(value.isNotNull() & parse_typed(value, dtype).isNull(), F.lit(name)))
     bad_field = F.coalesce(*checks)
-    count = F.size(fields)
+    # size() of a NULL array is -1 when ANSI mode is off; header lines have no fields.
+    count = F.when(fields.isNotNull(), F.size(fields))
     n_raw = len(RAW_FIELDS)
     reason = (
-        F.when(count < n_raw, F.lit("short"))
+        F.when(count.isNull(), F.lit(None).cast("string"))
+        .when(count < n_raw, F.lit("short"))
         .when(count > n_raw, F.lit("long"))
         .when(bad_field.isNotNull(), F.lit("unreadable"))
     )
