@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackstats.plans import jobs, landing, ranking, reports
+from trackstats.plans import collaboration, jobs, landing, models, ranking, reports
 from trackstats.plans.cleaning import clean_tracks
 from trackstats.schema import ENTITY_TABLES
 from trackstats.session import fresh_dir
@@ -311,6 +311,26 @@ def approx_streams_percentiles(spark: SparkSession, tables_dir: str) -> DataFram
     return reports.approx_streams_percentiles(table(spark, tables_dir, "songs"))
 
 
+def artist_collab_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return collaboration.artist_collab_components(table(spark, tables_dir, "songs"))
+
+
+def artist_collab_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return collaboration.artist_collab_pagerank(table(spark, tables_dir, "songs"))
+
+
+def streams_from_playlists_ols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.streams_from_playlists_ols(table(spark, tables_dir, "songs"), table(spark, tables_dir, "playlists"))
+
+
+def audio_feature_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.audio_feature_clusters(table(spark, tables_dir, "characteristics"))
+
+
+def mode_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.mode_classifier(table(spark, tables_dir, "characteristics"))
+
+
 # --- streams -----------------------------------------------------------------------------
 
 
