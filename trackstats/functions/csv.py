@@ -27,12 +27,16 @@ def csv_fields(line: Column) -> Column:
     return F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
 
 
-def field_at(fields: Column, index: int) -> Column:
-    """Value of the field at 0-based ``index``: unquoted, NULL when empty or missing."""
-    raw = F.get(fields, F.lit(index))
+def unquote(raw: Column) -> Column:
+    """A raw field without its enclosing quotes, doubled quotes read as one."""
     quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
     body = F.replace(F.substring(raw, F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
-    value = F.when(quoted, body).otherwise(raw)
+    return F.when(quoted, body).otherwise(raw)
+
+
+def field_at(fields: Column, index: int) -> Column:
+    """Value of the field at 0-based ``index``: unquoted, NULL when empty or missing."""
+    value = unquote(F.get(fields, F.lit(index)))
     return F.when(value != "", value)
 
 

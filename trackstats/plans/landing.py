@@ -51,15 +51,18 @@ def dense_line_keys(lines: DataFrame) -> DataFrame:
 def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
     """Data lines with a wrong field count or an unreadable field, with the reason."""
     checked = validate_lines(lines)
-    return checked.where(F.col("reason").isNotNull()).select(
-        *LINE_ID_COLUMNS, "line", "reason", "bad_field"
-    )
+    # A filter on the reason would be copied below the projection (and below the
+    # round-robin spread of a small scan), re-running the field split per reference.
+    # Generating zero or one row per line keeps the check computed once, after it.
+    flagged = F.when(F.col("reason").isNotNull(), F.array(F.struct("reason", "bad_field")))
+    return checked.select(*LINE_ID_COLUMNS, "line", F.inline(flagged))
 
 
 def passed_lines(lines: DataFrame) -> DataFrame:
     """Data lines that pass validation, unchanged, ready for cleaning."""
     checked = validate_lines(lines)
-    return checked.where(F.col("reason").isNull()).select(*lines.columns)
+    passing = F.when(F.col("reason").isNull(), F.array(F.struct(*[F.col(c) for c in lines.columns])))
+    return checked.select(F.inline(passing))
 
 
 def export_file_audit(lines: DataFrame) -> DataFrame:

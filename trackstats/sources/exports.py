@@ -13,15 +13,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trackstats.functions.csv import csv_fields, field_at, parse_typed
+from trackstats.functions.csv import csv_fields, field_at, parse_typed, unquote
 from trackstats.schema import EXPORT_LINES_SCHEMA, GROUPED_COUNT_COLUMNS, RAW_FIELDS
 
 FIELDS = "_fields"
 
 
-def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The landing table of export lines stored as Parquet at ``path``."""
-    return spark.read.schema(EXPORT_LINES_SCHEMA).parquet(path)
+def read_export_lines(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
+    """The landing table of export lines stored as Parquet at ``path``.
+
+    Parsing a line costs far more than reading it, so with ``spread`` a scan that
+    yields fewer splits than the cluster has cores (a few large row groups) is
+    redistributed round-robin over all cores. A large landing table already has more
+    splits than cores and is read with no shuffle.
+    """
+    df = spark.read.schema(EXPORT_LINES_SCHEMA).parquet(path)
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -52,6 +63,24 @@ def typed_records(lines: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> D
     return _with_fields(data_lines(lines)).select(*[F.col(c) for c in keep], *typed)
 
 
+def _checked_kinds() -> list[str | None]:
+    """Per raw column: the type name checked for readability, or None (text fields)."""
+    return [
+        None if isinstance(t, T.StringType) or n in GROUPED_COUNT_COLUMNS else t.simpleString()
+        for n, t in RAW_FIELDS
+    ]
+
+
+def _unreadable(value: Column, kind: Column) -> Column:
+    """True when a non-empty field of a checked kind does not parse as that kind."""
+    parsed_null = (
+        F.when(kind == "int", parse_typed(value, T.IntegerType()).isNull())
+        .when(kind == "bigint", parse_typed(value, T.LongType()).isNull())
+        .when(kind == "double", parse_typed(value, T.DoubleType()).isNull())
+    )
+    return kind.isNotNull() & value.isNotNull() & (value != "") & parsed_null
+
+
 def check_lines(lines: DataFrame) -> DataFrame:
     """Add validation columns to every line; header lines (line 0) get NULLs.
 
@@ -59,32 +88,32 @@ def check_lines(lines: DataFrame) -> DataFrame:
     'long' (over 24) or 'unreadable' (a non-empty field that does not parse as its
     type), first that applies, else NULL; ``bad_field`` names the first unreadable
     column in schema order, else NULL. The two grouped-count fields are text and are
-    never unreadable; empty fields are missing values, not failures.
+    never unreadable; empty fields are missing values, not failures. The check walks
+    the field array once against a literal array of column kinds, which keeps the
+    expression small enough for generated code.
     """
     fields = F.col(FIELDS)
-    checks = []
-    for value, (name, dtype) in zip(_raw_values(fields), RAW_FIELDS):
-        if isinstance(dtype, T.StringType) or name in GROUPED_COUNT_COLUMNS:
-            continue
-        checks.append(F.when(value.isNotNull() & parse_typed(value, dtype).isNull(), F.lit(name)))
-    bad_field = F.coalesce(*checks)
+    n_raw = len(RAW_FIELDS)
+    values = F.transform(F.slice(fields, 1, n_raw), unquote)
+    kinds = F.array(*[F.lit(k).cast("string") for k in _checked_kinds()])
+    flags = F.zip_with(values, kinds, _unreadable)
+    first_bad = F.array_position(flags, True)
+    names = F.array(*[F.lit(n) for n, _ in RAW_FIELDS])
+    bad_field = F.when(first_bad > 0, F.element_at(names, first_bad.cast("int")))
     # size() of a NULL array is -1 when ANSI mode is off; header lines have no fields.
     count = F.when(fields.isNotNull(), F.size(fields))
-    n_raw = len(RAW_FIELDS)
+    field_count, bad = F.col("field_count"), F.col("bad_field")
     reason = (
-        F.when(count.isNull(), F.lit(None).cast("string"))
-        .when(count < n_raw, F.lit("short"))
-        .when(count > n_raw, F.lit("long"))
-        .when(bad_field.isNotNull(), F.lit("unreadable"))
+        F.when(field_count.isNull(), F.lit(None).cast("string"))
+        .when(field_count < n_raw, F.lit("short"))
+        .when(field_count > n_raw, F.lit("long"))
+        .when(bad.isNotNull(), F.lit("unreadable"))
     )
     is_data = F.col("line_no") > 0
-    return (
-        lines.withColumn(FIELDS, F.when(is_data, csv_fields(F.col("line"))))
-        .withColumn("field_count", count)
-        .withColumn("bad_field", bad_field)
-        .withColumn("reason", reason)
-        .drop(FIELDS)
+    checked = lines.withColumn(FIELDS, F.when(is_data, csv_fields(F.col("line")))).select(
+        *lines.columns, count.alias("field_count"), bad_field.alias("bad_field")
     )
+    return checked.withColumn("reason", reason)
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:
