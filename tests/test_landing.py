@@ -13,10 +13,14 @@ from trackstats import queries as Q
 from trackstats.schema import CLEAN_COLUMNS
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root):
+    return f"{data_root}/{request.param}"
+
+
 @pytest.fixture(scope="module")
-def landing(data_root):
-    t = pq.read_table(f"{data_root}/sf0.01/export_lines.parquet").to_pylist()
-    return t
+def landing(folder):
+    return pq.read_table(f"{folder}/export_lines.parquet").to_pylist()
 
 
 @pytest.fixture(scope="module")
@@ -24,15 +28,15 @@ def data(landing):
     return [r for r in landing if r["line_no"] > 0]
 
 
-def test_csv_typed_scan(spark, sf001, data):
-    got = Q.csv_typed_scan(spark, sf001)
+def test_csv_typed_scan(spark, folder, data):
+    got = Q.csv_typed_scan(spark, folder)
     assert got.columns[:3] == ["file_name", "received_at", "line_no"]
     expected = [(r["file_name"], r["received_at"], r["line_no"], *brute.typed_row(r["line"])) for r in data]
     assert normalized([tuple(x) for x in got.collect()]) == normalized(expected)
 
 
-def test_clean_tracks_rows_and_key(spark, sf001, data):
-    got = Q.clean_tracks_query(spark, sf001)
+def test_clean_tracks_rows_and_key(spark, folder, data):
+    got = Q.clean_tracks_query(spark, folder)
     assert got.columns == CLEAN_COLUMNS
     rows = got.collect()
     ids = [r["song_id"] for r in rows]
@@ -41,22 +45,22 @@ def test_clean_tracks_rows_and_key(spark, sf001, data):
     assert normalized([tuple(r)[1:] for r in rows]) == normalized(expected)
 
 
-def test_parse_grouped_int_rows(spark, sf001, data):
-    got = Q.parse_grouped_int(spark, sf001).collect()
+def test_parse_grouped_int_rows(spark, folder, data):
+    got = Q.parse_grouped_int(spark, folder).collect()
     assert len(got) == 2 * len(data)
     for r in got:
         assert r["value"] == brute.grouped_int(r["raw"]), r
 
 
-def test_date_from_parts_rows(spark, sf001, data):
-    got = Q.date_from_parts(spark, sf001).collect()
+def test_date_from_parts_rows(spark, folder, data):
+    got = Q.date_from_parts(spark, folder).collect()
     assert len(got) == len(data)
     for r in got:
         assert r["released_date"] == brute.make_date(r["released_year"], r["released_month"], r["released_day"]), r
 
 
-def test_quarantine(spark, sf001, data):
-    got = Q.quarantine_bad_lines(spark, sf001)
+def test_quarantine(spark, folder, data):
+    got = Q.quarantine_bad_lines(spark, folder)
     expected = []
     for r in data:
         why, bad = brute.reason(r["line"])
@@ -66,8 +70,8 @@ def test_quarantine(spark, sf001, data):
     assert {x[4] for x in expected} >= {"short", "long", "unreadable"}
 
 
-def test_export_file_audit(spark, sf001, landing):
-    got = {(r["file_name"], r["received_at"]): r for r in Q.export_file_audit(spark, sf001).collect()}
+def test_export_file_audit(spark, folder, landing):
+    got = {(r["file_name"], r["received_at"]): r for r in Q.export_file_audit(spark, folder).collect()}
     deliveries = collections.defaultdict(list)
     for r in landing:
         deliveries[(r["file_name"], r["received_at"])].append(r)
@@ -96,8 +100,8 @@ def _tracks(data):
     return out
 
 
-def test_track_streams_growth(spark, sf001, data):
-    got = {(r["track_name"], r["artist_name"]): r for r in Q.track_streams_growth(spark, sf001).collect()}
+def test_track_streams_growth(spark, folder, data):
+    got = {(r["track_name"], r["artist_name"]): r for r in Q.track_streams_growth(spark, folder).collect()}
     expected = {}
     for key, recs in _tracks(data).items():
         valued = [(r["exported_at"], c["streams"]) for r, c in recs if c["streams"] is not None]
@@ -114,8 +118,8 @@ def test_track_streams_growth(spark, sf001, data):
         assert (g["exports"], g["first_exported_at"], g["last_exported_at"], g["first_streams"], g["last_streams"], g["growth"]) == e
 
 
-def test_upsert_latest_and_snapshot(spark, sf001, data):
-    got = {(r["track_name"], r["artist_name"]): r for r in Q.upsert_latest_track_stats(spark, sf001).collect()}
+def test_upsert_latest_and_snapshot(spark, folder, data):
+    got = {(r["track_name"], r["artist_name"]): r for r in Q.upsert_latest_track_stats(spark, folder).collect()}
     tracks = _tracks(data)
     assert set(got) == set(tracks)
     for key, recs in tracks.items():
@@ -124,15 +128,15 @@ def test_upsert_latest_and_snapshot(spark, sf001, data):
         assert g["exported_at"] == r["exported_at"]
         for col in CLEAN_COLUMNS[1:]:
             assert g[col] == c[col], (key, col)
-    snap = Q.top10_latest_snapshot(spark, sf001).collect()
+    snap = Q.top10_latest_snapshot(spark, folder).collect()
     values = sorted((g["streams"] for g in got.values() if g["streams"] is not None), reverse=True)[:10]
     assert sorted((r["streams"] for r in snap), reverse=True) == values
 
 
-def test_heavy_artists(spark, sf001, data):
+def test_heavy_artists(spark, folder, data):
     counts = collections.Counter(brute.typed_row(r["line"])[1] for r in data)
     n = len(data)
-    got = {r["artist_name"]: r["est_records"] for r in Q.approx_heavy_artists(spark, sf001).collect()}
+    got = {r["artist_name"]: r["est_records"] for r in Q.approx_heavy_artists(spark, folder).collect()}
     must = {a for a, c in counts.items() if a is not None and c >= 0.01 * n}
     assert must <= set(got)
     for a, est in got.items():
@@ -140,7 +144,7 @@ def test_heavy_artists(spark, sf001, data):
         assert abs(est - counts[a]) <= 0.001 * n
 
 
-def test_approx_distinct(spark, sf001, data):
+def test_approx_distinct(spark, folder, data):
     tracks = {(c["track_name"], c["artist_name"]) for c in (brute.clean_row(r["line"]) for r in data)}
-    est = Q.approx_distinct_tracks_in_exports(spark, sf001).first()["approx_tracks"]
+    est = Q.approx_distinct_tracks_in_exports(spark, folder).first()["approx_tracks"]
     assert abs(est - len(tracks)) <= 0.05 * len(tracks)

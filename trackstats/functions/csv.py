@@ -4,17 +4,32 @@ A line is split on commas outside double quotes. A quoted field runs to the next
 quote; a doubled quote inside it stands for one quote, and the enclosing quotes are not
 part of the value. An empty field is missing (NULL). Typed fields that do not read
 cleanly become NULL without failing the row, whatever the session's ANSI setting.
+
+Splitting uses Spark's own CSV parser (``from_csv``) with every field read as text, so
+the type rules below stay in one place and apply the same way to every caller.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# One field: either a quoted run (doubled quotes allowed inside) or anything up to the
-# next comma. The look-behind anchors every match at the line start or after a comma.
-FIELD_PATTERN = r'(?<=^|,)("(?:[^"]|"")*"|[^,]*)'
+# Reader options: comma separated, double-quoted fields with "" for a quote inside,
+# spaces kept, and a bad record never failing the query.
+CSV_OPTIONS = {
+    "sep": ",",
+    "quote": '"',
+    "escape": '"',
+    "mode": "PERMISSIVE",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+# A quoted run, doubled quotes allowed inside; commas in it do not separate fields.
+QUOTED_RUN = r'"(?:[^"]|"")*"'
 
 # Whole-value patterns for typed fields: integers are an optional sign and digits with no
 # spaces; doubles are a plain decimal number.
@@ -22,21 +37,23 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 
 
-def csv_fields(line: Column) -> Column:
-    """Array of the raw (still quoted) fields of a CSV line; its size is the field count."""
-    return F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+def csv_record(line: Column, names: Sequence[str]) -> Column:
+    """Struct of the line's first ``len(names)`` fields as text, unquoted.
+
+    Missing trailing fields are NULL and extra fields are dropped.
+    """
+    ddl = ", ".join(f"`{n}` string" for n in names)
+    return F.from_csv(line, ddl, CSV_OPTIONS)
 
 
-def unquote(raw: Column) -> Column:
-    """A raw field without its enclosing quotes, doubled quotes read as one."""
-    quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
-    body = F.replace(F.substring(raw, F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
-    return F.when(quoted, body).otherwise(raw)
+def field_count(line: Column) -> Column:
+    """Number of fields of a CSV line: one more than its commas outside quoted runs."""
+    bare = F.regexp_replace(line, QUOTED_RUN, "")
+    return F.length(bare) - F.length(F.replace(bare, F.lit(","), F.lit(""))) + 1
 
 
-def field_at(fields: Column, index: int) -> Column:
-    """Value of the field at 0-based ``index``: unquoted, NULL when empty or missing."""
-    value = unquote(F.get(fields, F.lit(index)))
+def present(value: Column) -> Column:
+    """The field's text, or NULL when it is empty."""
     return F.when(value != "", value)
 
 

@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trackstats.functions.csv import csv_fields, field_at, parse_typed, unquote
+from trackstats.functions.csv import csv_record, field_count, parse_typed, present
 from trackstats.schema import EXPORT_LINES_SCHEMA, GROUPED_COUNT_COLUMNS, RAW_FIELDS
 
-FIELDS = "_fields"
+RECORD = "_record"
+RAW_NAMES = [n for n, _ in RAW_FIELDS]
 
 
 def read_export_lines(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
@@ -40,12 +41,8 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") > 0)
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
-    return lines.withColumn(FIELDS, csv_fields(F.col("line")))
-
-
-def _raw_values(fields: Column) -> list[Column]:
-    return [field_at(fields, i) for i in range(len(RAW_FIELDS))]
+def _raw_values(record: Column) -> list[Column]:
+    return [present(record[n]) for n in RAW_NAMES]
 
 
 def typed_records(lines: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
@@ -55,12 +52,13 @@ def typed_records(lines: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> D
     read as its type is NULL and the row is kept. ``keep`` names landing columns
     (file_name, exported_at, received_at, line_no) carried in front of the raw columns.
     """
-    fields = F.col(FIELDS)
+    record = F.col(RECORD)
     typed = [
         parse_typed(value, dtype).alias(name)
-        for value, (name, dtype) in zip(_raw_values(fields), RAW_FIELDS)
+        for value, (name, dtype) in zip(_raw_values(record), RAW_FIELDS)
     ]
-    return _with_fields(data_lines(lines)).select(*[F.col(c) for c in keep], *typed)
+    parsed = data_lines(lines).withColumn(RECORD, csv_record(F.col("line"), RAW_NAMES))
+    return parsed.select(*[F.col(c) for c in keep], *typed)
 
 
 def _checked_kinds() -> list[str | None]:
@@ -89,28 +87,27 @@ def check_lines(lines: DataFrame) -> DataFrame:
     type), first that applies, else NULL; ``bad_field`` names the first unreadable
     column in schema order, else NULL. The two grouped-count fields are text and are
     never unreadable; empty fields are missing values, not failures. The check walks
-    the field array once against a literal array of column kinds, which keeps the
+    the fields once against a literal array of column kinds, which keeps the
     expression small enough for generated code.
     """
-    fields = F.col(FIELDS)
+    record = F.col(RECORD)
     n_raw = len(RAW_FIELDS)
-    values = F.transform(F.slice(fields, 1, n_raw), unquote)
+    values = F.array(*[record[n] for n in RAW_NAMES])
     kinds = F.array(*[F.lit(k).cast("string") for k in _checked_kinds()])
     flags = F.zip_with(values, kinds, _unreadable)
     first_bad = F.array_position(flags, True)
     names = F.array(*[F.lit(n) for n, _ in RAW_FIELDS])
     bad_field = F.when(first_bad > 0, F.element_at(names, first_bad.cast("int")))
-    # size() of a NULL array is -1 when ANSI mode is off; header lines have no fields.
-    count = F.when(fields.isNotNull(), F.size(fields))
-    field_count, bad = F.col("field_count"), F.col("bad_field")
+    is_data = F.col("line_no") > 0
+    count = F.when(is_data, field_count(F.col("line")))
+    counted, bad = F.col("field_count"), F.col("bad_field")
     reason = (
-        F.when(field_count.isNull(), F.lit(None).cast("string"))
-        .when(field_count < n_raw, F.lit("short"))
-        .when(field_count > n_raw, F.lit("long"))
+        F.when(counted.isNull(), F.lit(None).cast("string"))
+        .when(counted < n_raw, F.lit("short"))
+        .when(counted > n_raw, F.lit("long"))
         .when(bad.isNotNull(), F.lit("unreadable"))
     )
-    is_data = F.col("line_no") > 0
-    checked = lines.withColumn(FIELDS, F.when(is_data, csv_fields(F.col("line")))).select(
+    checked = lines.withColumn(RECORD, F.when(is_data, csv_record(F.col("line"), RAW_NAMES))).select(
         *lines.columns, count.alias("field_count"), bad_field.alias("bad_field")
     )
     return checked.withColumn("reason", reason)
