@@ -26,13 +26,15 @@ def read_export_lines(spark: SparkSession, path: str, spread: bool = True) -> Da
     Parsing a line costs far more than reading it, so with ``spread`` a scan that
     yields fewer splits than the cluster has cores (a few large row groups) is
     redistributed round-robin over all cores. A large landing table already has more
-    splits than cores and is read with no shuffle.
+    splits than cores and is read with no shuffle. Spread rows are sorted within their
+    partition, so the layout and order (and any key derived from them) are the same on
+    every run, whatever order the shuffle blocks arrive in.
     """
     df = spark.read.schema(EXPORT_LINES_SCHEMA).parquet(path)
     if spread:
         cores = spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
+            df = df.repartition(cores).sortWithinPartitions(*df.columns)
     return df
 
 

@@ -65,7 +65,8 @@ class JdbcStore(TableStore):
     ``properties`` carries the driver class and credentials. Reads of a table with a
     numeric ``partition_column`` are split into ``num_partitions`` parallel range
     queries between the column's smallest and largest value, so a large table is not
-    pulled through one connection.
+    pulled through one connection. ``quote`` quotes column names in the bounds query
+    (Spark creates tables with quoted, case-preserving column names).
     """
 
     def __init__(
@@ -75,12 +76,14 @@ class JdbcStore(TableStore):
         partition_column: str | None = None,
         num_partitions: int = 8,
         read_options: dict[str, str] | None = None,
+        quote: str = '"',
     ):
         self.url = url
         self.properties = dict(properties or {})
         self.partition_column = partition_column
         self.num_partitions = num_partitions
         self.read_options = dict(read_options or {})
+        self.quote = quote
 
     def _reader(self, spark: SparkSession):
         reader = spark.read.format("jdbc").option("url", self.url)
@@ -91,9 +94,10 @@ class JdbcStore(TableStore):
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         if not self.partition_column or self.num_partitions <= 1:
             return self._reader(spark).option("dbtable", name).load()
+        column = f"{self.quote}{self.partition_column}{self.quote}"
         bounds = (
             self._reader(spark)
-            .option("query", f"SELECT MIN({self.partition_column}) AS lo, MAX({self.partition_column}) AS hi FROM {name}")
+            .option("query", f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {name}")
             .load()
             .first()
         )
