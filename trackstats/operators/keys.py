@@ -56,12 +56,14 @@ def ordered_positions(
     shared_dir(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = _as_order(order_by) + [F.col(_TIE).asc()]
-    ranged = (
+    sorted_rows = (
         df.withColumn(_TIE, F.monotonically_increasing_id())
         .repartitionByRange(n_parts, *order)
         .sortWithinPartitions(*order)
-        .checkpoint(eager=True)
+        .persist()
     )
+    ranged = sorted_rows.checkpoint(eager=True)
+    sorted_rows.unpersist()
     local = ranged.withColumn(_PART, F.spark_partition_id()).withColumn(
         _ROW, F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
     )

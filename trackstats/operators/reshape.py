@@ -26,7 +26,7 @@ def unite_on_key(tables: Mapping[str, DataFrame], key: str, flags: bool = False)
 
     Equivalent to a chain of full outer joins on a key that is unique in each table,
     but planned as one union and one aggregation: a single shuffle on the key instead of
-    one per join. Columns of a table without a row for the key are NULL. With ``flags``,
+    one per join, and one sort. Columns of a table without a row for the key are NULL. With ``flags``,
     adds ``in_<name>`` booleans telling which tables hold the key.
     """
     parts = []
@@ -35,7 +35,9 @@ def unite_on_key(tables: Mapping[str, DataFrame], key: str, flags: bool = False)
         if flags:
             part = part.withColumn(f"in_{name}", F.lit(True))
         parts.append(part)
-    union = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    # Keys are unique within each table, so a map-side partial aggregate would sort for
+    # nothing: partition on the key first and aggregate within partitions.
+    union = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).repartition(key)
     aggs = []
     for name, df in tables.items():
         aggs += [F.max(c).alias(c) for c in df.columns if c != key]

@@ -12,7 +12,7 @@ from trackstats.functions.dates import date_from_parts
 from trackstats.operators.keys import add_dense_key, add_unique_key
 from trackstats.operators.reshape import split_table
 from trackstats.schema import CLEAN_COLUMNS, ENTITY_TABLES, GROUPED_COUNT_COLUMNS, KEY
-from trackstats.sources.exports import typed_records
+from trackstats.sources.exports import data_lines, typed_records
 
 # Order of export lines used for dense, reproducible keys: export time, then file, then
 # delivery, then position in the file.
@@ -43,6 +43,20 @@ def clean_records(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return typed.select(*[F.col(c) for c in keep], *clean_columns(typed))
 
 
+def keyed_clean_records(
+    lines: DataFrame, key_order: Sequence[str], start: int = 0, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Clean records keyed densely from ``start`` in the order of landing columns.
+
+    The key is assigned to the raw data lines, before parsing: the range sort and its
+    sampling read only the order columns and the line text, and every line is parsed
+    once, after its key is fixed.
+    """
+    needed = list(dict.fromkeys([*key_order, *keep, "line_no", "line"]))
+    keyed = add_dense_key(data_lines(lines).select(*needed), key_order, name=KEY, start=start)
+    return clean_records(keyed, keep=[KEY, *keep])
+
+
 def clean_tracks(lines: DataFrame, key_order: Sequence[str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Clean, keyed records: ``song_id`` then the 22 clean columns (then ``keep`` columns).
 
@@ -51,12 +65,9 @@ def clean_tracks(lines: DataFrame, key_order: Sequence[str] | None = None, keep:
     ``key_order`` (landing column names, such as ``EXPORT_ORDER``) the key is dense
     from 0 in that order and the same on every run.
     """
-    carried = list(dict.fromkeys([*(key_order or []), *keep]))
-    records = clean_records(lines, keep=carried)
     if key_order:
-        keyed = add_dense_key(records, key_order, name=KEY)
-    else:
-        keyed = add_unique_key(records, name=KEY)
+        return keyed_clean_records(lines, key_order, keep=keep).select(*CLEAN_COLUMNS, *keep)
+    keyed = add_unique_key(clean_records(lines, keep=list(keep)), name=KEY)
     return keyed.select(*CLEAN_COLUMNS, *keep)
 
 

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackstats.operators.joins import join_sized
-from trackstats.operators.keys import add_dense_key
-from trackstats.plans.cleaning import EXPORT_ORDER, clean_records, clean_tracks, normalize
+from trackstats.plans.cleaning import EXPORT_ORDER, clean_records, clean_tracks, keyed_clean_records, normalize
 from trackstats.plans.reports import dashboard_reports, long_report, rejoin_entity_tables
 from trackstats.schema import CLEAN_COLUMNS, ENTITY_NAMES, KEY, REPORT_NAMES
 from trackstats.session import fresh_dir
@@ -179,8 +178,7 @@ def load_new_export_files(spark: SparkSession, lines: DataFrame, root: str, upto
         new.unpersist()
         return None
     new_lines = join_sized(offered, new, ["file_name", "received_at"], how="left_semi", small_rows=n_new)
-    records = clean_records(new_lines, keep=EXPORT_ORDER)
-    keyed = add_dense_key(records, EXPORT_ORDER, name=KEY, start=int(loaded_rows))
+    keyed = keyed_clean_records(new_lines, EXPORT_ORDER, start=int(loaded_rows), keep=LINE_IDENTITY)
     keyed.select(*CLEAN_COLUMNS, *LINE_IDENTITY).write.mode("overwrite").parquet(f"{root}/{RECORDS}/run={next_run}")
     written = spark.read.parquet(f"{root}/{RECORDS}/run={next_run}")
     entries = (

@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trackstats.operators.keys import add_dense_key
 from trackstats.operators.topk import top_k
-from trackstats.plans.cleaning import EXPORT_ORDER, clean_records
+from trackstats.plans.cleaning import EXPORT_ORDER, clean_records, keyed_clean_records
 from trackstats.schema import CLEAN_COLUMNS, EXPORT_LINES_SCHEMA, KEY
 from trackstats.sources.exports import typed_records
 
@@ -164,8 +163,7 @@ def _ingest_writer(spark: SparkSession, root: str):
         offset = 0
         if earlier:
             offset = spark.read.parquet(*[f"{root}/ledger/batch_id={b}" for b in earlier]).agg(F.sum("rows")).first()[0] or 0
-        records = clean_records(batch, keep=EXPORT_ORDER)
-        keyed = add_dense_key(records, EXPORT_ORDER, name=KEY, start=int(offset))
+        keyed = keyed_clean_records(batch, EXPORT_ORDER, start=int(offset), keep=LINE_IDENTITY)
         keyed.select(*CLEAN_COLUMNS, *LINE_IDENTITY).write.mode("overwrite").parquet(f"{root}/records/batch_id={batch_id}")
         rows = spark.read.parquet(f"{root}/records/batch_id={batch_id}").count()
         spark.createDataFrame([(batch_id, rows)], "batch_id int, rows bigint").write.mode("overwrite").parquet(
