@@ -125,3 +125,30 @@ def test_failed_etl_publishes_no_report(spark, sf001):
     with pytest.raises(RuntimeError):
         jobs.full_refresh(spark, Q.table(spark, sf001, "export_lines"), store, on_table_written=stop)
     assert not store.exists(spark, "top10_songs_streams")
+
+
+def test_csv_files_round_trip(spark, sf001, scratch):
+    """Export lines written as CSV files read back as the same typed records."""
+    from trackstats.sources.exports import read_csv_records, typed_records
+
+    lines = Q.table(spark, sf001, "export_lines")
+    folder = f"{scratch}/csv"
+    rows = lines.orderBy("file_name", "received_at", "line_no").select("file_name", "received_at", "line_no", "line").collect()
+    import os
+
+    os.makedirs(folder)
+    files = {}
+    for r in rows:
+        content = files.setdefault((r["file_name"], r["received_at"]), [])
+        # A delivery of two identical copies has two header lines; a file has one.
+        if r["line_no"] > 0 or not content:
+            content.append(r["line"])
+    for i, content in enumerate(files.values()):
+        with open(f"{folder}/export-{i}.csv", "w", encoding="utf-8") as f:
+            f.write("\n".join(line for line in content if line != "") + "\n")
+    got = read_csv_records(spark, folder)
+    expected = typed_records(lines.where(F.col("line") != ""))
+    assert _rows(got) == _rows(expected.select(*got.columns))
+    store = ParquetStore(f"{scratch}/store")
+    tables = jobs.run_etl_csv(spark, folder, store)
+    assert tables["songs"].count() == got.count()

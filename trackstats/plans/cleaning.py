@@ -34,13 +34,17 @@ def clean_columns(typed: DataFrame) -> list[Column]:
     return out
 
 
+def clean_typed(typed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Clean records from already typed raw records (``keep`` columns carried in front)."""
+    return typed.select(*[F.col(c) for c in keep], *clean_columns(typed))
+
+
 def clean_records(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Clean records without a key: ``keep`` landing columns, then the 22 clean columns.
 
     Every data line gives one record; nothing is filtered or deduplicated.
     """
-    typed = typed_records(lines, keep=list(keep))
-    return typed.select(*[F.col(c) for c in keep], *clean_columns(typed))
+    return clean_typed(typed_records(lines, keep=list(keep)), keep)
 
 
 def keyed_clean_records(

@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackstats.operators.joins import join_sized
-from trackstats.plans.cleaning import EXPORT_ORDER, clean_records, clean_tracks, keyed_clean_records, normalize
+from trackstats.operators.keys import add_unique_key
+from trackstats.plans.cleaning import EXPORT_ORDER, clean_records, clean_tracks, clean_typed, keyed_clean_records, normalize
 from trackstats.plans.reports import dashboard_reports, long_report, rejoin_entity_tables
 from trackstats.schema import CLEAN_COLUMNS, ENTITY_NAMES, KEY, REPORT_NAMES
 from trackstats.session import fresh_dir
+from trackstats.sources.exports import read_csv_records
 from trackstats.sources.store import ParquetStore, TableStore
 
 Progress = Callable[[str], None] | None
@@ -75,6 +77,26 @@ def run_etl(
     return {name: store.read(spark, name) for name in ENTITY_NAMES}
 
 
+def run_etl_csv(
+    spark: SparkSession, csv_path: str, store: TableStore, on_table_written: Progress = None, **csv_options: str
+) -> dict[str, DataFrame]:
+    """CSV export files to the four entity tables, replacing their content.
+
+    The same job as ``run_etl`` for exports kept as CSV files rather than as landing
+    lines: records are typed, cleaned, keyed and staged once, then cut into tables.
+    """
+    staging = ParquetStore(fresh_dir(spark, "etl-staging"))
+    clean = add_unique_key(clean_typed(read_csv_records(spark, csv_path, **csv_options)), name=KEY)
+    staging.write(clean.select(*CLEAN_COLUMNS), "clean")
+    fixed = staging.read(spark, "clean")
+    for name, table in normalize(fixed).items():
+        store.write(table, name)
+        if on_table_written:
+            on_table_written(name)
+    _remove_own(spark, staging.root)
+    return {name: store.read(spark, name) for name in ENTITY_NAMES}
+
+
 def read_entity_tables(spark: SparkSession, store: TableStore) -> dict[str, DataFrame]:
     """The four stored entity tables, read whole."""
     return {name: store.read(spark, name) for name in ENTITY_NAMES}

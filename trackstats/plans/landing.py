@@ -151,11 +151,10 @@ def approx_distinct_tracks(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
 def heavy_artists(lines: DataFrame, share: float = 0.01) -> DataFrame:
     """Credits holding at least ``share`` of all data lines, with their line counts.
 
-    Counts are exact: one hash aggregation with map-side combining and spilling, whose
-    result (one row per credit) is reused for the total. n includes lines with no credit.
+    Counts are exact: one hash aggregation with map-side combining and spilling holds
+    one partial count per credit and task. n (data lines, including lines with no
+    credit) needs only the line numbers, so its scan reads no text.
     """
+    n = data_lines(lines).count()
     per_artist = typed_records(lines).groupBy("artist_name").agg(F.count(F.lit(1)).alias("est_records"))
-    per_artist = per_artist.persist()
-    n = per_artist.agg(F.sum("est_records")).first()[0] or 0
-    threshold = share * n
-    return per_artist.where(F.col("artist_name").isNotNull() & (F.col("est_records") >= F.lit(threshold)))
+    return per_artist.where(F.col("artist_name").isNotNull() & (F.col("est_records") >= F.lit(share * n)))

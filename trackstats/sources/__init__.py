@@ -3,6 +3,7 @@
 from trackstats.sources.exports import (
     check_lines,
     data_lines,
+    read_csv_records,
     read_export_lines,
     typed_records,
     validate_lines,
@@ -15,6 +16,7 @@ __all__ = [
     "ParquetStore",
     "TableStore",
     "data_lines",
+    "read_csv_records",
     "read_export_lines",
     "typed_records",
     "validate_lines",

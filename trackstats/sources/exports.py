@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trackstats.functions.csv import csv_record, field_count, parse_typed, present
+from trackstats.functions.csv import CSV_OPTIONS, csv_record, field_count, parse_typed, present
 from trackstats.schema import EXPORT_LINES_SCHEMA, GROUPED_COUNT_COLUMNS, RAW_FIELDS
 
 RECORD = "_record"
@@ -27,17 +27,33 @@ def read_export_lines(spark: SparkSession, path: str, spread: bool = True) -> Da
     yields fewer splits than the cluster has cores (a few large row groups) is
     redistributed round-robin over all cores. A large landing table already has more
     splits than cores and is read with no shuffle. Spread rows are sorted within their
-    partition, so the layout and order (and any key derived from them) are the same on
-    every run, whatever order the shuffle blocks arrive in.
+    partition by line identity, so the layout and order (and any key derived from
+    them) are the same on every run, whatever order the shuffle blocks arrive in.
     """
     df = spark.read.schema(EXPORT_LINES_SCHEMA).parquet(path)
     if spread:
         cores = spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores).sortWithinPartitions(*df.columns)
+            df = df.repartition(cores).sortWithinPartitions("file_name", "received_at", "line_no")
     return df
 
 
+def read_csv_records(spark: SparkSession, path: str, header: bool = True, **options: str) -> DataFrame:
+    """Export records straight from CSV files at ``path``, typed like ``typed_records``.
+
+    Fields bind by position to the 24 raw columns whatever the header says; every field
+    is read as text by Spark's CSV source and then typed with the same lenient rules as
+    landing lines, so a bad field is NULL and its row is kept. ``options`` are passed to
+    the CSV reader (for example an encoding).
+    """
+    text_schema = ", ".join(f"`{n}` string" for n in RAW_NAMES)
+    reader = spark.read.schema(text_schema).option("header", str(header).lower())
+    for k, v in {**CSV_OPTIONS, **options}.items():
+        reader = reader.option(k, v)
+    raw = reader.csv(path)
+    return raw.select(*[parse_typed(present(F.col(n)), t).alias(n) for n, t in RAW_FIELDS])
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
     """Data lines only: the header (line 0) of every file is dropped."""
     return lines.where(F.col("line_no") > 0)
