@@ -122,3 +122,13 @@ def test_playlist_orphan_ranks_first(spark):
     got = reports.top10_songs_playlists(songs, few).collect()
     assert len(got) == 10
     assert got[0]["in_spotify_playlists"] == 5 and all(r["in_spotify_playlists"] is None for r in got[1:])
+
+
+def test_cluster_settings_scale_with_input():
+    from trackstats.session import cluster_settings
+
+    small = cluster_settings(10 * 1024**2, 8)
+    big = cluster_settings(100 * 1024**4, 8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"

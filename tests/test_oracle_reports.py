@@ -41,6 +41,9 @@ QUERY_FUNCTIONS = {
     "rejoin_entity_tables": Q.rejoin_entity_tables,
     "daily_export_volume": Q.daily_export_volume,
     "surrogate_key_dense": Q.surrogate_key_dense,
+    "key_mode_matrix": Q.key_mode_matrix,
+    "tempo_profile": Q.tempo_profile,
+    "artist_release_span": Q.artist_release_span,
 }
 
 

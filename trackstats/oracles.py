@@ -35,4 +35,7 @@ ORACLE_SQL: dict[str, str] = {
     "rejoin_entity_tables": R.REJOIN_ENTITY_TABLES_SQL,
     "daily_export_volume": R.DAILY_EXPORT_VOLUME_SQL,
     "surrogate_key_dense": R.SURROGATE_KEY_DENSE_SQL,
+    "key_mode_matrix": R.KEY_MODE_MATRIX_SQL,
+    "tempo_profile": R.TEMPO_PROFILE_SQL,
+    "artist_release_span": R.ARTIST_RELEASE_SPAN_SQL,
 }

@@ -260,3 +260,26 @@ SELECT row_number() OVER (ORDER BY exported_at, file_name, received_at, line_no)
        file_name, received_at, line_no
 FROM export_lines WHERE line_no > 0
 """
+
+KEY_MODE_MATRIX_SQL = """
+SELECT c.key,
+       count(*) FILTER (WHERE c.mode = 'Major') AS major_songs,
+       count(*) FILTER (WHERE c.mode = 'Minor') AS minor_songs,
+       avg(s.streams) FILTER (WHERE c.mode = 'Major') AS major_avg_streams,
+       avg(s.streams) FILTER (WHERE c.mode = 'Minor') AS minor_avg_streams
+FROM characteristics c JOIN songs s ON s.song_id = c.song_id GROUP BY c.key
+"""
+
+TEMPO_PROFILE_SQL = """
+SELECT CAST(floor(c.bpm / 10) * 10 AS INTEGER) AS bpm_from, count(*) AS songs,
+       avg(s.streams) AS avg_streams, avg(c.danceability_percent) AS avg_danceability_percent,
+       avg(c.energy_percent) AS avg_energy_percent
+FROM characteristics c JOIN songs s ON s.song_id = c.song_id GROUP BY 1
+"""
+
+ARTIST_RELEASE_SPAN_SQL = """
+SELECT artist_name, count(*) AS songs, min(released_date) AS first_release, max(released_date) AS last_release,
+       CAST(year(max(released_date)) - year(min(released_date)) AS INTEGER) AS span_years,
+       CAST(coalesce(sum(streams), 0) AS BIGINT) AS total_streams
+FROM songs WHERE artist_name IS NOT NULL GROUP BY artist_name
+"""

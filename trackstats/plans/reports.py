@@ -1,8 +1,8 @@
 """Dashboard reports over the four entity tables (songs, characteristics, playlists, charts).
 
-Each report is a function of DataFrames returning a lazy DataFrame. The reference SQL
-constants beside some of them state the same result for DuckDB over tables registered
-under their own names; the tests compare the two.
+Each report is a function of DataFrames returning a lazy DataFrame. Reference SQL for
+DuckDB stating the same results sits beside this module in ``reference_sql.py``; the
+tests compare the two.
 """
 
 from __future__ import annotations
@@ -390,3 +390,62 @@ def approx_streams_percentiles(songs: DataFrame, accuracy: int = 10_000) -> Data
     row = songs.agg(qs.alias("values"))
     pairs = F.arrays_zip(F.array(*[F.lit(p) for p in STREAM_PERCENTILES]).alias("percentile"), F.col("values").alias("value"))
     return row.select(F.inline(pairs)).select(F.col("percentile").cast("double"), F.col("value").cast("bigint"))
+
+
+# Modes compared side by side in the key-by-mode table.
+MODES = ["Major", "Minor"]
+
+
+def key_mode_matrix(songs: DataFrame, characteristics: DataFrame) -> DataFrame:
+    """Per musical key (NULL one group): songs and mean streams in Major and in Minor.
+
+    The pivot values are fixed, so Spark plans one aggregation without a first job
+    to find the distinct modes; rows with another or no mode count in neither column.
+    """
+    joined = _songs_with_characteristics(songs, characteristics, ["streams"], ["key", "mode"])
+    pivot = joined.groupBy("key").pivot("mode", MODES).agg(
+        F.count(F.lit(1)).alias("songs"), F.avg("streams").alias("avg_streams")
+    )
+    return pivot.select(
+        "key",
+        *[F.coalesce(F.col(f"{m}_songs"), F.lit(0)).alias(f"{m.lower()}_songs") for m in MODES],
+        *[F.col(f"{m}_avg_streams").alias(f"{m.lower()}_avg_streams") for m in MODES],
+    )
+
+
+def tempo_profile(songs: DataFrame, characteristics: DataFrame, width: int = 10) -> DataFrame:
+    """Songs per tempo bucket of ``width`` bpm (NULL tempo one bucket), with mean
+    streams, danceability and energy: how tempo relates to popularity."""
+    joined = _songs_with_characteristics(
+        songs, characteristics, ["streams"], ["bpm", "danceability_percent", "energy_percent"]
+    )
+    bucket = (F.floor(F.col("bpm") / width) * width).cast("int")
+    return joined.groupBy(bucket.alias("bpm_from")).agg(
+        F.count(F.lit(1)).alias("songs"),
+        F.avg("streams").alias("avg_streams"),
+        F.avg("danceability_percent").alias("avg_danceability_percent"),
+        F.avg("energy_percent").alias("avg_energy_percent"),
+    )
+
+
+def artist_release_span(songs: DataFrame) -> DataFrame:
+    """Per exact credit (non-NULL): songs, first and last release date, years between
+    them and total streams (0 when none)."""
+    return (
+        songs.where(F.col("artist_name").isNotNull())
+        .groupBy("artist_name")
+        .agg(
+            F.count(F.lit(1)).alias("songs"),
+            F.min("released_date").alias("first_release"),
+            F.max("released_date").alias("last_release"),
+            F.coalesce(F.try_sum("streams"), F.lit(0)).alias("total_streams"),
+        )
+        .select(
+            "artist_name",
+            "songs",
+            "first_release",
+            "last_release",
+            (F.year("last_release") - F.year("first_release")).alias("span_years"),
+            "total_streams",
+        )
+    )

@@ -311,6 +311,18 @@ def approx_streams_percentiles(spark: SparkSession, tables_dir: str) -> DataFram
     return reports.approx_streams_percentiles(table(spark, tables_dir, "songs"))
 
 
+def key_mode_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.key_mode_matrix(table(spark, tables_dir, "songs"), table(spark, tables_dir, "characteristics"))
+
+
+def tempo_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.tempo_profile(table(spark, tables_dir, "songs"), table(spark, tables_dir, "characteristics"))
+
+
+def artist_release_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.artist_release_span(table(spark, tables_dir, "songs"))
+
+
 def artist_collab_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return collaboration.artist_collab_components(table(spark, tables_dir, "songs"))
 

@@ -35,3 +35,29 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, empty folder name under the shared folder, unique to this call."""
     return f"{shared_dir(spark)}/trackstats/{label}-{uuid.uuid4().hex[:12]}"
+
+
+# Target bytes per shuffle partition and per input split; both fit comfortably in the
+# execution memory of one task on a common 4-8 GB executor core.
+PARTITION_BYTES = 256 * 1024**2
+SPLIT_BYTES = 256 * 1024**2
+
+
+def cluster_settings(input_bytes: int, total_cores: int) -> dict[str, str]:
+    """Spark settings sized for reading ``input_bytes`` with ``total_cores`` cores.
+
+    Shuffle partitions are the larger of twice the cores and one per PARTITION_BYTES of
+    input, so every task's share of a shuffle fits in memory (adaptive execution then
+    merges partitions that come out small and splits skewed ones). Pass the result to
+    ``SparkSession.builder.config`` before the session starts.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // PARTITION_BYTES))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES // 2),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(SPLIT_BYTES),
+        "spark.sql.optimizer.windowGroupLimitThreshold": "1000",
+    }
