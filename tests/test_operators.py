@@ -132,3 +132,24 @@ def test_cluster_settings_scale_with_input():
     assert small["spark.sql.shuffle.partitions"] == "16"
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_per_metric_top_k_mixes_fast_and_full_join_paths(spark):
+    songs, chars, pl, ch = _empty_tables(spark)
+    songs = spark.createDataFrame([(i, f"t{i}", "a", 1, None, i) for i in range(15)], songs.schema)
+    # Made-up facts: apple playlists has only two values, so songs without a row must fill in.
+    pl = spark.createDataFrame(
+        [(i, 100 - i, 5 if i < 2 else None, i % 3) for i in range(12)] + [(40, 1000, None, 1)], pl.schema
+    )
+    ch = spark.createDataFrame([(i, i, i, i, i) for i in range(15)], ch.schema)
+    got = reports.top10_per_platform_metric(songs, pl, ch).collect()
+    by = {}
+    for r in got:
+        by.setdefault(r["metric"], []).append(r)
+    assert all(len(v) == 10 for v in by.values()) and len(by) == 7
+    apple = by["in_apple_playlists"]
+    assert sorted((r["value"] is None, r["value"] or 0) for r in apple)[:2] == [(False, 5), (False, 5)]
+    assert sum(r["value"] is None for r in apple) == 8
+    spotify = by["in_spotify_playlists"]
+    assert spotify[0]["value"] == 1000 or max(r["value"] for r in spotify) == 1000
+    assert any(r["track_name"] is None for r in spotify)

@@ -226,22 +226,53 @@ def duplicate_track_report(songs: DataFrame) -> DataFrame:
     )
 
 
-def top10_per_platform_metric(songs: DataFrame, playlists: DataFrame, charts: DataFrame, k: int = 10) -> DataFrame:
-    """The k leading rows of songs FULL JOIN each metric's table, for all seven metrics."""
-    names = songs.select(KEY, "track_name", "artist_name")
+def top_k_per_metric_over_full_join(
+    facts: DataFrame, metrics: list[str], other: DataFrame, key: str, k: int = 10
+) -> DataFrame:
+    """For each metric column of ``facts``: the top ``k`` rows of ``facts`` FULL JOIN
+    ``other`` by that metric, as (metric, key, value, other's columns).
+
+    All metrics of a table are ranked in one scan: the metric columns are unpivoted and
+    a per-metric top-k keeps at most k rows per metric in every task before the shuffle.
+    Metrics whose k best rows all carry a value fetch their partners from ``other`` with
+    one IN filter; a metric with fewer than k values falls back to the full join.
+    """
+    spark = facts.sparkSession
+    long = melt(facts.select(key, *metrics), [key], metrics, "metric", "value")
+    best = top_k_per_group(long, "metric", "value", k, tiebreak=[key]).drop("rank")
+    rows = best.collect()
+    by_metric: dict[str, list] = {m: [] for m in metrics}
+    for r in rows:
+        by_metric[r["metric"]].append(r)
+    complete = [m for m in metrics if len(by_metric[m]) == k and all(r["value"] is not None for r in by_metric[m])]
     parts = []
-    for facts, metrics in ((playlists, PLAYLIST_METRICS), (charts, CHART_METRICS)):
-        for m in metrics:
-            best = top_k_over_full_join(facts.select(KEY, m), names, KEY, m, k)
-            parts.append(
-                best.select(F.lit(m).alias("metric"), "track_name", "artist_name", F.col(m).cast("int").alias("value"))
-            )
+    if complete:
+        chosen = [r for m in complete for r in by_metric[m]]
+        local = spark.createDataFrame(chosen, schema=best.schema)
+        partners = other.where(F.col(key).isin(sorted({r[key] for r in chosen})))
+        parts.append(local.join(partners, key, "left"))
+    for m in metrics:
+        if m in complete:
+            continue
+        joined = join_on_key(facts.select(key, F.col(m).alias("value")), other, key, "full")
+        parts.append(top_k(joined, "value", k, tiebreak=[key]).withColumn("metric", F.lit(m)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+def top10_per_platform_metric(songs: DataFrame, playlists: DataFrame, charts: DataFrame, k: int = 10) -> DataFrame:
+    """The k leading rows of songs FULL JOIN each metric's table, for all seven metrics."""
+    names = songs.select(KEY, "track_name", "artist_name")
+    parts = [
+        top_k_per_metric_over_full_join(facts, metrics, names, KEY, k)
+        for facts, metrics in ((playlists, PLAYLIST_METRICS), (charts, CHART_METRICS))
+    ]
+    out = parts[0].unionByName(parts[1])
+    return out.select("metric", "track_name", "artist_name", F.col("value").cast("int").alias("value"))
+
+
 def _metric_rows(agg_row: DataFrame, metrics: list[str], fields: dict[str, str]) -> DataFrame:
     """Turn one row of per-metric aggregates ``<field>_<metric>`` into one row per metric."""
     structs = [
