@@ -51,7 +51,7 @@ def bipartite_pagerank(
     weights: DataFrame,
     damping: float = 0.85,
     rounds: int = 30,
-    tolerance: float = 1e-10,
+    tolerance: float = 1e-8,
 ) -> DataFrame:
     """PageRank of members in a bipartite member-group graph.
 

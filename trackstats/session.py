@@ -60,4 +60,6 @@ def cluster_settings(input_bytes: int, total_cores: int) -> dict[str, str]:
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(SPLIT_BYTES),
         "spark.sql.optimizer.windowGroupLimitThreshold": "1000",
+        # Checkpoints of finished rounds (graphs, dense keys) are removed once unreferenced.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
