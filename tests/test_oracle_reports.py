@@ -52,7 +52,12 @@ def test_every_sql_has_a_query():
 
 
 @pytest.mark.parametrize("name", sorted(QUERY_FUNCTIONS))
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, name, folder):
+@pytest.mark.parametrize("folder,ansi_mode", [("sf0.01", "true"), ("odd", "true"), ("sf0.01", "false")])
+def test_matches_reference_sql(spark, data_root, name, folder, ansi_mode):
     tables_dir = f"{data_root}/{folder}"
-    assert_same(QUERY_FUNCTIONS[name](spark, tables_dir), tables_dir, ORACLE_SQL[name])
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi_mode)
+    try:
+        assert_same(QUERY_FUNCTIONS[name](spark, tables_dir), tables_dir, ORACLE_SQL[name])
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
