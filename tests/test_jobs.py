@@ -152,3 +152,25 @@ def test_csv_files_round_trip(spark, sf001, scratch):
     store = ParquetStore(f"{scratch}/store")
     tables = jobs.run_etl_csv(spark, folder, store)
     assert tables["songs"].count() == got.count()
+
+
+def test_bucketed_entity_tables_join_without_shuffle(spark, sf001, scratch):
+    from trackstats.plans import reports
+    from trackstats.sources.store import CatalogStore
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS trackstats_test")
+    store = CatalogStore(f"{scratch}/catalog", database="trackstats_test", buckets=8)
+    lines = Q.table(spark, sf001, "export_lines")
+    tables = jobs.run_etl(spark, lines, store)
+    joined = reports.attribute_profile_by(tables["songs"], tables["characteristics"], "mode")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan or "BroadcastHashJoin" in plan
+    before_join = plan.split("SortMergeJoin")[1] if "SortMergeJoin" in plan else ""
+    assert "Exchange hashpartitioning(song_id" not in before_join
+    parquet = ParquetStore(f"{scratch}/plain")
+    for n, t in tables.items():
+        parquet.write(t, n)
+    same = reports.attribute_profile_by(parquet.read(spark, "songs"), parquet.read(spark, "characteristics"), "mode")
+    assert _rows(joined) == _rows(same)
+    reports_long = jobs.publish_reports(spark, store)
+    assert reports_long.count() > 0

@@ -8,9 +8,10 @@ from trackstats.sources.exports import (
     typed_records,
     validate_lines,
 )
-from trackstats.sources.store import JdbcStore, ParquetStore, TableStore
+from trackstats.sources.store import CatalogStore, JdbcStore, ParquetStore, TableStore
 
 __all__ = [
+    "CatalogStore",
     "check_lines",
     "JdbcStore",
     "ParquetStore",

@@ -1,9 +1,11 @@
 """The table store: named tables that jobs read whole and replace whole.
 
-Two back ends share one small interface. ``ParquetStore`` keeps each table as a Parquet
-folder under a root (local disk in tests, a shared file system or object store on a
-cluster). ``JdbcStore`` keeps tables in a relational database through Spark's JDBC
-source and sink, with partitioned parallel reads on a numeric key.
+Three back ends share one small interface. ``ParquetStore`` keeps each table as a
+Parquet folder under a root (local disk in tests, a shared file system or object store
+on a cluster). ``CatalogStore`` registers tables in the session catalog, bucketed on
+the join key so that joins between them need no shuffle. ``JdbcStore`` keeps tables in
+a relational database through Spark's JDBC source and sink, with partitioned parallel
+reads on a numeric key.
 
 Replacing a table is Spark's overwrite: the old content is dropped and the new content
 written, one table at a time. Jobs that write several tables order their writes so that
@@ -59,6 +61,41 @@ class ParquetStore(TableStore):
         return f"ParquetStore({self.root!r})"
 
 
+class CatalogStore(TableStore):
+    """Tables registered in the session catalog, stored as Parquet under ``root``.
+
+    Tables that hold ``bucket_column`` are written bucketed and sorted on it into
+    ``buckets`` buckets. Two such tables joined on that column are already partitioned
+    alike, so Spark plans the join with no shuffle on either side: the entity tables,
+    joined on song_id by most reports, are read co-located. Use the same bucket count
+    for every table that is joined with another.
+    """
+
+    def __init__(self, root: str, database: str = "default", buckets: int = 64, bucket_column: str | None = "song_id"):
+        self.root = root.rstrip("/")
+        self.database = database
+        self.buckets = buckets
+        self.bucket_column = bucket_column
+
+    def table_name(self, name: str) -> str:
+        return f"{self.database}.{name}"
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        return spark.table(self.table_name(name))
+
+    def write(self, df: DataFrame, name: str, mode: str = "overwrite") -> None:
+        writer = df.write.mode(mode).format("parquet").option("path", f"{self.root}/{name}")
+        if self.bucket_column and self.bucket_column in df.columns:
+            writer = writer.bucketBy(self.buckets, self.bucket_column).sortBy(self.bucket_column)
+        writer.saveAsTable(self.table_name(name))
+
+    def exists(self, spark: SparkSession, name: str) -> bool:
+        return bool(spark.catalog.tableExists(name, self.database))
+
+    def __repr__(self) -> str:
+        return f"CatalogStore({self.root!r}, {self.database!r}, buckets={self.buckets})"
+
+
 class JdbcStore(TableStore):
     """Tables in a database reached over JDBC.
 
