@@ -92,6 +92,7 @@ def derby(spark):
         partition_column="song_id",
         num_partitions=4,
         read_options={"pushDownPredicate": "false"},
+        write_partitions=2,
     )
 
 

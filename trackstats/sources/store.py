@@ -103,7 +103,9 @@ class JdbcStore(TableStore):
     numeric ``partition_column`` are split into ``num_partitions`` parallel range
     queries between the column's smallest and largest value, so a large table is not
     pulled through one connection. ``quote`` quotes column names in the bounds query
-    (Spark creates tables with quoted, case-preserving column names).
+    (Spark creates tables with quoted, case-preserving column names). Writes insert in
+    batches of ``batch_size`` rows over at most ``write_partitions`` connections, so a
+    large table does not open one connection per task against the database.
     """
 
     def __init__(
@@ -114,6 +116,8 @@ class JdbcStore(TableStore):
         num_partitions: int = 8,
         read_options: dict[str, str] | None = None,
         quote: str = '"',
+        write_partitions: int | None = None,
+        batch_size: int = 10_000,
     ):
         self.url = url
         self.properties = dict(properties or {})
@@ -121,6 +125,8 @@ class JdbcStore(TableStore):
         self.num_partitions = num_partitions
         self.read_options = dict(read_options or {})
         self.quote = quote
+        self.write_partitions = write_partitions
+        self.batch_size = batch_size
 
     def _reader(self, spark: SparkSession):
         reader = spark.read.format("jdbc").option("url", self.url)
@@ -152,7 +158,15 @@ class JdbcStore(TableStore):
         )
 
     def write(self, df: DataFrame, name: str, mode: str = "overwrite") -> None:
-        writer = df.write.format("jdbc").mode(mode).option("url", self.url).option("dbtable", name)
+        writer = (
+            df.write.format("jdbc")
+            .mode(mode)
+            .option("url", self.url)
+            .option("dbtable", name)
+            .option("batchsize", str(self.batch_size))
+        )
+        if self.write_partitions:
+            writer = writer.option("numPartitions", str(self.write_partitions))
         for k, v in self.properties.items():
             writer = writer.option(k, v)
         writer.save()
