@@ -108,3 +108,19 @@ def test_hourly_counts_after_restart(spark, deliveries):
     for hour, n in lines.items():
         end, data_lines, deliveries_n = got[hour]
         assert (end - hour).total_seconds() == 3600 and data_lines == n and deliveries_n == len(dels[hour])
+
+
+def test_compacted_changelog_reads_the_same(spark, deliveries):
+    tables, _ = deliveries
+    base = tempfile.mkdtemp(prefix="trackstats-compact-")
+    src, out, ckpt = f"{base}/landing", f"{base}/out", f"{base}/checkpoint"
+    _land(src, tables[:3])
+    streams.stream_artist_counts(spark, src, out, ckpt, max_files_per_trigger=1)
+    assert streams.compact_changelog(spark, out, streams.ARTIST_COUNTS_SCHEMA, ["artist_name"], {"records": "max"}) is not None
+    _land(src, tables[3:])
+    streams.stream_artist_counts(spark, src, out, ckpt, max_files_per_trigger=1)
+    compacted = sorted((r["artist_name"] or "", r["records"]) for r in streams.artist_counts(spark, out).collect())
+    fresh_out = f"{base}/fresh"
+    streams.stream_artist_counts(spark, src, fresh_out, f"{base}/ckpt2")
+    fresh = sorted((r["artist_name"] or "", r["records"]) for r in streams.artist_counts(spark, fresh_out).collect())
+    assert compacted == fresh

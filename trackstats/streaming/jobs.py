@@ -46,9 +46,61 @@ def _run(df: DataFrame, checkpoint: str, sink, mode: str, available_now: bool) -
     return query
 
 
+def _complete_children(spark: SparkSession, root: str, prefix: str) -> list[int]:
+    """Numbers n of ``<root>/<prefix>=<n>`` folders whose write completed (_SUCCESS)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    out = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith(prefix + "=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
 def read_changelog(spark: SparkSession, root: str, schema) -> DataFrame:
-    """Every row written to a changelog, with its ``batch_id``."""
-    return spark.read.schema(schema).option("basePath", root).parquet(f"{root}/batch_id=*")
+    """The changelog as it stands: the latest snapshot (if any) and every later batch.
+
+    Rows carry ``batch_id``; snapshot rows carry the last batch they fold in.
+    """
+    snapshots = _complete_children(spark, f"{root}/_snapshots", "upto")
+    upto = snapshots[-1] if snapshots else -1
+    batches = [b for b in _complete_children(spark, root, "batch_id") if b > upto]
+    paths = [f"{root}/batch_id={b}" for b in batches]
+    parts = []
+    if paths:
+        parts.append(spark.read.schema(schema).option("basePath", root).parquet(*paths))
+    if snapshots:
+        parts.append(spark.read.schema(schema).parquet(f"{root}/_snapshots/upto={upto}"))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def compact_changelog(spark: SparkSession, root: str, schema, keys: list[str], latest: dict[str, str]) -> int | None:
+    """Fold the changelog up to its last complete batch into a snapshot.
+
+    Each key keeps one row, with every column of ``latest`` reduced by its function
+    (max for running counts and maxima). Later reads start from the snapshot, so their
+    cost no longer grows with the age of the stream. Returns the last folded batch.
+    """
+    batches = _complete_children(spark, root, "batch_id")
+    if not batches:
+        return None
+    upto = batches[-1]
+    log = read_changelog(spark, root, schema).where(F.col("batch_id") <= upto)
+    folded = log.groupBy(*keys).agg(*[getattr(F, fn)(c).alias(c) for c, fn in latest.items()])
+    folded = folded.withColumn("batch_id", F.lit(upto))
+    folded.select(*[f.name for f in spark.createDataFrame([], schema).schema]).write.mode("overwrite").parquet(
+        f"{root}/_snapshots/upto={upto}"
+    )
+    return upto
 
 
 # --- running counts per artist credit -------------------------------------------------
