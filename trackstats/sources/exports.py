@@ -32,8 +32,12 @@ def read_export_lines(spark: SparkSession, path: str, spread: bool = True) -> Da
     """
     df = spark.read.schema(EXPORT_LINES_SCHEMA).parquet(path)
     if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        try:
+            cores = spark.sparkContext.defaultParallelism
+            splits = df.rdd.getNumPartitions()
+        except Exception:
+            return df
+        if splits < cores:
             df = df.repartition(cores).sortWithinPartitions("file_name", "received_at", "line_no")
     return df
 
