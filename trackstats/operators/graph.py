@@ -61,42 +61,53 @@ def bipartite_pagerank(
     with probability 1 - damping it restarts at a uniformly chosen member. This is
     PageRank on the member graph where two members are linked through every group they
     share, computed without listing member pairs. Returns (member, pagerank) summing to 1.
+
+    The edge table is kept twice, hash-partitioned by member and by group and cached
+    (a cached plan keeps its partitioning; a lost block is recomputed from the short
+    source lineage), so rounds join against edges that are already in place and shuffle
+    only the small per-member ranks and the two partially aggregated sums.
     """
-    pairs = membership.join(weights, "group").checkpoint(eager=True)
+    spark = membership.sparkSession
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pairs = membership.join(weights, "group")
     out_weight = pairs.groupBy("member").agg(F.sum("weight").alias("out_weight"))
     group_size = pairs.groupBy("group").agg(F.count(F.lit(1)).alias("size"))
     edges = (
         pairs.join(out_weight, "member")
         .join(group_size, "group")
         .select("group", "member", (F.col("weight") / F.col("out_weight")).alias("share"), "size")
-        .checkpoint(eager=True)
     )
-    members = out_weight.select("member")
+    by_member = edges.select("member", "group", "share").repartition(n_parts, "member").persist()
+    by_group = edges.select("group", "member", "size").repartition(n_parts, "group").persist()
+    members = by_member.select("member").distinct().repartition(n_parts, "member")
     n = members.count()
     if n == 0:
         return members.select("member", F.lit(None).cast("double").alias("pagerank"))
     rank = members.select("member", F.lit(1.0 / n).alias("pagerank")).checkpoint(eager=True)
     for _ in range(rounds):
         to_group = (
-            edges.join(rank, "member")
-            .groupBy("group", "size")
+            by_member.join(rank, "member")
+            .groupBy("group")
             .agg(F.sum(F.col("pagerank") * F.col("share")).alias("mass"))
         )
-        back = (
-            edges.select("group", "member")
-            .join(to_group, "group")
+        inflow = (
+            by_group.join(to_group, "group")
             .groupBy("member")
             .agg(F.sum(F.col("mass") / F.col("size")).alias("inflow"))
         )
         new = (
-            members.join(back, "member", "left")
-            .select("member", (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("pagerank"))
+            rank.join(inflow, "member", "left")
+            .select(
+                "member",
+                (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("pagerank"),
+                F.col("pagerank").alias("_old"),
+            )
             .checkpoint(eager=True)
         )
-        delta = new.join(rank.withColumnRenamed("pagerank", "old"), "member").agg(
-            F.sum(F.abs(F.col("pagerank") - F.col("old")))
-        ).first()[0]
-        rank = new
+        delta = new.agg(F.sum(F.abs(F.col("pagerank") - F.col("_old")))).first()[0]
+        rank = new.drop("_old")
         if delta is not None and delta < tolerance:
             break
+    by_member.unpersist()
+    by_group.unpersist()
     return rank
