@@ -148,3 +148,14 @@ def test_approx_distinct(spark, folder, data):
     tracks = {(c["track_name"], c["artist_name"]) for c in (brute.clean_row(r["line"]) for r in data)}
     est = Q.approx_distinct_tracks_in_exports(spark, folder).first()["approx_tracks"]
     assert abs(est - len(tracks)) <= 0.05 * len(tracks)
+
+
+def test_audit_lateness_ignores_session_time_zone(spark, folder):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        ny = {(r["file_name"], r["received_at"]): r["lateness_hours"] for r in Q.export_file_audit(spark, folder).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    utc = {(r["file_name"], r["received_at"]): r["lateness_hours"] for r in Q.export_file_audit(spark, folder).collect()}
+    assert ny == utc

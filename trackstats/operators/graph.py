@@ -20,29 +20,33 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     Each round sends every node's label across its edges and keeps the minimum, then
     jumps each label to its own label's label (pointer doubling), which shortens long
     chains geometrically. Labels only decrease, and the loop stops when none changes.
-    Returns (node, component).
+    The edges are cached once, partitioned by source, so rounds do not reshuffle them;
+    each round's labels are checkpointed and carry the previous label, so detecting a
+    change needs no extra join. Returns (node, component).
     """
+    spark = edges.sparkSession
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
+    both = both.where(F.col("src") != F.col("dst")).distinct().repartition(n_parts, "src").persist()
     labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint(eager=True)
     for _ in range(max_rounds):
-        sent = both.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
-        spread = sent.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
+        sent = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
+            F.min("label").alias("sent")
+        )
+        spread = labels.join(sent, "node", "left").select(
+            "node", F.col("label").alias("old"), F.least("label", F.coalesce("sent", "label")).alias("label")
+        )
         parent = spread.select(F.col("node").alias("label"), F.col("label").alias("grand"))
         jumped = (
             spread.join(parent, "label", "left")
-            .select("node", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label"))
+            .select("node", "old", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label"))
             .checkpoint(eager=True)
         )
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "node")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.drop("old")
         if changed == 0:
             break
+    both.unpersist()
     return labels.withColumnRenamed("label", "component")
 
 

@@ -82,7 +82,8 @@ def export_file_audit(lines: DataFrame) -> DataFrame:
         F.count_if(F.col("reason") == "unreadable").alias("unreadable_lines"),
     )
     first = F.min("received_at").over(Window.partitionBy("file_name"))
-    micros = F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(F.col("exported_at").cast("timestamp"))
+    # Wall-clock difference, with no time zone involved (no daylight-saving shifts).
+    micros = F.timestamp_diff("MICROSECOND", F.col("exported_at"), F.col("received_at"))
     return per_delivery.select(
         "file_name",
         "received_at",
