@@ -8,6 +8,7 @@ before any report, so reports are never published from a half-written set of tab
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,31 @@ from trackstats.sources.store import ParquetStore, TableStore
 
 Progress = Callable[[str], None] | None
 
+# Independent table writes submitted at once; Spark runs their jobs side by side, so
+# small tables do not leave the cluster idle between jobs.
+WRITE_THREADS = 4
+
+
+def _write_all(store: TableStore, tables: dict[str, DataFrame], on_table_written: Progress) -> None:
+    """Write every table (each replaced whole); return once all are written.
+
+    A failed write raises after the others finish, so the caller never goes on to a
+    later stage with an incomplete set of tables.
+    """
+    with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
+        futures = {name: pool.submit(store.write, df, name) for name, df in tables.items()}
+        errors = []
+        for name, future in futures.items():
+            try:
+                future.result()
+            except Exception as exc:
+                errors.append(exc)
+                continue
+            if on_table_written:
+                on_table_written(name)
+    if errors:
+        raise errors[0]
+
 # Landing columns carried next to a loaded record, identifying its line.
 LINE_IDENTITY = ["file_name", "received_at", "line_no"]
 
@@ -69,10 +95,7 @@ def run_etl(
     staging = ParquetStore(fresh_dir(spark, "etl-staging"))
     staging.write(clean_tracks(lines, key_order=key_order), "clean")
     fixed = staging.read(spark, "clean")
-    for name, table in normalize(fixed).items():
-        store.write(table, name)
-        if on_table_written:
-            on_table_written(name)
+    _write_all(store, normalize(fixed), on_table_written)
     _remove_own(spark, staging.root)
     return {name: store.read(spark, name) for name in ENTITY_NAMES}
 
@@ -89,10 +112,7 @@ def run_etl_csv(
     clean = add_unique_key(clean_typed(read_csv_records(spark, csv_path, **csv_options)), name=KEY)
     staging.write(clean.select(*CLEAN_COLUMNS), "clean")
     fixed = staging.read(spark, "clean")
-    for name, table in normalize(fixed).items():
-        store.write(table, name)
-        if on_table_written:
-            on_table_written(name)
+    _write_all(store, normalize(fixed), on_table_written)
     _remove_own(spark, staging.root)
     return {name: store.read(spark, name) for name in ENTITY_NAMES}
 
@@ -118,10 +138,7 @@ def publish_reports(
     value)."""
     out = report_store or store
     reports = dashboard_reports(**read_entity_tables(spark, store))
-    for name in REPORT_NAMES:
-        out.write(reports[name], name)
-        if on_table_written:
-            on_table_written(name)
+    _write_all(out, {name: reports[name] for name in REPORT_NAMES}, on_table_written)
     return read_reports(spark, out)
 
 
