@@ -88,3 +88,18 @@ def test_line_reasons(spark, ansi):
     for i in range(1, len(ODD_LINES)):
         assert got[i] == brute.reason(ODD_LINES[i]), i
     assert got[3][0] == "short" and got[4][0] == "long" and got[2] == ("unreadable", "streams")
+
+
+def test_field_count_follows_the_parser_on_bad_quotes(spark):
+    from trackstats.functions.csv import csv_record, field_count
+
+    # Made-up malformed lines: an unclosed quote, a quote inside a field, an empty line.
+    cases = {'a,"b,c': 2, 'a,b"c,d': 3, '"a""b",c': 2, 'a,,': 3, "x": 1, '"",x': 2}
+    df = spark.createDataFrame([(c,) for c in cases], "line string")
+    got = {r["line"]: r["n"] for r in df.select("line", field_count(F.col("line")).alias("n")).collect()}
+    assert got == cases
+    parsed = df.select("line", csv_record(F.col("line"), ["a", "b", "c", "d"]).alias("r")).collect()
+    for r in parsed:
+        present = sum(v is not None for v in r["r"]) if r["line"] not in ('a,,', '"",x') else None
+        if present is not None:
+            assert present == cases[r["line"]], r
