@@ -26,7 +26,8 @@ def _cutoffs(lines):
 def test_incremental_runs_equal_one_load(spark, sf001):
     lines = Q.table(spark, sf001, "export_lines")
     root = tempfile.mkdtemp(prefix="trackstats-inc-")
-    runs = [jobs.load_new_export_files(spark, lines, root, upto=c) for c in _cutoffs(lines)]
+    cuts = _cutoffs(lines)
+    runs = [jobs.load_new_export_files(spark, lines, root, upto=c, since=p) for c, p in zip(cuts, [None, *cuts[:-1]])]
     assert [r for r in runs if r is not None] == sorted(r for r in runs if r is not None)
     assert jobs.load_new_export_files(spark, lines, root) is None
     loaded = jobs.loaded_records(spark, root)

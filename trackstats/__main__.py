@@ -45,6 +45,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--lines", required=True)
     p.add_argument("--root", required=True, help="folder of loaded records and their ledger")
     p.add_argument("--upto", help="load deliveries received up to this time (ISO format)")
+    p.add_argument("--since", help="consider only deliveries received after this time (ISO format)")
     p = sub.add_parser("query")
     p.add_argument("name", choices=query_names())
     p.add_argument("--tables", required=True, help="folder with one Parquet table per name")
@@ -63,7 +64,8 @@ def main(argv: list[str] | None = None) -> int:
         jobs.publish_reports(spark, ParquetStore(args.store))
     elif args.command == "load":
         upto = dt.datetime.fromisoformat(args.upto) if args.upto else None
-        run = jobs.load_new_export_files(spark, read_export_lines(spark, args.lines), args.root, upto=upto)
+        since = dt.datetime.fromisoformat(args.since) if args.since else None
+        run = jobs.load_new_export_files(spark, read_export_lines(spark, args.lines), args.root, upto=upto, since=since)
         print("nothing new" if run is None else f"loaded run {run}")
     else:
         getattr(queries, args.name)(spark, args.tables).write.mode("overwrite").parquet(args.out)

@@ -188,7 +188,7 @@ def _read_runs(spark: SparkSession, root: str, table: str, runs: list[int]) -> D
     return spark.read.option("basePath", f"{root}/{table}").parquet(*[f"{root}/{table}/run={r}" for r in runs])
 
 
-def load_new_export_files(spark: SparkSession, lines: DataFrame, root: str, upto=None) -> int | None:
+def load_new_export_files(spark: SparkSession, lines: DataFrame, root: str, upto=None, since=None) -> int | None:
     """Append the export deliveries not loaded before, and record them in a ledger.
 
     A delivery is a distinct (file_name, received_at). The run takes the offered lines
@@ -198,10 +198,17 @@ def load_new_export_files(spark: SparkSession, lines: DataFrame, root: str, upto
     ``ledger/run=<n>``. A run counts as committed only once its ledger folder is
     complete, so a run that stopped part-way is invisible and its rerun (same n)
     replaces whatever it left. Returns the run number, or None when nothing was new.
+
+    ``since`` bounds the scan from below (deliveries received after it): on a landing
+    table partitioned by arrival time, a daily run then reads only recent partitions
+    instead of every delivery ever landed. The ledger still decides what is new, so a
+    generous ``since`` (say, a few days before the last run) never loads twice.
     """
     runs = _committed_runs(spark, root)
     next_run = (runs[-1] + 1) if runs else 0
     offered = lines if upto is None else lines.where(F.col("received_at") <= F.lit(upto))
+    if since is not None:
+        offered = offered.where(F.col("received_at") > F.lit(since))
     offered_deliveries = offered.select("file_name", "received_at").distinct()
     ledger = _read_runs(spark, root, LEDGER, runs)
     if ledger is not None:
