@@ -128,10 +128,8 @@ def etl_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the seven reports from the given entity tables; return them read back."""
-    store = ParquetStore(fresh_dir(spark, "reports"))
-    for name, df in _entities(spark, tables_dir).items():
-        store.write(df, name)
-    return jobs.publish_reports(spark, store)
+    tables = ParquetStore(tables_dir, suffix=".parquet")
+    return jobs.publish_reports(spark, tables, report_store=ParquetStore(fresh_dir(spark, "reports")))
 
 
 def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -37,13 +37,14 @@ class TableStore(ABC):
 
 
 class ParquetStore(TableStore):
-    """Tables as Parquet folders ``<root>/<name>``."""
+    """Tables as Parquet folders (or files) ``<root>/<name><suffix>``."""
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, suffix: str = ""):
         self.root = root.rstrip("/")
+        self.suffix = suffix
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        return f"{self.root}/{name}{self.suffix}"
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.read.parquet(self.path(name))
