@@ -68,3 +68,10 @@ def test_landing_scan_skips_unused_columns(spark, sf0001):
 def test_per_group_top_k_limits_before_exchange(spark, sf0001):
     plan = _plan(Q.top_tracks_per_artist(spark, sf0001))
     assert plan.count("WindowGroupLimit") == 2
+
+
+def test_top_track_profile_joins_once(spark, sf0001):
+    plan = _plan(Q.avg_atribut_top10songs(spark, sf0001))
+    joins = sum(plan.count(j) for j in ("SortMergeJoin", "BroadcastHashJoin", "ShuffledHashJoin", "BroadcastNestedLoopJoin"))
+    assert joins == 1
+    assert "CartesianProduct" not in plan
