@@ -184,160 +184,198 @@ def store_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top10_songs_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most-streamed songs with title and credit."""
     return reports.top10_songs_streams(table(spark, tables_dir, "songs"))
 
 
 def top10_songs_playlists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten rows of songs and playlists (full join) in the most Spotify playlists."""
     return reports.top10_songs_playlists(table(spark, tables_dir, "songs"), table(spark, tables_dir, "playlists"))
 
 
 def top10_songs_charts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten rows of songs and charts (full join) with the largest Spotify chart figure."""
     return reports.top10_songs_charts(table(spark, tables_dir, "songs"), table(spark, tables_dir, "charts"))
 
 
 def top10_artists_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten artist credits with the most songs rows."""
     return reports.top10_artists_songs(table(spark, tables_dir, "songs"))
 
 
 def avg_atribut_top10songs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean of six audio attributes over the ten most-streamed songs, as six rows."""
     return reports.avg_atribut_top10songs(table(spark, tables_dir, "songs"), table(spark, tables_dir, "characteristics"))
 
 
 def correlation_streams_playlists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation of streams and Spotify playlist count."""
     return reports.correlation_streams_playlists(table(spark, tables_dir, "songs"), table(spark, tables_dir, "playlists"))
 
 
 def correlation_streams_charts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation of streams and Spotify chart figure."""
     return reports.correlation_streams_charts(table(spark, tables_dir, "songs"), table(spark, tables_dir, "charts"))
 
 
 def full_outer_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Songs joined to playlist counts, keeping unmatched rows of both sides."""
     return reports.songs_with_playlists(table(spark, tables_dir, "songs"), table(spark, tables_dir, "playlists"))
 
 
 def group_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Songs per exact artist credit."""
     return reports.group_count(table(spark, tables_dir, "songs"))
 
 
 def column_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue-wide mean of tempo and of each audio percentage."""
     return reports.catalogue_means(table(spark, tables_dir, "characteristics"))
 
 
 def unpivot_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per song and audio attribute."""
     return reports.unpivot_metrics(table(spark, tables_dir, "characteristics"))
 
 
 def cross_join_scalars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count and means from three tables, side by side in one row."""
     return reports.summary_scalars(
         table(spark, tables_dir, "songs"), table(spark, tables_dir, "playlists"), table(spark, tables_dir, "charts")
     )
 
 
 def rejoin_entity_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One wide row per song id found in any of the four entity tables."""
     return reports.rejoin_entity_tables(**_entities(spark, tables_dir))
 
 
 def entity_key_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Song ids missing from at least one entity table, with presence flags."""
     return reports.entity_key_consistency(**_entities(spark, tables_dir))
 
 
 def duplicate_track_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles stored more than once under the same credit."""
     return reports.duplicate_track_report(table(spark, tables_dir, "songs"))
 
 
 def top10_per_platform_metric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten leading tracks on each of the seven playlist and chart figures."""
     return reports.top10_per_platform_metric(
         table(spark, tables_dir, "songs"), table(spark, tables_dir, "playlists"), table(spark, tables_dir, "charts")
     )
 
 
 def streams_correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of streams with each playlist and chart figure."""
     return reports.streams_correlation_matrix(
         table(spark, tables_dir, "songs"), table(spark, tables_dir, "playlists"), table(spark, tables_dir, "charts")
     )
 
 
 def audio_feature_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairwise correlations among tempo and the audio percentages."""
     return reports.audio_feature_correlations(table(spark, tables_dir, "characteristics"))
 
 
 def attribute_profile_by_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audio profile and streams per musical mode."""
     return reports.attribute_profile_by(table(spark, tables_dir, "songs"), table(spark, tables_dir, "characteristics"), "mode")
 
 
 def attribute_profile_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audio profile and streams per musical key."""
     return reports.attribute_profile_by(table(spark, tables_dir, "songs"), table(spark, tables_dir, "characteristics"), "key")
 
 
 def releases_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Songs and streams per release year."""
     return reports.releases_per_year(table(spark, tables_dir, "songs"))
 
 
 def top10_per_release_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most-streamed songs of each release year."""
     return reports.top10_per_release_year(table(spark, tables_dir, "songs"))
 
 
 def top10_artists_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten artist credits with the most total streams."""
     return reports.top10_artists_streams(table(spark, tables_dir, "songs"))
 
 
 def top_tracks_per_artist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each credit's three most-streamed songs."""
     return reports.top_tracks_per_artist(table(spark, tables_dir, "songs"))
 
 
 def track_streams_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue-wide rank, dense rank and share of streams of every song."""
     return ranking.track_streams_rank(table(spark, tables_dir, "songs"))
 
 
 def streams_decile_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audio profile per streams decile."""
     return ranking.streams_decile_profile(table(spark, tables_dir, "songs"), table(spark, tables_dir, "characteristics"))
 
 
 def platform_presence_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Presence, absence and missing values per playlist and chart figure."""
     return reports.platform_presence_summary(table(spark, tables_dir, "playlists"), table(spark, tables_dir, "charts"))
 
 
 def solo_vs_collab_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Solo songs compared with collaborations."""
     return reports.solo_vs_collab_profile(table(spark, tables_dir, "songs"), table(spark, tables_dir, "characteristics"))
 
 
 def approx_distinct_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of distinct artist credits."""
     return reports.approx_distinct_artists(table(spark, tables_dir, "songs"))
 
 
 def approx_streams_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate streams percentiles."""
     return reports.approx_streams_percentiles(table(spark, tables_dir, "songs"))
 
 
 def key_mode_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Songs and mean streams per key, Major and Minor side by side."""
     return reports.key_mode_matrix(table(spark, tables_dir, "songs"), table(spark, tables_dir, "characteristics"))
 
 
 def tempo_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Songs, streams, danceability and energy per 10-bpm tempo bucket."""
     return reports.tempo_profile(table(spark, tables_dir, "songs"), table(spark, tables_dir, "characteristics"))
 
 
 def artist_release_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per credit: songs, first and last release and total streams."""
     return reports.artist_release_span(table(spark, tables_dir, "songs"))
 
 
 def artist_collab_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Collaboration clusters of artists linked through joint credits."""
     return collaboration.artist_collab_components(table(spark, tables_dir, "songs"))
 
 
 def artist_collab_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Artists ranked by PageRank in the joint-credit network."""
     return collaboration.artist_collab_pagerank(table(spark, tables_dir, "songs"))
 
 
 def streams_from_playlists_ols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares model of streams from three playlist counts."""
     return models.streams_from_playlists_ols(table(spark, tables_dir, "songs"), table(spark, tables_dir, "playlists"))
 
 
 def audio_feature_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Songs clustered by audio profile."""
     return models.audio_feature_clusters(table(spark, tables_dir, "characteristics"))
 
 
 def mode_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted mode of every song, with a held-out slice."""
     return models.mode_classifier(table(spark, tables_dir, "characteristics"))
 
 
