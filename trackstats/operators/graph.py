@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackstats.operators.joins import BROADCAST_MAX_ROWS
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Label every node with the smallest node of its connected component.
@@ -20,19 +22,22 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     Each round sends every node's label across its edges and keeps the minimum, then
     jumps each label to its own label's label (pointer doubling), which shortens long
     chains geometrically. Labels only decrease, and the loop stops when none changes.
-    The edges are cached once, partitioned by source, so rounds do not reshuffle them;
-    each round's labels are checkpointed and carry the previous label, so detecting a
+
+    The edges are cached once. The node count is fixed, so it is counted once: when it
+    is within the broadcast limit the labels are broadcast to the edges, and a round
+    shuffles only the per-node minima (partially aggregated), never the edges. Each
+    round's labels are checkpointed and carry the previous label, so detecting a
     change needs no extra join. Returns (node, component).
     """
-    spark = edges.sparkSession
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().repartition(n_parts, "src").persist()
+    both = both.where(F.col("src") != F.col("dst")).distinct().persist()
     labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint(eager=True)
+    broadcast_labels = labels.count() <= BROADCAST_MAX_ROWS
     for _ in range(max_rounds):
-        sent = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
-            F.min("label").alias("sent")
-        )
+        sources = labels.withColumnRenamed("node", "src")
+        if broadcast_labels:
+            sources = F.broadcast(sources)
+        sent = both.join(sources, "src").groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("sent"))
         spread = labels.join(sent, "node", "left").select(
             "node", F.col("label").alias("old"), F.least("label", F.coalesce("sent", "label")).alias("label")
         )
@@ -66,39 +71,35 @@ def bipartite_pagerank(
     PageRank on the member graph where two members are linked through every group they
     share, computed without listing member pairs. Returns (member, pagerank) summing to 1.
 
-    The edge table is kept twice, hash-partitioned by member and by group and cached
-    (a cached plan keeps its partitioning; a lost block is recomputed from the short
-    source lineage), so rounds join against edges that are already in place and shuffle
-    only the small per-member ranks and the two partially aggregated sums.
+    The edges are cached once. Member and group counts are fixed, so they are counted
+    once: when the ranks (one row per member) and the mass per group (one row per
+    group) are within the broadcast limit they are broadcast to the edges, and a round
+    shuffles only the partially aggregated sums, never the edges.
     """
-    spark = membership.sparkSession
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     pairs = membership.join(weights, "group")
     out_weight = pairs.groupBy("member").agg(F.sum("weight").alias("out_weight"))
     group_size = pairs.groupBy("group").agg(F.count(F.lit(1)).alias("size"))
     edges = (
         pairs.join(out_weight, "member")
         .join(group_size, "group")
-        .select("group", "member", (F.col("weight") / F.col("out_weight")).alias("share"), "size")
+        .select("member", "group", (F.col("weight") / F.col("out_weight")).alias("share"), "size")
+        .persist()
     )
-    by_member = edges.select("member", "group", "share").repartition(n_parts, "member").persist()
-    by_group = edges.select("group", "member", "size").repartition(n_parts, "group").persist()
-    members = by_member.select("member").distinct().repartition(n_parts, "member")
+    members = out_weight.select("member").checkpoint(eager=True)
     n = members.count()
     if n == 0:
+        edges.unpersist()
         return members.select("member", F.lit(None).cast("double").alias("pagerank"))
+    broadcast_rank = n <= BROADCAST_MAX_ROWS
+    broadcast_mass = group_size.count() <= BROADCAST_MAX_ROWS
     rank = members.select("member", F.lit(1.0 / n).alias("pagerank")).checkpoint(eager=True)
     for _ in range(rounds):
+        ranks = F.broadcast(rank) if broadcast_rank else rank
         to_group = (
-            by_member.join(rank, "member")
-            .groupBy("group")
-            .agg(F.sum(F.col("pagerank") * F.col("share")).alias("mass"))
-        )
-        inflow = (
-            by_group.join(to_group, "group")
-            .groupBy("member")
-            .agg(F.sum(F.col("mass") / F.col("size")).alias("inflow"))
+            edges.join(ranks, "member").groupBy("group").agg(F.sum(F.col("pagerank") * F.col("share")).alias("mass"))
         )
+        mass = F.broadcast(to_group) if broadcast_mass else to_group
+        inflow = edges.join(mass, "group").groupBy("member").agg(F.sum(F.col("mass") / F.col("size")).alias("inflow"))
         new = (
             rank.join(inflow, "member", "left")
             .select(
@@ -112,6 +113,5 @@ def bipartite_pagerank(
         rank = new.drop("_old")
         if delta is not None and delta < tolerance:
             break
-    by_member.unpersist()
-    by_group.unpersist()
+    edges.unpersist()
     return rank
