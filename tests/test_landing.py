@@ -159,3 +159,25 @@ def test_audit_lateness_ignores_session_time_zone(spark, folder):
         spark.conf.set("spark.sql.session.timeZone", before)
     utc = {(r["file_name"], r["received_at"]): r["lateness_hours"] for r in Q.export_file_audit(spark, folder).collect()}
     assert ny == utc
+
+
+def test_track_movers(spark, folder, data):
+    got = Q.track_movers(spark, folder).collect()
+    per_track = collections.defaultdict(dict)
+    for r in data:
+        c = brute.clean_row(r["line"])
+        if c["streams"] is None:
+            continue
+        times = per_track[(c["track_name"], c["artist_name"])]
+        times[r["exported_at"]] = max(times.get(r["exported_at"], c["streams"]), c["streams"])
+    changes = []
+    for key, times in per_track.items():
+        if len(times) >= 2:
+            (t1, s1), (t2, s2) = sorted(times.items())[-2:]
+            changes.append((key, s2 - s1, t1, t2))
+    best = sorted((c for _, c, _, _ in changes), reverse=True)[:10]
+    assert sorted((r["change"] for r in got), reverse=True) == best
+    lookup = {key: (c, t1, t2) for key, c, t1, t2 in changes}
+    for r in got:
+        c, t1, t2 = lookup[(r["track_name"], r["artist_name"])]
+        assert (r["change"], r["previous_exported_at"], r["latest_exported_at"]) == (c, t1, t2)

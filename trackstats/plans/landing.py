@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trackstats.functions.counts import parse_grouped_int
 from trackstats.functions.dates import date_from_parts
 from trackstats.operators.keys import add_dense_key
+from trackstats.operators.topk import top_k, top_k_per_group
 from trackstats.plans.cleaning import EXPORT_ORDER, clean_records
 from trackstats.schema import GROUPED_COUNT_COLUMNS, KEY, LINE_ID_COLUMNS
 from trackstats.sources.exports import check_lines, data_lines, typed_records, validate_lines
@@ -159,3 +160,29 @@ def heavy_artists(lines: DataFrame, share: float = 0.01) -> DataFrame:
     n = data_lines(lines).count()
     per_artist = typed_records(lines).groupBy("artist_name").agg(F.count(F.lit(1)).alias("est_records"))
     return per_artist.where(F.col("artist_name").isNotNull() & (F.col("est_records") >= F.lit(share * n)))
+
+
+def track_movers(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` tracks whose streams rose most between their two latest exports.
+
+    A track's records are reduced to its two latest distinct export times (largest
+    streams at each) with a per-track top-2, which Spark limits inside every task before
+    the shuffle, so a track on a third of the lines never lands whole in one task.
+    Tracks exported only once have no change and are left out.
+    """
+    recs = clean_records(lines, keep=["exported_at"]).where(F.col("streams").isNotNull())
+    per_export = recs.groupBy("track_name", "artist_name", "exported_at").agg(F.max("streams").alias("streams"))
+    ranked = top_k_per_group(per_export, ["track_name", "artist_name"], "exported_at", 2, rank_col="_recent")
+    pairs = ranked.groupBy("track_name", "artist_name").agg(
+        F.max(F.when(F.col("_recent") == 1, F.col("exported_at"))).alias("latest_exported_at"),
+        F.max(F.when(F.col("_recent") == 1, F.col("streams"))).alias("latest_streams"),
+        F.max(F.when(F.col("_recent") == 2, F.col("exported_at"))).alias("previous_exported_at"),
+        F.max(F.when(F.col("_recent") == 2, F.col("streams"))).alias("previous_streams"),
+    )
+    moved = pairs.where(F.col("previous_streams").isNotNull()).withColumn(
+        "change", F.col("latest_streams") - F.col("previous_streams")
+    )
+    return top_k(moved, "change", k, tiebreak=["track_name", "artist_name"]).select(
+        "track_name", "artist_name", "previous_exported_at", "previous_streams", "latest_exported_at",
+        "latest_streams", "change",
+    )

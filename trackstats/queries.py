@@ -83,6 +83,11 @@ def track_streams_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.track_streams_growth(_lines(spark, tables_dir))
 
 
+def track_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten tracks whose streams rose most between their two latest exports."""
+    return landing.track_movers(_lines(spark, tables_dir))
+
+
 def approx_distinct_tracks_in_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct tracks in all exports."""
     return landing.approx_distinct_tracks(_lines(spark, tables_dir))
