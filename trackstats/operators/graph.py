@@ -15,40 +15,51 @@ from pyspark.sql import functions as F
 from trackstats.operators.joins import BROADCAST_MAX_ROWS
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100, jumps: int = 3) -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
     ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst`` (undirected).
-    Each round sends every node's label across its edges and keeps the minimum, then
-    jumps each label to its own label's label (pointer doubling), which shortens long
-    chains geometrically. Labels only decrease, and the loop stops when none changes.
+    Each round hooks whole label trees at once: every edge links the current labels of
+    its two ends, each label moves to the smallest label linked to it, every node
+    follows its label's move, and then ``jumps`` pointer-doubling steps shortcut the
+    trees. Labels only decrease, and the loop stops when no label changes.
 
     The edges are cached once. The node count is fixed, so it is counted once: when it
     is within the broadcast limit the labels are broadcast to the edges, and a round
-    shuffles only the per-node minima (partially aggregated), never the edges. Each
-    round's labels are checkpointed and carry the previous label, so detecting a
-    change needs no extra join. Returns (node, component).
+    shuffles only per-label minima (partially aggregated), never the edges. Each round's
+    labels are checkpointed and carry the previous label, so detecting a change needs
+    no extra join. Returns (node, component).
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).distinct().persist()
     labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint(eager=True)
-    broadcast_labels = labels.count() <= BROADCAST_MAX_ROWS
+    small = labels.count() <= BROADCAST_MAX_ROWS
+
+    def bounded(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
+
     for _ in range(max_rounds):
-        sources = labels.withColumnRenamed("node", "src")
-        if broadcast_labels:
-            sources = F.broadcast(sources)
-        sent = both.join(sources, "src").groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("sent"))
-        spread = labels.join(sent, "node", "left").select(
-            "node", F.col("label").alias("old"), F.least("label", F.coalesce("sent", "label")).alias("label")
+        src_labels = bounded(labels.select(F.col("node").alias("src"), F.col("label").alias("src_label")))
+        dst_labels = bounded(labels.select(F.col("node").alias("dst"), F.col("label").alias("dst_label")))
+        linked = both.join(src_labels, "src").join(dst_labels, "dst").where(F.col("src_label") < F.col("dst_label"))
+        hooks = linked.groupBy(F.col("dst_label").alias("label")).agg(F.min("src_label").alias("hook"))
+        moved = labels.join(bounded(hooks), "label", "left").select(
+            "node", F.col("label").alias("old"), F.coalesce("hook", "label").alias("label")
         )
-        parent = spread.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = (
-            spread.join(parent, "label", "left")
-            .select("node", "old", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label"))
-            .checkpoint(eager=True)
-        )
-        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped.drop("old")
+        cached = []
+        for _ in range(jumps):
+            # Cached so the self-join below reads the step once instead of recomputing it.
+            moved = moved.persist()
+            cached.append(moved)
+            parent = bounded(moved.select(F.col("node").alias("label"), F.col("label").alias("grand")))
+            moved = moved.join(parent, "label", "left").select(
+                "node", "old", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
+            )
+        moved = moved.checkpoint(eager=True)
+        for step in cached:
+            step.unpersist()
+        changed = moved.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = moved.drop("old")
         if changed == 0:
             break
     both.unpersist()
