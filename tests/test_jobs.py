@@ -176,3 +176,15 @@ def test_bucketed_entity_tables_join_without_shuffle(spark, sf001, scratch):
     assert _rows(joined) == _rows(same)
     reports_long = jobs.publish_reports(spark, store)
     assert reports_long.count() > 0
+
+
+def test_quarantine_job_splits_every_line(spark, sf001, scratch):
+    lines = Q.table(spark, sf001, "export_lines")
+    out = jobs.run_quarantine(spark, lines, ParquetStore(f"{scratch}/q"))
+    bad, good = out[jobs.QUARANTINE], out[jobs.VALID_RECORDS]
+    assert bad.count() + good.count() == lines.where("line_no > 0").count()
+    assert bad.columns == ["file_name", "received_at", "line_no", "line", "reason", "bad_field"]
+    assert good.select("song_id").distinct().count() == good.count()
+    from trackstats.plans import landing
+
+    assert _rows(bad) == _rows(landing.quarantine_bad_lines(lines))

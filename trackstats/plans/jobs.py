@@ -19,7 +19,7 @@ from trackstats.plans.cleaning import EXPORT_ORDER, clean_records, clean_tracks,
 from trackstats.plans.reports import dashboard_reports, long_report, rejoin_entity_tables
 from trackstats.schema import CLEAN_COLUMNS, ENTITY_NAMES, KEY, REPORT_NAMES
 from trackstats.session import fresh_dir
-from trackstats.sources.exports import read_csv_records
+from trackstats.sources.exports import read_csv_records, validate_lines
 from trackstats.sources.store import ParquetStore, TableStore
 
 Progress = Callable[[str], None] | None
@@ -117,6 +117,29 @@ def run_etl_csv(
     return {name: store.read(spark, name) for name in ENTITY_NAMES}
 
 
+QUARANTINE = "quarantined_lines"
+VALID_RECORDS = "valid_records"
+
+
+def run_quarantine(spark: SparkSession, lines: DataFrame, store: TableStore) -> dict[str, DataFrame]:
+    """Route failing data lines to a quarantine table and clean the rest.
+
+    Writes ``quarantined_lines`` (line identity, text, reason, first unreadable field)
+    and ``valid_records`` (clean, keyed records of the lines that pass, with their
+    line identity), each replaced whole, and returns both read back. The lines are
+    validated once into a staging table, which both outputs then read.
+    """
+    staging = ParquetStore(fresh_dir(spark, "quarantine-staging"))
+    staging.write(validate_lines(lines), "checked")
+    checked = staging.read(spark, "checked")
+    failing = checked.where(F.col("reason").isNotNull()).select(*LINE_IDENTITY, "line", "reason", "bad_field")
+    passing = checked.where(F.col("reason").isNull()).select(*lines.columns)
+    valid = add_unique_key(clean_records(passing, keep=LINE_IDENTITY), name=KEY)
+    _write_all(store, {QUARANTINE: failing, VALID_RECORDS: valid.select(*CLEAN_COLUMNS, *LINE_IDENTITY)}, None)
+    _remove_own(spark, staging.root)
+    return {QUARANTINE: store.read(spark, QUARANTINE), VALID_RECORDS: store.read(spark, VALID_RECORDS)}
+
+
 def read_entity_tables(spark: SparkSession, store: TableStore) -> dict[str, DataFrame]:
     """The four stored entity tables, read whole."""
     return {name: store.read(spark, name) for name in ENTITY_NAMES}

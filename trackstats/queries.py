@@ -64,8 +64,10 @@ def surrogate_key_dense(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Data lines that fail validation, with the reason."""
-    return landing.quarantine_bad_lines(_lines(spark, tables_dir))
+    """Route failing data lines to a quarantine table (and clean the rest); return the
+    quarantine table read back."""
+    store = ParquetStore(fresh_dir(spark, "quarantine"))
+    return jobs.run_quarantine(spark, _lines(spark, tables_dir), store)[jobs.QUARANTINE]
 
 
 def export_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
