@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trackstats.operators.topk import top_k
 from trackstats.plans.cleaning import EXPORT_ORDER, clean_records, keyed_clean_records
-from trackstats.schema import CLEAN_COLUMNS, EXPORT_LINES_SCHEMA, KEY
+from trackstats.schema import CLEAN_COLUMNS, EXPORT_LINES_SCHEMA
 from trackstats.sources.exports import typed_records
 
 LINE_IDENTITY = ["file_name", "received_at", "line_no"]
