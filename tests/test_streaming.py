@@ -124,3 +124,26 @@ def test_compacted_changelog_reads_the_same(spark, deliveries):
     streams.stream_artist_counts(spark, src, fresh_out, f"{base}/ckpt2")
     fresh = sorted((r["artist_name"] or "", r["records"]) for r in streams.artist_counts(spark, fresh_out).collect())
     assert compacted == fresh
+
+
+def test_hourly_counts_keep_files_landing_weeks_late(spark):
+    import datetime as dt
+
+    base = tempfile.mkdtemp(prefix="trackstats-late-")
+    src, out, ckpt = f"{base}/landing", f"{base}/out", f"{base}/checkpoint"
+    schema = pa.schema([("file_name", pa.string()), ("exported_at", pa.timestamp("us")), ("received_at", pa.timestamp("us")),
+                        ("line_no", pa.int32()), ("line", pa.string())])
+
+    def delivery(name, exported, received, n):
+        # Made-up export lines: a header and n data lines.
+        rows = [(name, exported, received, i, "h" if i == 0 else f"t{i},a,1") for i in range(n + 1)]
+        return pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema=schema)
+
+    recent = dt.datetime(2023, 6, 30, 12, 5)
+    late = dt.datetime(2023, 5, 21, 9, 30)  # exported 40 days before, landing after
+    _land(src, [delivery("recent.csv", recent, recent + dt.timedelta(hours=1), 3)])
+    streams.stream_hourly_export_counts(spark, src, out, ckpt, max_files_per_trigger=1)
+    _land(src, [delivery("late.csv", late, recent + dt.timedelta(days=2), 2)])
+    streams.stream_hourly_export_counts(spark, src, out, ckpt, max_files_per_trigger=1)
+    got = {r["window_start"]: (r["data_lines"], r["deliveries"]) for r in streams.hourly_export_counts(spark, out).collect()}
+    assert got == {dt.datetime(2023, 6, 30, 12): (3, 1), dt.datetime(2023, 5, 21, 9): (2, 1)}
