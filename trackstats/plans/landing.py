@@ -153,13 +153,22 @@ def approx_distinct_tracks(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
 def heavy_artists(lines: DataFrame, share: float = 0.01) -> DataFrame:
     """Credits holding at least ``share`` of all data lines, with their line counts.
 
-    Counts are exact: one hash aggregation with map-side combining and spilling holds
-    one partial count per credit and task. n (data lines, including lines with no
-    credit) needs only the line numbers, so its scan reads no text.
+    One pass: a rollup counts lines per credit and, in the same aggregation, all lines
+    (n, including lines with no credit). Counts are exact; the hash aggregation
+    combines map-side and spills, so memory stays bounded. The small result (one row
+    per credit) is checkpointed, so reading n and filtering do not rescan the lines.
     """
-    n = data_lines(lines).count()
-    per_artist = typed_records(lines).groupBy("artist_name").agg(F.count(F.lit(1)).alias("est_records"))
-    return per_artist.where(F.col("artist_name").isNotNull() & (F.col("est_records") >= F.lit(share * n)))
+    counts = (
+        typed_records(lines)
+        .rollup("artist_name")
+        .agg(F.count(F.lit(1)).alias("est_records"), F.grouping_id().alias("_total"))
+        .checkpoint(eager=True)
+    )
+    n = counts.where(F.col("_total") == 1).first()
+    total = n["est_records"] if n else 0
+    return counts.where(
+        (F.col("_total") == 0) & F.col("artist_name").isNotNull() & (F.col("est_records") >= F.lit(share * total))
+    ).select("artist_name", "est_records")
 
 
 def track_movers(lines: DataFrame, k: int = 10) -> DataFrame:
