@@ -188,3 +188,16 @@ def test_quarantine_job_splits_every_line(spark, sf001, scratch):
     from trackstats.plans import landing
 
     assert _rows(bad) == _rows(landing.quarantine_bad_lines(lines))
+
+
+def test_jdbc_truncating_overwrite_keeps_table(spark, sf001, scratch):
+    store = JdbcStore(
+        f"jdbc:derby:{scratch}/db;create=true",
+        {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"},
+        read_options={"pushDownPredicate": "false"},
+        truncate=True,
+    )
+    charts = Q.table(spark, sf001, "charts")
+    store.write(charts, "CHARTS")
+    store.write(charts.limit(3), "CHARTS")
+    assert store.read(spark, "CHARTS").count() == 3

@@ -106,7 +106,9 @@ class JdbcStore(TableStore):
     pulled through one connection. ``quote`` quotes column names in the bounds query
     (Spark creates tables with quoted, case-preserving column names). Writes insert in
     batches of ``batch_size`` rows over at most ``write_partitions`` connections, so a
-    large table does not open one connection per task against the database.
+    large table does not open one connection per task against the database. With
+    ``truncate`` an overwrite empties the existing table instead of dropping and
+    recreating it, so indexes and grants set up in the database survive.
     """
 
     def __init__(
@@ -119,6 +121,7 @@ class JdbcStore(TableStore):
         quote: str = '"',
         write_partitions: int | None = None,
         batch_size: int = 10_000,
+        truncate: bool = False,
     ):
         self.url = url
         self.properties = dict(properties or {})
@@ -128,6 +131,7 @@ class JdbcStore(TableStore):
         self.quote = quote
         self.write_partitions = write_partitions
         self.batch_size = batch_size
+        self.truncate = truncate
 
     def _reader(self, spark: SparkSession):
         reader = spark.read.format("jdbc").option("url", self.url)
@@ -168,6 +172,8 @@ class JdbcStore(TableStore):
         )
         if self.write_partitions:
             writer = writer.option("numPartitions", str(self.write_partitions))
+        if self.truncate:
+            writer = writer.option("truncate", "true")
         for k, v in self.properties.items():
             writer = writer.option(k, v)
         writer.save()
