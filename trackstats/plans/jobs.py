@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from trackstats.operators.joins import join_sized
 from trackstats.operators.keys import add_unique_key
 from trackstats.plans.cleaning import EXPORT_ORDER, clean_records, clean_tracks, clean_typed, keyed_clean_records, normalize
+from trackstats.plans.landing import passed_lines, quarantine_bad_lines
 from trackstats.plans.reports import dashboard_reports, long_report, rejoin_entity_tables
 from trackstats.schema import CLEAN_COLUMNS, ENTITY_NAMES, KEY, REPORT_NAMES
 from trackstats.session import fresh_dir
-from trackstats.sources.exports import read_csv_records, validate_lines
+from trackstats.sources.exports import read_csv_records
 from trackstats.sources.store import ParquetStore, TableStore
 
 Progress = Callable[[str], None] | None
@@ -126,17 +127,13 @@ def run_quarantine(spark: SparkSession, lines: DataFrame, store: TableStore) ->
 
     Writes ``quarantined_lines`` (line identity, text, reason, first unreadable field)
     and ``valid_records`` (clean, keyed records of the lines that pass, with their
-    line identity), each replaced whole, and returns both read back. The lines are
-    validated once into a staging table, which both outputs then read.
+    line identity), each replaced whole, and returns both read back. Validation is a
+    pure function of the line, so each output validates the lines itself; the two
+    writes run side by side and no copy of the landing lines is staged.
     """
-    staging = ParquetStore(fresh_dir(spark, "quarantine-staging"))
-    staging.write(validate_lines(lines), "checked")
-    checked = staging.read(spark, "checked")
-    failing = checked.where(F.col("reason").isNotNull()).select(*LINE_IDENTITY, "line", "reason", "bad_field")
-    passing = checked.where(F.col("reason").isNull()).select(*lines.columns)
-    valid = add_unique_key(clean_records(passing, keep=LINE_IDENTITY), name=KEY)
+    failing = quarantine_bad_lines(lines)
+    valid = add_unique_key(clean_records(passed_lines(lines), keep=LINE_IDENTITY), name=KEY)
     _write_all(store, {QUARANTINE: failing, VALID_RECORDS: valid.select(*CLEAN_COLUMNS, *LINE_IDENTITY)}, None)
-    _remove_own(spark, staging.root)
     return {QUARANTINE: store.read(spark, QUARANTINE), VALID_RECORDS: store.read(spark, VALID_RECORDS)}
 
 
