@@ -181,3 +181,19 @@ def test_track_movers(spark, folder, data):
     for r in got:
         c, t1, t2 = lookup[(r["track_name"], r["artist_name"])]
         assert (r["change"], r["previous_exported_at"], r["latest_exported_at"]) == (c, t1, t2)
+
+
+@pytest.mark.parametrize("name", ["csv_typed_scan", "quarantine_bad_lines", "track_streams_growth", "upsert_latest_track_stats"])
+def test_landing_results_do_not_depend_on_ansi_mode(spark, sf0001, name):
+    def rows(df):
+        return sorted(tuple((v is None, str(v)) for v in r) for r in df.collect())
+
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    out = {}
+    try:
+        for mode in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", mode)
+            out[mode] = rows(getattr(Q, name)(spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert out["true"] == out["false"]
