@@ -211,43 +211,46 @@ def hourly_export_counts(spark: SparkSession, out: str) -> DataFrame:
 
 def _ingest_writer(spark: SparkSession, root: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        earlier = _committed_batches(spark, root, below=batch_id)
+        previous = _latest_committed_batch(spark, root, below=batch_id)
         offset = 0
-        if earlier:
-            offset = spark.read.parquet(*[f"{root}/ledger/batch_id={b}" for b in earlier]).agg(F.sum("rows")).first()[0] or 0
+        if previous is not None:
+            offset = spark.read.parquet(f"{root}/ledger/batch_id={previous}").first()["end"]
         keyed = keyed_clean_records(batch, EXPORT_ORDER, start=int(offset), keep=LINE_IDENTITY)
         keyed.select(*CLEAN_COLUMNS, *LINE_IDENTITY).write.mode("overwrite").parquet(f"{root}/records/batch_id={batch_id}")
         rows = spark.read.parquet(f"{root}/records/batch_id={batch_id}").count()
-        spark.createDataFrame([(batch_id, rows)], "batch_id int, rows bigint").write.mode("overwrite").parquet(
-            f"{root}/ledger/batch_id={batch_id}"
-        )
+        spark.createDataFrame(
+            [(batch_id, rows, int(offset), int(offset) + rows)], "batch_id int, rows bigint, start bigint, end bigint"
+        ).write.mode("overwrite").parquet(f"{root}/ledger/batch_id={batch_id}")
 
     return write
 
 
-def _committed_batches(spark: SparkSession, root: str, below: int | None = None) -> list[int]:
+def _latest_committed_batch(spark: SparkSession, root: str, below: int) -> int | None:
+    """The largest committed batch id below ``below``: one listing, and completion checks
+    only from the newest batch down (normally one), however long the stream has run."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(f"{root}/ledger")
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            b = int(name.split("=", 1)[1])
-            if below is None or b < below:
-                out.append(b)
-    return sorted(out)
+        return None
+    ids = sorted(
+        (int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(path) if st.getPath().getName().startswith("batch_id=")),
+        reverse=True,
+    )
+    for b in ids:
+        if b < below and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/ledger/batch_id={b}/_SUCCESS")):
+            return b
+    return None
 
 
 def stream_ingest_exports(spark: SparkSession, source: str, root: str, checkpoint: str,
                           max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Clean every landing data line and append it with a dense key, exactly once.
 
-    Each micro-batch is keyed after all rows of earlier committed batches and written
-    to its own folder, then recorded in a ledger; a replayed batch rewrites both with
-    the same rows, so stops and restarts neither lose nor repeat a line.
+    Each micro-batch is keyed after all rows of earlier committed batches (the ledger
+    entry of the latest one carries the running end offset) and written to its own
+    folder, then recorded in the ledger; a replayed batch rewrites both with the same
+    rows, so stops and restarts neither lose nor repeat a line.
     """
     lines = export_lines_stream(spark, source, max_files_per_trigger).where(F.col("line_no") > 0)
     return _run(lines, checkpoint, _ingest_writer(spark, root), "append", available_now)
@@ -255,7 +258,7 @@ def stream_ingest_exports(spark: SparkSession, source: str, root: str, checkpoin
 
 def ingested_records(spark: SparkSession, root: str) -> DataFrame:
     """Records of every committed ingest batch."""
-    batches = _committed_batches(spark, root)
+    batches = _complete_children(spark, f"{root}/ledger", "batch_id")
     if not batches:
         raise ValueError(f"nothing ingested under {root}")
     return spark.read.parquet(*[f"{root}/records/batch_id={b}" for b in batches]).select(*CLEAN_COLUMNS, *LINE_IDENTITY)
