@@ -46,8 +46,9 @@ def _run(df: DataFrame, checkpoint: str, sink, mode: str, available_now: bool) -
     return query
 
 
-def _complete_children(spark: SparkSession, root: str, prefix: str) -> list[int]:
-    """Numbers n of ``<root>/<prefix>=<n>`` folders whose write completed (_SUCCESS)."""
+def _complete_children(spark: SparkSession, root: str, prefix: str, above: int = -1) -> list[int]:
+    """Numbers n > ``above`` of ``<root>/<prefix>=<n>`` folders whose write completed
+    (_SUCCESS); folders at or below ``above`` are not checked."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -56,8 +57,11 @@ def _complete_children(spark: SparkSession, root: str, prefix: str) -> list[int]
     out = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if name.startswith(prefix + "=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
+        if not name.startswith(prefix + "="):
+            continue
+        n = int(name.split("=", 1)[1])
+        if n > above and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append(n)
     return sorted(out)
 
 
@@ -68,7 +72,7 @@ def read_changelog(spark: SparkSession, root: str, schema) -> DataFrame:
     """
     snapshots = _complete_children(spark, f"{root}/_snapshots", "upto")
     upto = snapshots[-1] if snapshots else -1
-    batches = [b for b in _complete_children(spark, root, "batch_id") if b > upto]
+    batches = _complete_children(spark, root, "batch_id", above=upto)
     paths = [f"{root}/batch_id={b}" for b in batches]
     parts = []
     if paths:
