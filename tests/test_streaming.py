@@ -147,3 +147,18 @@ def test_hourly_counts_keep_files_landing_weeks_late(spark):
     streams.stream_hourly_export_counts(spark, src, out, ckpt, max_files_per_trigger=1)
     got = {r["window_start"]: (r["data_lines"], r["deliveries"]) for r in streams.hourly_export_counts(spark, out).collect()}
     assert got == {dt.datetime(2023, 6, 30, 12): (3, 1), dt.datetime(2023, 5, 21, 9): (2, 1)}
+
+
+def test_streams_compacting_every_batch_give_the_same_results(spark, deliveries):
+    out, data = _two_phase(
+        lambda s, o, c: streams.stream_top_tracks(spark, s, o, c, max_files_per_trigger=1, compact_every=1), deliveries
+    )
+    got = sorted(r["max_streams"] for r in streams.top_tracks(spark, out).collect())
+    out2, _ = _two_phase(
+        lambda s, o, c: streams.stream_top_tracks(spark, s, o, c, max_files_per_trigger=1, compact_every=None), deliveries
+    )
+    assert got == sorted(r["max_streams"] for r in streams.top_tracks(spark, out2).collect())
+    hourly, _ = _two_phase(
+        lambda s, o, c: streams.stream_hourly_export_counts(spark, s, o, c, max_files_per_trigger=2, compact_every=1), deliveries
+    )
+    assert sum(r["data_lines"] for r in streams.hourly_export_counts(spark, hourly).collect()) == len(data)

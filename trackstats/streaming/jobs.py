@@ -30,9 +30,16 @@ def export_lines_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     return reader.parquet(path)
 
 
-def _changelog_writer(root: str):
+def _changelog_writer(root: str, fold=None, compact_every: int | None = None):
+    """Write each micro-batch to its own changelog folder; with ``fold`` (schema, keys,
+    reducers) and ``compact_every``, fold the changelog into a snapshot every that many
+    batches, so the stream keeps its own read cost bounded."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+        if fold and compact_every and (batch_id + 1) % compact_every == 0:
+            schema, keys, latest = fold
+            compact_changelog(batch.sparkSession, root, schema, keys, latest)
 
     return write
 
@@ -113,7 +120,8 @@ ARTIST_COUNTS_SCHEMA = "artist_name string, records bigint, batch_id int"
 
 
 def stream_artist_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
-                         max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+                         max_files_per_trigger: int | None = None, available_now: bool = True,
+                         compact_every: int | None = 100) -> StreamingQuery:
     """Keep the number of data lines per exact artist credit (NULL one group) current.
 
     The count per credit is streaming state; each micro-batch emits the credits it
@@ -121,7 +129,8 @@ def stream_artist_counts(spark: SparkSession, source: str, out: str, checkpoint:
     """
     lines = export_lines_stream(spark, source, max_files_per_trigger)
     counts = typed_records(lines).groupBy("artist_name").agg(F.count(F.lit(1)).alias("records"))
-    return _run(counts, checkpoint, _changelog_writer(out), "update", available_now)
+    fold = (ARTIST_COUNTS_SCHEMA, ["artist_name"], {"records": "max"})
+    return _run(counts, checkpoint, _changelog_writer(out, fold, compact_every), "update", available_now)
 
 
 def artist_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -136,12 +145,14 @@ TOP_TRACKS_SCHEMA = "track_name string, artist_name string, max_streams bigint,
 
 
 def stream_top_tracks(spark: SparkSession, source: str, out: str, checkpoint: str,
-                      max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+                      max_files_per_trigger: int | None = None, available_now: bool = True,
+                      compact_every: int | None = 100) -> StreamingQuery:
     """Keep the largest streams figure seen per exact (track_name, artist_name)."""
     lines = export_lines_stream(spark, source, max_files_per_trigger)
     recs = clean_records(lines).where(F.col("streams").isNotNull())
     best = recs.groupBy("track_name", "artist_name").agg(F.max("streams").alias("max_streams"))
-    return _run(best, checkpoint, _changelog_writer(out), "update", available_now)
+    fold = (TOP_TRACKS_SCHEMA, ["track_name", "artist_name"], {"max_streams": "max"})
+    return _run(best, checkpoint, _changelog_writer(out, fold, compact_every), "update", available_now)
 
 
 def top_tracks(spark: SparkSession, out: str, k: int = 10) -> DataFrame:
@@ -177,7 +188,7 @@ def _instant_wallclock(ts):
 
 def stream_hourly_export_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
                                 lateness: str = "45 days", max_files_per_trigger: int | None = None,
-                                available_now: bool = True) -> StreamingQuery:
+                                available_now: bool = True, compact_every: int | None = 100) -> StreamingQuery:
     """Count data lines per hour of export time and delivery.
 
     The watermark on exported_at keeps each hour's state open for ``lateness``, so a
@@ -192,7 +203,8 @@ def stream_hourly_export_counts(spark: SparkSession, source: str, out: str, chec
         .groupBy(F.window("_event_time", "1 hour"), "file_name", "received_at")
         .agg(F.count_if(F.col("line_no") > 0).alias("lines"))
     )
-    return _run(per_delivery, checkpoint, _changelog_writer(out), "update", available_now)
+    fold = (HOURLY_SCHEMA, ["window", "file_name", "received_at"], {"lines": "max"})
+    return _run(per_delivery, checkpoint, _changelog_writer(out, fold, compact_every), "update", available_now)
 
 
 def hourly_export_counts(spark: SparkSession, out: str) -> DataFrame:
