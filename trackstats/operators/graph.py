@@ -13,57 +13,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackstats.operators.joins import BROADCAST_MAX_ROWS
+from trackstats.session import shared_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100, jumps: int = 3) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
     ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst`` (undirected).
-    Each round hooks whole label trees at once: every edge links the current labels of
-    its two ends, each label moves to the smallest label linked to it, every node
-    follows its label's move, and then ``jumps`` pointer-doubling steps shortcut the
-    trees. Labels only decrease, and the loop stops when no label changes.
+    Returns (node, component). NULL ends and self-links are ignored.
 
-    The edges are cached once. The node count is fixed, so it is counted once: when it
-    is within the broadcast limit the labels are broadcast to the edges, and a round
-    shuffles only per-label minima (partially aggregated), never the edges. Each round's
-    labels are checkpointed and carry the previous label, so detecting a change needs
-    no extra join. Returns (node, component).
+    Randomised contraction: each round gives all nodes a new hash order, merges every
+    node into the first node of its closed neighbourhood, and relabels the links. A
+    round removes about a quarter of the linked nodes or more whatever the graph's
+    shape, so the loop always runs to its end: no links left. Then the merges are
+    followed backwards, and each component takes its smallest node as label. Rounds are
+    grouped minima (combined map-side) and equi-joins, whose hot keys adaptive execution
+    splits; every round is checkpointed in the shared folder.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().persist()
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint(eager=True)
-    small = labels.count() <= BROADCAST_MAX_ROWS
-
-    def bounded(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small else df
-
-    for _ in range(max_rounds):
-        src_labels = bounded(labels.select(F.col("node").alias("src"), F.col("label").alias("src_label")))
-        dst_labels = bounded(labels.select(F.col("node").alias("dst"), F.col("label").alias("dst_label")))
-        linked = both.join(src_labels, "src").join(dst_labels, "dst").where(F.col("src_label") < F.col("dst_label"))
-        hooks = linked.groupBy(F.col("dst_label").alias("label")).agg(F.min("src_label").alias("hook"))
-        moved = labels.join(bounded(hooks), "label", "left").select(
-            "node", F.col("label").alias("old"), F.coalesce("hook", "label").alias("label")
+    shared_dir(edges.sparkSession)
+    links = edges.select("src", "dst").where("src <> dst").distinct().checkpoint()
+    rounds: list[DataFrame] = []
+    while not links.isEmpty():
+        order = F.lit(len(rounds))
+        both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        first = F.min(F.struct(F.xxhash64("dst", order).alias("at"), F.col("dst").alias("into")))
+        own = F.struct(F.xxhash64("src", order).alias("at"), F.col("src").alias("into"))
+        merges = (
+            both.groupBy("src").agg(first.alias("first"))
+            .select(F.col("src").alias("node"), F.least("first", own)["into"].alias("into"))
+            .checkpoint()
         )
-        cached = []
-        for _ in range(jumps):
-            # Cached so the self-join below reads the step once instead of recomputing it.
-            moved = moved.persist()
-            cached.append(moved)
-            parent = bounded(moved.select(F.col("node").alias("label"), F.col("label").alias("grand")))
-            moved = moved.join(parent, "label", "left").select(
-                "node", "old", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
-            )
-        moved = moved.checkpoint(eager=True)
-        for step in cached:
-            step.unpersist()
-        changed = moved.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = moved.drop("old")
-        if changed == 0:
-            break
-    both.unpersist()
-    return labels.withColumnRenamed("label", "component")
+        rounds.append(merges)
+        links = (
+            links.join(merges.select(F.col("node").alias("src"), F.col("into").alias("a")), "src")
+            .join(merges.select(F.col("node").alias("dst"), F.col("into").alias("b")), "dst")
+            .where("a <> b")
+            .select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"))
+            .distinct()
+            .checkpoint()
+        )
+    if not rounds:
+        return nodes.select("node", F.col("node").alias("component")).distinct()
+    roots = rounds.pop()
+    for merges in reversed(rounds):
+        later = roots.select(F.col("node").alias("into"), F.col("into").alias("root"))
+        roots = merges.join(later, "into", "left").select("node", F.coalesce("root", "into").alias("into"))
+    smallest = roots.groupBy("into").agg(F.min(F.least("node", "into")).alias("component"))
+    labels = roots.join(smallest, "into").select("node", "component")
+    return nodes.distinct().join(labels, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
 
 
 def bipartite_pagerank(
