@@ -214,7 +214,7 @@ def near_duplicates(
     left = sets.select(F.col("node").alias("a"), F.col("set").alias("x"))
     right = sets.select(F.col("node").alias("b"), F.col("set").alias("y"))
     compared = pairs.join(left, "a").join(right, "b").select("a", "b", F.size("x").alias("m"), F.size("y").alias("n"), F.size(F.array_intersect("x", "y")).alias("both"))
-    links = compared.where(F.col("both") >= similarity * (F.col("m") + F.col("n") - F.col("both"))).select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    links = compared.where(F.col("both") * (1 + similarity) >= similarity * (F.col("m") + F.col("n")) - 1e-6).select(F.col("a").alias("src"), F.col("b").alias("dst"))
     copies = signatures.join(contents.select("content", "node"), "content").select(F.col("doc_id").alias("of"), "node").distinct()
     components = connected_components(copies.select(F.col("of").alias("node")), links.unionByName(copies.select(F.col("of").alias("src"), F.col("node").alias("dst"))))
     every = docs.select("doc_id").distinct().join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
