@@ -20,7 +20,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
     ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst`` (undirected).
-    Returns (node, component). NULL ends and self-links are ignored.
+    Returns (node, component); a node without links is its own component.
+    """
+    labels = linked_components(edges)
+    return nodes.select("node").distinct().join(labels, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+
+
+def linked_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node that a link joins to another one.
+
+    NULL ends and self-links of ``edges`` (src, dst) are ignored.
 
     Randomised contraction: each round gives all nodes a new hash order, merges every
     node into the first node of its closed neighbourhood, and relabels the links. A
@@ -53,14 +62,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .checkpoint()
         )
     if not rounds:
-        return nodes.select("node", F.col("node").alias("component")).distinct()
+        return links.select(F.col("src").alias("node"), F.col("dst").alias("component"))
     roots = rounds.pop()
     for merges in reversed(rounds):
         later = roots.select(F.col("node").alias("into"), F.col("into").alias("root"))
-        roots = merges.join(later, "into", "left").select("node", F.coalesce("root", "into").alias("into"))
+        roots = merges.join(later, "into", "left").select("node", F.coalesce("root", "into").alias("into")).checkpoint()
     smallest = roots.groupBy("into").agg(F.min(F.least("node", "into")).alias("component"))
-    labels = roots.join(smallest, "into").select("node", "component")
-    return nodes.distinct().join(labels, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+    return roots.join(smallest, "into").select("node", "component").checkpoint()
 
 
 def bipartite_pagerank(
