@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackstats.operators.joins import BROADCAST_MAX_ROWS
-from trackstats.session import shared_dir
+from trackstats.session import fresh_dir, remove_own
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -37,38 +37,48 @@ def linked_components(edges: DataFrame) -> DataFrame:
     shape, so the loop always runs to its end: no links left. Then the merges are
     followed backwards, and each component takes its smallest node as label. Rounds are
     grouped minima (combined map-side) and equi-joins, whose hot keys adaptive execution
-    splits; every round is checkpointed in the shared folder.
+    splits; every round is written to the shared folder.
     """
-    shared_dir(edges.sparkSession)
-    links = edges.select("src", "dst").where("src <> dst").distinct().checkpoint()
+    spark = edges.sparkSession
+    folder = fresh_dir(spark, "components")
+    written: list[str] = []
+
+    def stored(df: DataFrame) -> DataFrame:
+        """Written and read again: the next round's plan knows nothing of the rounds before."""
+        written.append(f"{folder}/{len(written)}")
+        df.write.parquet(written[-1])
+        return spark.read.schema(df.schema).parquet(written[-1])
+
+    links = stored(edges.select("src", "dst").where("src <> dst").distinct())
     rounds: list[DataFrame] = []
     while not links.isEmpty():
         order = F.lit(len(rounds))
         both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         first = F.min(F.struct(F.xxhash64("dst", order).alias("at"), F.col("dst").alias("into")))
         own = F.struct(F.xxhash64("src", order).alias("at"), F.col("src").alias("into"))
-        merges = (
+        merges = stored(
             both.groupBy("src").agg(first.alias("first"))
             .select(F.col("src").alias("node"), F.least("first", own)["into"].alias("into"))
-            .checkpoint()
         )
         rounds.append(merges)
-        links = (
+        links = stored(
             links.join(merges.select(F.col("node").alias("src"), F.col("into").alias("a")), "src")
             .join(merges.select(F.col("node").alias("dst"), F.col("into").alias("b")), "dst")
             .where("a <> b")
             .select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"))
             .distinct()
-            .checkpoint()
         )
     if not rounds:
-        return links.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+        remove_own(spark, folder)
+        return spark.createDataFrame([], links.schema).toDF("node", "component")
     roots = rounds.pop()
     for merges in reversed(rounds):
         later = roots.select(F.col("node").alias("into"), F.col("into").alias("root"))
-        roots = merges.join(later, "into", "left").select("node", F.coalesce("root", "into").alias("into")).checkpoint()
+        roots = stored(merges.join(later, "into", "left").select("node", F.coalesce("root", "into").alias("into")))
     smallest = roots.groupBy("into").agg(F.min(F.least("node", "into")).alias("component"))
-    return roots.join(smallest, "into").select("node", "component").checkpoint()
+    components = roots.join(smallest, "into").select("node", "component").checkpoint()
+    remove_own(spark, folder)
+    return components
 
 
 def bipartite_pagerank(

@@ -37,6 +37,12 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/trackstats/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job made itself through ``fresh_dir`` in this run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 # Target bytes per shuffle partition and per input split; both fit comfortably in the
 # execution memory of one task on a common 4-8 GB executor core.
 PARTITION_BYTES = 256 * 1024**2
