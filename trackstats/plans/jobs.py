@@ -19,7 +19,7 @@ from trackstats.plans.cleaning import EXPORT_ORDER, clean_records, clean_tracks,
 from trackstats.plans.landing import passed_lines, quarantine_bad_lines
 from trackstats.plans.reports import dashboard_reports, long_report, rejoin_entity_tables
 from trackstats.schema import CLEAN_COLUMNS, ENTITY_NAMES, KEY, REPORT_NAMES
-from trackstats.session import fresh_dir
+from trackstats.session import fresh_dir, remove_own
 from trackstats.sources.exports import read_csv_records
 from trackstats.sources.store import ParquetStore, TableStore
 
@@ -60,13 +60,6 @@ def _fs_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this job created itself earlier in the same run."""
-    fs, p = _fs_path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p))
@@ -94,10 +87,11 @@ def run_etl(
     four tables read back from the store.
     """
     staging = ParquetStore(fresh_dir(spark, "etl-staging"))
-    staging.write(clean_tracks(lines, key_order=key_order), "clean")
-    fixed = staging.read(spark, "clean")
-    _write_all(store, normalize(fixed), on_table_written)
-    _remove_own(spark, staging.root)
+    try:
+        staging.write(clean_tracks(lines, key_order=key_order), "clean")
+        _write_all(store, normalize(staging.read(spark, "clean")), on_table_written)
+    finally:
+        remove_own(spark, staging.root)
     return {name: store.read(spark, name) for name in ENTITY_NAMES}
 
 
@@ -111,10 +105,11 @@ def run_etl_csv(
     """
     staging = ParquetStore(fresh_dir(spark, "etl-staging"))
     clean = add_unique_key(clean_typed(read_csv_records(spark, csv_path, **csv_options)), name=KEY)
-    staging.write(clean.select(*CLEAN_COLUMNS), "clean")
-    fixed = staging.read(spark, "clean")
-    _write_all(store, normalize(fixed), on_table_written)
-    _remove_own(spark, staging.root)
+    try:
+        staging.write(clean.select(*CLEAN_COLUMNS), "clean")
+        _write_all(store, normalize(staging.read(spark, "clean")), on_table_written)
+    finally:
+        remove_own(spark, staging.root)
     return {name: store.read(spark, name) for name in ENTITY_NAMES}
 
 
