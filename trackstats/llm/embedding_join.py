@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackstats.operators.graph import connected_components
+from trackstats.operators.graph import linked_components
 from trackstats.session import shared_dir
 
 # Vectors in one interval of the sequence; a task holds two intervals at a time.
@@ -200,8 +200,8 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFram
     held = sides.join(cuts.select("at", "dim", "nodes", "copies", "vectors"), "at")
     linked = held.groupBy("a", "b").applyInPandas(links, "node long, links long, root long").checkpoint()
     counts = linked.groupBy("node").agg(F.sum("links").alias("links"))
-    components = connected_components(classes.select("node"), linked.select(F.col("node").alias("src"), F.col("root").alias("dst")))
-    known = classes.join(components, "node").join(counts, "node", "left").select("label", "embedding", "component", (F.col("n") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+    components = linked_components(linked.select(F.col("node").alias("src"), F.col("root").alias("dst")))
+    known = classes.join(components, "node", "left").join(counts, "node", "left").select("label", "embedding", F.coalesce("component", "node").alias("component"), (F.col("n") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
     found = sound.join(known, ["label", "embedding"]).select(F.col("vec_id").alias("of"), "component", "n_links").distinct()
     component = F.coalesce("component", "vec_id")
     return vectors.select("vec_id").join(found, F.col("vec_id") == F.col("of"), "left").select(

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackstats.operators.graph import connected_components
+from trackstats.operators.graph import linked_components
 from trackstats.session import shared_dir
 
 WORDS = 5
@@ -215,8 +215,8 @@ def near_duplicates(
     right = sets.select(F.col("node").alias("b"), F.col("set").alias("y"))
     compared = pairs.join(left, "a").join(right, "b").select("a", "b", F.size("x").alias("m"), F.size("y").alias("n"), F.size(F.array_intersect("x", "y")).alias("both"))
     links = compared.where(F.col("both") * (1 + similarity) >= similarity * (F.col("m") + F.col("n")) - 1e-6).select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    copies = signatures.join(contents.select("content", "node"), "content").select(F.col("doc_id").alias("of"), "node").distinct()
-    components = connected_components(copies.select(F.col("of").alias("node")), links.unionByName(copies.select(F.col("of").alias("src"), F.col("node").alias("dst"))))
+    copies = signatures.join(contents.select("content", "node"), "content").select(F.col("doc_id").alias("src"), F.col("node").alias("dst"))
+    components = linked_components(links.unionByName(copies))
     every = docs.select("doc_id").distinct().join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     component = F.coalesce("component", "doc_id")
     return every.select("doc_id", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
