@@ -120,5 +120,10 @@ def judge(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = RULES) ->
 
 
 def keep_good(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = RULES) -> DataFrame:
-    """The documents that pass every rule, with their own columns."""
-    return judge(docs, text, rules).where("kept").select("doc.*")
+    """The documents that pass every rule, with their own columns.
+
+    The row number, which only exists once the measures do, keeps the optimiser from moving
+    the filter below them, where every measure would be computed anew for each rule.
+    """
+    judged = judge(docs, text, rules).select("doc", "kept", F.monotonically_increasing_id().alias("row"))
+    return judged.where("kept AND row >= 0").select("doc.*")
