@@ -96,7 +96,7 @@ def dart_signatures(owner: np.ndarray, element: np.ndarray, weight: np.ndarray,
         level, low, high = 0, 0.0, 1.0
         while active.size:
             own, limit = owner[active], horizon[owner[active]]
-            state, heavy, time = scramble(element[active] + np.uint64(level) * _BASE), weight[active], np.zeros(active.size)
+            state, heavy, time = scramble(element[active] + np.uint64(level * int(_BASE) % 2**64)), weight[active], np.zeros(active.size)
             while state.size:
                 state = scramble(state + _BASE)
                 time = time - np.log(_uniform(state)) / (high - low)
