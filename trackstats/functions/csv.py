@@ -31,7 +31,8 @@ CSV_OPTIONS = {
 # A quoted run: a quote that starts a field, then anything with doubled quotes allowed,
 # up to the closing quote or, when the quote is never closed, the end of the line (as
 # Spark's CSV parser reads it). Commas inside do not separate fields.
-QUOTED_RUN = r'(?:^|(?<=,))"(?:[^"]|"")*(?:"|$)'
+# The possessive quantifiers never step back, so a field of any length needs no stack.
+QUOTED_RUN = r'(?:^|(?<=,))"(?:[^"]++|"")*+(?:"|$)'
 
 # Whole-value patterns for typed fields: integers are an optional sign and digits with no
 # spaces; doubles are a plain decimal number.
