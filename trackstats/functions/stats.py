@@ -1,4 +1,4 @@
-"""Aggregate expressions for correlation that never raise and never return NaN."""
+"""Aggregate expressions: correlation that never returns NaN, and sums that never overflow unseen."""
 
 from __future__ import annotations
 
@@ -25,5 +25,16 @@ def pearson_n(y: str | Column, x: str | Column) -> Column:
     return F.regr_count(_col(y), _col(x))
 
 
+def whole_sum(c: str | Column) -> Column:
+    """Sum of a bigint column as a decimal, which no number of rows can overflow; NULL if there is none."""
+    return F.sum(_col(c).cast("decimal(20,0)"))
+
+
+def as_bigint(total: Column) -> Column:
+    """A whole decimal as bigint; an error, never NULL or 0, if it does not fit."""
+    fits = total.isNull() | (F.abs(total) <= F.lit(2**63 - 1))
+    return F.when(fits, total.cast("bigint")).otherwise(F.raise_error(F.concat(F.lit("total exceeds bigint: "), total.cast("string"))))
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackstats.functions.stats import pearson, pearson_n
+from trackstats.functions.stats import as_bigint, pearson, pearson_n, whole_sum
 from trackstats.operators.aggregates import column_means, correlation, count_by
 from trackstats.operators.joins import join_on_key
 from trackstats.operators.reshape import combine_scalars, melt, unite_on_key
@@ -341,7 +341,7 @@ def releases_per_year(songs: DataFrame) -> DataFrame:
     """Songs, total and mean streams per release year (NULL year for undated songs)."""
     return songs.groupBy(F.year("released_date").alias("released_year")).agg(
         F.count(F.lit(1)).alias("songs"),
-        F.try_sum("streams").alias("total_streams"),
+        as_bigint(whole_sum("streams")).alias("total_streams"),
         F.avg("streams").alias("avg_streams"),
     )
 
@@ -360,10 +360,10 @@ def top10_artists_streams(songs: DataFrame, k: int = 10) -> DataFrame:
     per_artist = (
         songs.where(F.col("artist_name").isNotNull())
         .groupBy("artist_name")
-        .agg(F.count(F.lit(1)).alias("songs_total"), F.coalesce(F.try_sum("streams"), F.lit(0)).alias("total_streams"))
+        .agg(F.count(F.lit(1)).alias("songs_total"), F.coalesce(whole_sum("streams"), F.lit(0)).alias("total_streams"))
     )
     return top_k(per_artist, "total_streams", k, tiebreak=["artist_name"]).select(
-        "artist_name", "songs_total", "total_streams"
+        "artist_name", "songs_total", as_bigint(F.col("total_streams")).alias("total_streams")
     )
 
 
@@ -469,7 +469,7 @@ def artist_release_span(songs: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("songs"),
             F.min("released_date").alias("first_release"),
             F.max("released_date").alias("last_release"),
-            F.coalesce(F.try_sum("streams"), F.lit(0)).alias("total_streams"),
+            as_bigint(F.coalesce(whole_sum("streams"), F.lit(0))).alias("total_streams"),
         )
         .select(
             "artist_name",
