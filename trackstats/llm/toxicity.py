@@ -18,8 +18,11 @@ SAMPLE = 2500
 # Longer texts are left out of that sample (never of the scoring), so that it fits in the driver's memory.
 SAMPLE_CHARS = 20_000
 WINDOW = 56
-ORDINARY_BYTES, TOXIC_BYTES = 2048, 512
-PIECES = (4, 5, 6)
+ORDINARY_BYTES, TOXIC_BYTES = 8192, 512
+# Beginnings of words that tell toxic texts: their lengths, with the space before and after the word.
+HEADS = range(4, 13)
+# Share of the toxic texts that must hold one.
+TELLING_SHARE = 0.05
 
 
 class Model(NamedTuple):
@@ -51,51 +54,50 @@ def compressor(dictionary: bytes) -> zstd.ZstdCompressor:
 
 
 def gains(text: str, ordinary: bytes, toxic: bytes) -> list[float]:
-    """What toxic text in the dictionary saves, over all windows: mean bytes, shares saving 2 and 3 bytes or more, most bytes.
+    """What toxic text in the dictionary saves, over all windows: mean bytes, shares saving 2 to 5 bytes or more, most bytes.
 
     The second dictionary is the toxic one in front of the ordinary one, so that ordinary
     words compress alike under both. An empty text gains nothing.
     """
     plain, both = compressor(ordinary), compressor(toxic + ordinary)
     saved = np.array([len(plain.compress(w)) - len(both.compress(w)) for w in windows(text)] or [0])
-    return [float(saved.mean()), float((saved >= 2).mean()), float((saved >= 3).mean()), min(float(saved.max()), 10.0)]
+    return [float(saved.mean()), *(float((saved >= n).mean()) for n in (2, 3, 4, 5)), min(float(saved.max()), 10.0)]
 
 
-def telling_pieces(texts: DataFrame) -> list[tuple[str, float]]:
-    """Pieces of words that at least 1% of toxic texts (``toxic`` = 1) hold, ten times the share of ordinary ones.
+def telling_heads(texts: DataFrame) -> list[tuple[str, float]]:
+    """Beginnings of words that many toxic texts (``toxic`` = 1) hold, ten times the share of ordinary ones.
 
     Counted by Spark over (text, toxic); the most telling 2,000 are returned.
     """
 
-    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: tuple[Counter, Counter] = (Counter(), Counter())
+    def heads(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            counts: tuple[Counter, Counter] = (Counter(), Counter())
             for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
                 words = {f" {w} " for w in text.lower().split()}
-                counts[toxic].update({w[i : i + n] for w in words for n in PIECES for i in range(len(w) - n + 1)})
-            yield pd.DataFrame([(p, n, t) for t in (0, 1) for p, n in counts[t].items()], columns=["piece", "n", "toxic"])
-            counts = (Counter(), Counter())
+                counts[toxic].update({w[:n] for w in words for n in HEADS if n <= len(w)})
+            yield pd.DataFrame([(p, n, t) for t in (0, 1) for p, n in counts[t].items()], columns=["head", "n", "toxic"])
 
     sizes = dict(texts.groupBy("toxic").count().collect())
-    held = texts.mapInPandas(pieces, "piece string, n long, toxic int").groupBy("piece").agg(
+    held = texts.mapInPandas(heads, "head string, n long, toxic int").groupBy("head").agg(
         F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("bad"),
         F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("good"),
     )
     share = F.col("bad") / float(sizes.get(1, 1))
-    telling = held.where((F.col("bad") >= 3) & (share >= 0.01) & (share > 10 * (F.col("good") + 0.5) / float(sizes.get(0, 1))))
-    return [tuple(r) for r in telling.select("piece", share).orderBy((share * F.length("piece")).desc(), "piece").limit(2000).collect()]
+    telling = held.where((F.col("bad") >= 3) & (share >= TELLING_SHARE) & (share > 10 * (F.col("good") + 0.5) / float(sizes.get(0, 1))))
+    return [tuple(r) for r in telling.select("head", share).orderBy((share * F.length("head")).desc(), "head").limit(2000).collect()]
 
 
-def toxic_dictionary(pieces: list[tuple[str, float]], size: int = TOXIC_BYTES) -> bytes:
-    """The most telling pieces that do not lie in one another, the best at the end, where references are shortest."""
+def toxic_dictionary(heads: list[tuple[str, float]], size: int = TOXIC_BYTES) -> bytes:
+    """The most telling heads of which none begins another, the best at the end, where references are shortest."""
     chosen: list[str] = []
-    for piece, _ in pieces:
-        if sum(map(len, chosen)) < size and not any(piece.strip() in c or c.strip() in piece for c in chosen):
-            chosen.append(piece)
+    for head, _ in heads:
+        if sum(map(len, chosen)) < size and not any(head.startswith(c) or c.startswith(head) for c in chosen):
+            chosen.append(head)
     return "".join(reversed(chosen)).encode()[-size:]
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, steps: int = 50, ridge: float = 1e-3) -> np.ndarray:
+def fit_logistic(x: np.ndarray, y: np.ndarray, steps: int = 50, ridge: float = 1e-5) -> np.ndarray:
     """Weights (first the constant) of a logistic model, both labels counting alike, by Newton steps."""
     x = np.column_stack([np.ones(len(x)), x])
     share = np.where(y == 1, 0.5 / max(1, (y == 1).sum()), 0.5 / max(1, (y == 0).sum()))
@@ -119,7 +121,7 @@ def train(labelled: DataFrame, sample: int = SAMPLE) -> Model | None:
     first = rows["at"] % 2 == 0
     halves = [rows[first], rows[~first]] if rows[first]["toxic"].nunique() == rows[~first]["toxic"].nunique() == 2 else [rows, rows]
     seen = labelled.sparkSession.createDataFrame(halves[0][["text", "toxic"]])
-    toxic = toxic_dictionary(telling_pieces(seen.repartition(8)))
+    toxic = toxic_dictionary(telling_heads(seen.repartition(8)))
     plain = [w for text in halves[0].query("toxic == 0")["text"] for w in windows(text)][:40_000]
     try:
         ordinary = zstd.train_dictionary(ORDINARY_BYTES, plain).as_bytes()
