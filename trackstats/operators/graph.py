@@ -31,54 +31,56 @@ def linked_components(edges: DataFrame) -> DataFrame:
 
     NULL ends and self-links of ``edges`` (src, dst) are ignored.
 
-    Randomised contraction: each round gives all nodes a new hash order, merges every
-    node into the first node of its closed neighbourhood, and relabels the links. A
-    round removes about a quarter of the linked nodes or more whatever the graph's
-    shape, so the loop always runs to its end: no links left. Then the merges are
-    followed backwards, and each component takes its smallest node as label. Rounds are
-    grouped minima (combined map-side) and equi-joins, whose hot keys adaptive execution
-    splits; every round is written to the shared folder.
+    Every link is kept as (larger node, smaller node). A round first lets each node pass
+    its smallest neighbour on to its larger neighbours, then to its smaller ones, which
+    draws every component towards a star around its smallest node. The loop runs until
+    all components are such stars. Rounds are grouped minima (combined map-side) and
+    equi-joins, whose hot keys adaptive execution splits; every round is written to the
+    shared folder.
     """
     spark = edges.sparkSession
     folder = fresh_dir(spark, "components")
-    written: list[str] = []
+    rounds = 0
 
     def stored(df: DataFrame) -> DataFrame:
         """Written and read again: the next round's plan knows nothing of the rounds before."""
-        written.append(f"{folder}/{len(written)}")
-        df.write.parquet(written[-1])
-        return spark.read.schema(df.schema).parquet(written[-1])
-
-    links = stored(edges.select("src", "dst").where("src <> dst").distinct())
-    rounds: list[DataFrame] = []
-    while not links.isEmpty():
-        order = F.lit(len(rounds))
-        both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        first = F.min(F.struct(F.xxhash64("dst", order).alias("at"), F.col("dst").alias("into")))
-        own = F.struct(F.xxhash64("src", order).alias("at"), F.col("src").alias("into"))
-        merges = stored(
-            both.groupBy("src").agg(first.alias("first"))
-            .select(F.col("src").alias("node"), F.least("first", own)["into"].alias("into"))
-        )
-        rounds.append(merges)
-        links = stored(
-            links.join(merges.select(F.col("node").alias("src"), F.col("into").alias("a")), "src")
-            .join(merges.select(F.col("node").alias("dst"), F.col("into").alias("b")), "dst")
-            .where("a <> b")
-            .select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"))
-            .distinct()
-        )
-    if not rounds:
-        remove_own(spark, folder)
-        return spark.createDataFrame([], links.schema).toDF("node", "component")
-    roots = rounds.pop()
-    for merges in reversed(rounds):
-        later = roots.select(F.col("node").alias("into"), F.col("into").alias("root"))
-        roots = stored(merges.join(later, "into", "left").select("node", F.coalesce("root", "into").alias("into")))
-    smallest = roots.groupBy("into").agg(F.min(F.least("node", "into")).alias("component"))
-    components = roots.join(smallest, "into").select("node", "component").checkpoint()
+        df.write.parquet(f"{folder}/{rounds}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{rounds}")
+
+    links = stored(edges.where("src <> dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct())
+    while not _all_stars(links):
+        rounds += 1
+        links = stored(_pass_to_smaller(_pass_to_larger(links)))
+    components = links.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    centres = links.select(F.col("dst").alias("node"), F.col("dst").alias("component")).distinct()
+    found = components.unionByName(centres).checkpoint()
     remove_own(spark, folder)
-    return components
+    return found
+
+
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every node is either the smaller end of all its links or the larger end of its only one."""
+    ends = links.select(F.explode(F.array(F.struct(F.col("src").alias("node"), F.lit(1).alias("up")), F.struct(F.col("dst").alias("node"), F.lit(0).alias("up")))).alias("e"))
+    nodes = ends.groupBy("e.node").agg(F.sum("e.up").alias("up"), F.min("e.up").alias("least"))
+    return nodes.where("up > 1 OR (up = 1 AND least = 0)").agg(F.count(F.lit(1))).first()[0] == 0
+
+
+def _pass_to_larger(links: DataFrame) -> DataFrame:
+    """Link the larger neighbours of every node with the smallest of the node and its neighbours."""
+    smallest = (
+        links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        .groupBy(F.col("src").alias("node"))
+        .agg(F.min("dst").alias("low"))
+        .select("node", F.least("node", "low").alias("low"))
+    )
+    return links.join(smallest, F.col("dst") == F.col("node")).select("src", F.col("low").alias("dst")).distinct()
+
+
+def _pass_to_smaller(links: DataFrame) -> DataFrame:
+    """Link every node and its smaller neighbours with the smallest of them."""
+    smallest = links.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("low"))
+    moved = links.join(smallest, F.col("src") == F.col("node")).where("dst <> low").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+    return smallest.select(F.col("node").alias("src"), F.col("low").alias("dst")).unionByName(moved).distinct()
 
 
 def bipartite_pagerank(
