@@ -16,6 +16,10 @@ WORDS = 5
 SIMILARITY = 0.8
 BANDS = 24
 BAND_ROWS = 6
+# Texts of a band's group that are all compared with one another; larger groups compare with their ends.
+SMALL_GROUP = 8
+# Hash orders that decide which texts are the ends of a larger group.
+ORDERS = 4
 # Bytes of text hashed at once.
 CHUNK_BYTES = 1 << 20
 
@@ -169,24 +173,21 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
 
 
 def candidate_pairs(classes: DataFrame) -> DataFrame:
-    """Pairs (a, b) of ``classes`` (node, keys) that share a band, linear in the size of a band's group.
+    """Pairs (a, b) of ``classes`` (node, keys) that share a band, linear in the number of texts.
 
-    Every member of a group is paired with the two that come first and last in one hash
-    order of all texts. Copies of one text thus meet the same few partners in most bands,
-    and a group of any size adds at most two pairs for each member and band.
+    In a group of up to SMALL_GROUP texts, all meet. In a larger one, every member is paired
+    with the two that come first and last in a hash order of all texts. There are ORDERS such
+    orders, chosen by the band's key: near copies of one text thus meet the same few partners
+    in all their bands, and two texts are not missed because one pair of ends is unlike them.
     """
-    # x -> x * odd, taken as bits, reorders the ids and can be undone; shifts keep it free of overflow errors.
-    order = F.expr("node ^ (shiftleft(node, 41) ^ shiftleft(node, 23))")
-    members = classes.select(order.alias("at"), "node", F.explode("keys").alias("key"))
-    ends = (
-        members.groupBy("key")
-        .agg(F.min("at").alias("first"), F.max("at").alias("last"))
-        .where("first <> last")
-    )
-    met = members.join(ends, "key").select("node", "at", F.explode(F.array("first", "last")).alias("other")).where("at <> other")
-    pairs = met.select("node", "other").distinct()
-    ids = classes.select(F.col("node").alias("partner"), order.alias("other"))
-    return pairs.join(ids, "other").select(F.least("node", "partner").alias("a"), F.greatest("node", "partner").alias("b")).distinct()
+    members = classes.select("node", F.explode("keys").alias("key"))
+    at = F.struct(F.xxhash64("node", F.pmod("key", F.lit(ORDERS))), "node")
+    groups = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min(at)["node"].alias("first"), F.max(at)["node"].alias("last")).where("n > 1")
+    met = members.join(groups, "key")
+    small = met.where(F.col("n") <= SMALL_GROUP).select("key", "node")
+    within = small.join(small.select("key", F.col("node").alias("other")), "key").where("node < other").select("node", "other")
+    ends = met.where(F.col("n") > SMALL_GROUP).select("node", F.explode(F.array("first", "last")).alias("other")).where("node <> other")
+    return within.unionByName(ends).select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
 
 
 def near_duplicates(
@@ -207,7 +208,7 @@ def near_duplicates(
     docs = docs.where("doc_id IS NOT NULL")
     signatures = signed(docs, bands, rows, words).checkpoint()
     contents = signatures.groupBy("content").agg(F.min("doc_id").alias("node"), F.first("keys").alias("keys"))
-    classes = contents.groupBy("node").agg(F.flatten(F.collect_set("keys")).alias("keys")).checkpoint()
+    classes = contents.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_set("keys"))).alias("keys")).checkpoint()
     pairs = candidate_pairs(classes).checkpoint()
     needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = shingle_sets(docs.where(F.col("text") != "").join(needed, "doc_id", "left_semi"), words).checkpoint()
@@ -215,9 +216,13 @@ def near_duplicates(
     right = sets.select(F.col("node").alias("b"), F.col("set").alias("y"))
     compared = pairs.join(left, "a").join(right, "b").select("a", "b", F.size("x").alias("m"), F.size("y").alias("n"), F.size(F.array_intersect("x", "y")).alias("both"))
     links = compared.where(F.col("both") * (1 + similarity) >= similarity * (F.col("m") + F.col("n")) - 1e-6).select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    copies = signatures.join(contents.select("content", "node"), "content").select(F.col("doc_id").alias("src"), F.col("node").alias("dst"))
-    components = linked_components(links.unionByName(copies))
-    every = docs.select("doc_id").distinct().join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    texts = signatures.select("doc_id", "content").join(contents.select("content", "node"), "content").select("doc_id", "node").checkpoint()
+    owners = texts.groupBy("doc_id").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+    # An id with several texts links them.
+    several = texts.join(owners.where("low <> high"), "doc_id").select(F.col("node").alias("src"), F.col("low").alias("dst"))
+    components = linked_components(links.unionByName(several)).withColumnRenamed("node", "low")
+    known = owners.join(components, "low", "left").select("doc_id", F.coalesce("component", "low").alias("component"))
+    every = docs.select("doc_id").distinct().join(known, "doc_id", "left")
     component = F.coalesce("component", "doc_id")
     return every.select("doc_id", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
 
