@@ -63,7 +63,7 @@ def test_pagerank_matches_power_iteration(spark):
     # Made-up credits: a joint credit repeated twice, a trio and a solo artist.
     rows = [("A, B",), ("A, B",), ("B, C, D",), ("E",), ("A",)]
     songs = spark.createDataFrame(rows, "artist_name string")
-    got = {r["artist"]: r["pagerank"] for r in collaboration.artist_collab_pagerank(songs, rounds=200).collect()}
+    got = {r["artist"]: r["pagerank"] for r in collaboration.artist_collab_pagerank(songs).collect()}
     credits = collections.Counter(r[0] for r in rows)
     artists = sorted({n for c in credits for n in _names(c)})
     idx = {a: i for i, a in enumerate(artists)}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import os
+import pathlib
 import tempfile
 
 import pyarrow as pa
@@ -149,6 +150,27 @@ def test_hourly_counts_keep_files_landing_weeks_late(spark):
     assert got == {dt.datetime(2023, 6, 30, 12): (3, 1), dt.datetime(2023, 5, 21, 9): (2, 1)}
 
 
+def test_hourly_counts_do_not_depend_on_the_order_of_files(spark, deliveries):
+    tables, _ = deliveries
+    newest_first = sorted(tables, key=lambda t: t["exported_at"][0].as_py(), reverse=True)
+    base = tempfile.mkdtemp(prefix="trackstats-order-")
+    src, out, ckpt = f"{base}/landing", f"{base}/out", f"{base}/checkpoint"
+    for table in newest_first:  # one file per batch, the stream stopped after each
+        _land(src, [table])
+        streams.stream_hourly_export_counts(spark, src, out, ckpt, max_files_per_trigger=1, compact_every=2)
+    expected = sum(sum(n > 0 for n in t["line_no"].to_pylist()) for t in tables)
+    total = lambda: sum(r["data_lines"] for r in streams.hourly_export_counts(spark, out).collect())
+    assert total() == expected
+    fold = (streams.HOURLY_SCHEMA, ["window_start", "file_name", "received_at"], {"lines": "sum"})
+    streams.compact_changelog(spark, out, *fold)
+    # The last batch is written and folded again, as after a stop before its commit.
+    last = max(int(p.name.split("=")[1]) for p in pathlib.Path(out).glob("batch_id=*"))
+    batch = spark.read.parquet(f"{out}/batch_id={last}").toPandas()
+    spark.createDataFrame(batch, "window_start timestamp_ntz, file_name string, received_at timestamp_ntz, lines long").write.mode("overwrite").parquet(f"{out}/batch_id={last}")
+    streams.compact_changelog(spark, out, *fold)
+    assert total() == expected
+
+
 def test_streams_compacting_every_batch_give_the_same_results(spark, deliveries):
     out, data = _two_phase(
         lambda s, o, c: streams.stream_top_tracks(spark, s, o, c, max_files_per_trigger=1, compact_every=1), deliveries

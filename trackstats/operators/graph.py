@@ -87,7 +87,6 @@ def bipartite_pagerank(
     membership: DataFrame,
     weights: DataFrame,
     damping: float = 0.85,
-    rounds: int = 30,
     tolerance: float = 1e-8,
 ) -> DataFrame:
     """PageRank of members in a bipartite member-group graph.
@@ -103,7 +102,12 @@ def bipartite_pagerank(
     once: when the ranks (one row per member) and the mass per group (one row per
     group) are within the broadcast limit they are broadcast to the edges, and a round
     shuffles only the partially aggregated sums, never the edges.
+
+    The walk goes on until a round moves less than ``tolerance`` of the total rank. Every
+    round shrinks that change by the factor ``damping`` at least, so the loop always ends.
     """
+    if not 0 <= damping < 1:
+        raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
     pairs = membership.join(weights, "group")
     out_weight = pairs.groupBy("member").agg(F.sum("weight").alias("out_weight"))
     group_size = pairs.groupBy("group").agg(F.count(F.lit(1)).alias("size"))
@@ -121,25 +125,25 @@ def bipartite_pagerank(
     broadcast_rank = n <= BROADCAST_MAX_ROWS
     broadcast_mass = group_size.count() <= BROADCAST_MAX_ROWS
     rank = members.select("member", F.lit(1.0 / n).alias("pagerank")).checkpoint(eager=True)
-    for _ in range(rounds):
+
+    def walked(rank: DataFrame) -> DataFrame:
+        """(member, pagerank, _old): the ranks after one more round."""
         ranks = F.broadcast(rank) if broadcast_rank else rank
         to_group = (
             edges.join(ranks, "member").groupBy("group").agg(F.sum(F.col("pagerank") * F.col("share")).alias("mass"))
         )
         mass = F.broadcast(to_group) if broadcast_mass else to_group
         inflow = edges.join(mass, "group").groupBy("member").agg(F.sum(F.col("mass") / F.col("size")).alias("inflow"))
-        new = (
-            rank.join(inflow, "member", "left")
-            .select(
-                "member",
-                (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("pagerank"),
-                F.col("pagerank").alias("_old"),
-            )
-            .checkpoint(eager=True)
+        return rank.join(inflow, "member", "left").select(
+            "member",
+            (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("pagerank"),
+            F.col("pagerank").alias("_old"),
         )
+
+    delta = None
+    while delta is None or delta >= tolerance:
+        new = walked(rank).checkpoint(eager=True)
         delta = new.agg(F.sum(F.abs(F.col("pagerank") - F.col("_old")))).first()[0]
         rank = new.drop("_old")
-        if delta is not None and delta < tolerance:
-            break
     edges.unpersist()
     return rank

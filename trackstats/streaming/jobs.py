@@ -98,12 +98,15 @@ def compact_changelog(spark: SparkSession, root: str, schema, keys: list[str], l
     """Fold the changelog up to its last complete batch into a snapshot.
 
     Each key keeps one row, with every column of ``latest`` reduced by its function
-    (max for running counts and maxima). Later reads start from the snapshot, so their
-    cost no longer grows with the age of the stream. Returns the last folded batch.
+    (max for running counts and maxima, sum for the counts of single batches). Later reads
+    start from the snapshot, so their cost no longer grows with the age of the stream. A
+    batch that is replayed after it was folded changes nothing. Returns the last folded batch.
     """
-    batches = _complete_children(spark, root, "batch_id")
+    snapshots = _complete_children(spark, f"{root}/_snapshots", "upto")
+    folded_upto = snapshots[-1] if snapshots else None
+    batches = _complete_children(spark, root, "batch_id", above=-1 if folded_upto is None else folded_upto)
     if not batches:
-        return None
+        return folded_upto
     upto = batches[-1]
     log = read_changelog(spark, root, schema).where(F.col("batch_id") <= upto)
     folded = log.groupBy(*keys).agg(*[getattr(F, fn)(c).alias(c) for c, fn in latest.items()])
@@ -162,63 +165,41 @@ def top_tracks(spark: SparkSession, out: str, k: int = 10) -> DataFrame:
     return top_k(current, "max_streams", k, tiebreak=["track_name", "artist_name"])
 
 
-# --- hourly counts by export time, accepting late files ---------------------------------
-
-HOURLY_SCHEMA = "window struct<start: timestamp, end: timestamp>, file_name string, received_at timestamp_ntz, lines bigint, batch_id int"
-
-
-def _epoch():
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
-def _wallclock_instant(ntz):
-    """The instant at which UTC clocks show the wall-clock time ``ntz``.
-
-    Watermarks need TIMESTAMP event times; mapping through microseconds since the epoch
-    is exact and does not depend on the session time zone, and hour windows of the
-    instant line up with hours of the wall clock.
-    """
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), ntz))
+# --- hourly counts by export time, however late a file lands -----------------------------
 
-
-def _instant_wallclock(ts):
-    """Inverse of ``_wallclock_instant``."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), _epoch())
+HOURLY_SCHEMA = "window_start timestamp_ntz, file_name string, received_at timestamp_ntz, lines bigint, batch_id int"
 
 
 def stream_hourly_export_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
-                                lateness: str = "45 days", max_files_per_trigger: int | None = None,
+                                max_files_per_trigger: int | None = None,
                                 available_now: bool = True, compact_every: int | None = 100) -> StreamingQuery:
     """Count data lines per hour of export time and delivery.
 
-    The watermark on exported_at keeps each hour's state open for ``lateness``, so a
-    file landing weeks after its export still counts in its own hour; older state is
-    dropped. Counting per (hour, delivery) keeps the distinct-delivery count exact
-    without a distinct aggregate in the stream.
+    Each micro-batch counts its own lines and writes these partial counts to its own
+    folder; readers add them up. The stream holds no state and needs no watermark, so a
+    line counts in its hour in whatever order files land. Counting per (hour, delivery)
+    keeps the number of deliveries exact.
     """
-    lines = export_lines_stream(spark, source, max_files_per_trigger)
-    per_delivery = (
-        lines.withColumn("_event_time", _wallclock_instant(F.col("exported_at")))
-        .withWatermark("_event_time", lateness)
-        .groupBy(F.window("_event_time", "1 hour"), "file_name", "received_at")
-        .agg(F.count_if(F.col("line_no") > 0).alias("lines"))
-    )
-    fold = (HOURLY_SCHEMA, ["window", "file_name", "received_at"], {"lines": "max"})
-    return _run(per_delivery, checkpoint, _changelog_writer(out, fold, compact_every), "update", available_now)
+    lines = export_lines_stream(spark, source, max_files_per_trigger).select("exported_at", "file_name", "received_at", "line_no")
+    fold = (HOURLY_SCHEMA, ["window_start", "file_name", "received_at"], {"lines": "sum"})
+    write = _changelog_writer(out, fold, compact_every)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        hour = F.window("exported_at", "1 hour")["start"].alias("window_start")
+        write(batch.groupBy(hour, "file_name", "received_at").agg(F.count_if(F.col("line_no") > 0).alias("lines")), batch_id)
+
+    return _run(lines, checkpoint, count, "append", available_now)
 
 
 def hourly_export_counts(spark: SparkSession, out: str) -> DataFrame:
     """One row per hour with data lines: window bounds, data lines and deliveries."""
-    log = read_changelog(spark, out, HOURLY_SCHEMA)
-    per_delivery = log.groupBy("window", "file_name", "received_at").agg(F.max("lines").alias("lines"))
-    hourly = per_delivery.groupBy("window").agg(
+    log = read_changelog(spark, out, HOURLY_SCHEMA).where(F.col("window_start").isNotNull())
+    per_delivery = log.groupBy("window_start", "file_name", "received_at").agg(F.sum("lines").alias("lines"))
+    hourly = per_delivery.groupBy("window_start").agg(
         F.sum("lines").cast("bigint").alias("data_lines"), F.count(F.lit(1)).alias("deliveries")
     )
     return hourly.where(F.col("data_lines") > 0).select(
-        _instant_wallclock(F.col("window.start")).alias("window_start"),
-        _instant_wallclock(F.col("window.end")).alias("window_end"),
-        "data_lines",
-        "deliveries",
+        "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "data_lines", "deliveries"
     )
 
 
