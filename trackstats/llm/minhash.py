@@ -16,10 +16,14 @@ WORDS = 5
 SIMILARITY = 0.8
 BANDS = 24
 BAND_ROWS = 6
-# Texts of a band's group that are all compared with one another; larger groups compare with their ends.
+# Texts of a band's group that are listed as pairs; larger groups compare with their ends, then in blocks.
 SMALL_GROUP = 8
 # Hash orders that decide which texts are the ends of a larger group.
 ORDERS = 4
+# Shingles per block of a larger group; two blocks are compared in one task.
+BLOCK_SHINGLES = 1 << 18
+# Shingles whose texts are multiplied at once.
+COLUMNS = 4096
 # Bytes of text hashed at once.
 CHUNK_BYTES = 1 << 20
 
@@ -172,24 +176,115 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(sets, "node long, set array<long>")
 
 
-def candidate_pairs(classes: DataFrame) -> DataFrame:
-    """Pairs (a, b) of ``classes`` (node, keys) that share a band, linear in the number of texts.
+def alike(both, m, n, similarity: float):
+    """Whether sets of ``m`` and ``n`` elements, ``both`` of them common, are that similar; for columns and arrays."""
+    return both * (1 + similarity) >= similarity * (m + n) - 1e-6
 
-    In a group of up to SMALL_GROUP texts, all meet. In a larger one, every member is paired
-    with the two that come first and last in a hash order of all texts. There are ORDERS such
-    orders, chosen by the band's key: near copies of one text thus meet the same few partners
-    in all their bands, and two texts are not missed because one pair of ends is unlike them.
+
+def band_groups(classes: DataFrame) -> DataFrame:
+    """(key, node, n, first, last) for ``classes`` (node, keys): every text of a band's group of n > 1 texts.
+
+    ``first`` and ``last`` are the group's ends in a hash order of all texts. There are
+    ORDERS such orders, chosen by the band's key: near copies of one text thus have the
+    same few ends in all their bands.
     """
     members = classes.select("node", F.explode("keys").alias("key"))
     at = F.struct(F.xxhash64("node", F.pmod("key", F.lit(ORDERS))), "node")
     groups = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min(at)["node"].alias("first"), F.max(at)["node"].alias("last")).where("n > 1")
-    met = members.join(groups, "key")
+    return members.join(groups, "key")
+
+
+def candidate_pairs(met: DataFrame) -> DataFrame:
+    """Pairs (a, b) of ``met`` (see ``band_groups``), linear in the number of texts.
+
+    In a group of up to SMALL_GROUP texts, all meet. In a larger one, every member is
+    paired with the ends, which joins most near copies; ``links_across`` finds the rest.
+    """
     small = met.where(F.col("n") <= SMALL_GROUP).select("key", "node")
     within = small.join(small.select("key", F.col("node").alias("other")), "key").where("node < other").select("node", "other")
     ends = met.where(F.col("n") > SMALL_GROUP).select("node", F.explode(F.array("first", "last")).alias("other")).where("node <> other")
     return within.unionByName(ends).select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
 
 
+def overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Number of common elements of each set numbered in ``left`` with each in ``right``.
+
+    Sets are rows of a 0/1 table with a column per element that several sets hold, and
+    are multiplied a run of columns at a time.
+    """
+    _, code, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    several = np.flatnonzero(count[code] > 1)
+    column = (np.cumsum(count > 1) - 1)[code[several]]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[several][order]
+    both = np.zeros((len(left), len(right)))
+    for low in range(0, int((count > 1).sum()), COLUMNS):
+        run = slice(*np.searchsorted(column, [low, low + COLUMNS]))
+        table = np.zeros((len(sets), COLUMNS), np.float32)
+        table[owner[run], column[run] - low] = 1
+        both += table[left] @ table[right].T
+    return both
+
+
+def spanning_links(pairs: np.ndarray) -> list[tuple[int, int]]:
+    """The pairs that join what earlier pairs have not joined: as connected as all, and fewer than the nodes."""
+    above: dict[int, int] = {}
+
+    def top(x: int) -> int:
+        while above.setdefault(x, x) != x:
+            above[x] = x = above[above[x]]
+        return x
+
+    out = []
+    for a, b in pairs.tolist():
+        if (x := top(a)) != (y := top(b)):
+            above[x] = y
+            out.append((a, b))
+    return out
+
+
+def links_across(met: DataFrame, components: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links (src, dst) between ``components`` (node, component) that have similar texts in a large group of ``met``.
+
+    Every two texts of a group are compared on their whole ``sets`` unless one component
+    holds both already. Groups are cut into blocks of about BLOCK_SHINGLES, and a task
+    compares two blocks and returns only links that join components. A component larger
+    than a block has blocks of its own, which never meet one another: a large group of
+    near copies costs as much as the texts beside it, not the square of its size.
+    """
+    weights = sets.groupBy("node").agg(F.sum(F.size("set")).alias("size"))
+    members = (
+        met.where(F.col("n") > SMALL_GROUP).select("key", "node").join(weights, "node").join(components, "node", "left")
+        .select("key", "node", "size", F.coalesce("component", "node").alias("component"))
+    ).checkpoint()
+    parts = members.groupBy("key", "component").agg(F.sum("size").alias("part"))
+    groups = parts.groupBy("key").agg(F.sum("part").alias("whole"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
+    large = F.col("part") > BLOCK_SHINGLES
+    own = F.xxhash64("component", F.pmod(F.xxhash64("node"), F.ceil(F.col("part") / BLOCK_SHINGLES)))
+    mixed = F.pmod(F.xxhash64("component"), F.ceil(F.col("whole") / BLOCK_SHINGLES))
+    placed = members.join(parts, ["key", "component"]).join(groups, "key").select(
+        "key", "node", "component", F.when(large, own).otherwise(mixed).alias("block"), F.when(large, F.col("component")).alias("sole")
+    )
+    blocks = placed.groupBy("key").agg(F.collect_set(F.struct("block", "sole")).alias("blocks"))
+    meetings = (
+        placed.join(blocks, "key").withColumn("other", F.explode("blocks"))
+        .where("sole IS NULL OR other.sole IS NULL OR sole <> other.sole")
+        .select("key", "node", "component", "block", F.least("block", "other.block").alias("low"), F.greatest("block", "other.block").alias("high"))
+    )
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        texts, label = rows["set"].tolist(), rows["component"].to_numpy()
+        left, right = np.flatnonzero(rows["block"] == rows["low"]), np.flatnonzero(rows["block"] == rows["high"])
+        size = np.array([len(x) for x in texts])
+        near = alike(overlaps(texts, left, right), size[left][:, None], size[right], similarity)
+        a, b = np.nonzero(near & (label[left][:, None] != label[right]))
+        pairs = np.unique(np.stack([label[left][a], label[right][b]], axis=1), axis=0)
+        return pd.DataFrame(spanning_links(pairs), columns=["src", "dst"], dtype="int64")
+
+    return meetings.join(sets, "node").groupBy("key", "low", "high").applyInPandas(compare, "src long, dst long").distinct()
+
+
 def near_duplicates(
     docs: DataFrame, similarity: float = SIMILARITY, words: int = WORDS, bands: int = BANDS, rows: int = BAND_ROWS
 ) -> DataFrame:
@@ -199,7 +294,8 @@ def near_duplicates(
     similarity of ``similarity`` or more; ``component_id`` is the smallest id reachable
     by links, and that document is ``kept``. Exact copies are one class from the start,
     so only different texts are compared. With 24 bands of 6 values a pair at 0.8 shares
-    a band with probability 0.9993, and every pair found is checked on its whole sets.
+    a band with probability 0.9993, and texts that share a band are compared on their whole
+    sets unless links join them already.
 
     NULL texts and texts without words are linked with nothing. Rows that share an id
     count as one document, linked through any of its texts. NULL ids are left out.
@@ -209,13 +305,15 @@ def near_duplicates(
     signatures = signed(docs, bands, rows, words).checkpoint()
     contents = signatures.groupBy("content").agg(F.min("doc_id").alias("node"), F.first("keys").alias("keys"))
     classes = contents.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_set("keys"))).alias("keys")).checkpoint()
-    pairs = candidate_pairs(classes).checkpoint()
+    met = band_groups(classes).checkpoint()
+    pairs = candidate_pairs(met).checkpoint()
     needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = shingle_sets(docs.where(F.col("text") != "").join(needed, "doc_id", "left_semi"), words).checkpoint()
+    sets = shingle_sets(docs.where(F.col("text") != "").join(needed, "doc_id", "left_semi"), words).where(F.size("set") > 0).checkpoint()
     left = sets.select(F.col("node").alias("a"), F.col("set").alias("x"))
     right = sets.select(F.col("node").alias("b"), F.col("set").alias("y"))
     compared = pairs.join(left, "a").join(right, "b").select("a", "b", F.size("x").alias("m"), F.size("y").alias("n"), F.size(F.array_intersect("x", "y")).alias("both"))
-    links = compared.where(F.col("both") * (1 + similarity) >= similarity * (F.col("m") + F.col("n")) - 1e-6).select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    links = compared.where(alike(F.col("both"), F.col("m"), F.col("n"), similarity)).select(F.col("a").alias("src"), F.col("b").alias("dst")).checkpoint()
+    links = links.unionByName(links_across(met, linked_components(links), sets, similarity)).checkpoint()
     texts = signatures.select("doc_id", "content").join(contents.select("content", "node"), "content").select("doc_id", "node").checkpoint()
     owners = texts.groupBy("doc_id").agg(F.min("node").alias("low"), F.max("node").alias("high"))
     # An id with several texts links them.
