@@ -40,7 +40,7 @@ def mixing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pieces of documents in sequences of 1024 tokens."""
+    """Token ids of documents, in pieces, in sequences of 1024 tokens."""
     return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
@@ -54,7 +54,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages over the table ``documents``; returns the packed pieces."""
+    """All stages over the table ``documents``; returns the packed pieces with their token ids."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     for name, stage in STAGES:
         folder = fresh_dir(spark, name.replace(" ", "-"))

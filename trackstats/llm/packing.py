@@ -15,7 +15,7 @@ from trackstats.llm.tokens import encoder
 
 # Documents per group: enough to fill sequences almost wholly, and a few hundred KB in one task.
 GROUP_DOCS = 4096
-PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
+PIECES = "doc_id long, unnamed boolean, start long, length long, ids array<int>, doc_tokens long"
 
 
 class Bins:
@@ -56,10 +56,11 @@ def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray
 
 
 def tokenised_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
-    """Documents as token ids plus ``end_id``, cut every ``capacity`` ids, with a checksum per piece.
+    """Documents as token ids plus ``end_id``, cut every ``capacity`` ids.
 
     A last piece longer than half a sequence is cut once more, at half: pieces of at most
-    half a sequence leave next to no gaps.
+    half a sequence leave next to no gaps. A NULL id is 0 and ``unnamed``, for pandas would
+    turn the ids beside it into floats.
     """
     spec = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_bytes())
     half = capacity // 2
@@ -68,33 +69,41 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int
         encode = encoder(spec.value)
         for batch in batches:
             out = []
-            for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = np.append(encode(text), np.uint32(end_id)).astype("<u4")
+            for doc, unnamed, text in zip(batch["doc_id"], batch["unnamed"], batch["text"], strict=True):
+                ids = np.append(encode(text), np.uint32(end_id)).astype(np.int32)
                 cuts = [*range(0, len(ids), capacity), len(ids)]
                 if cuts[-1] - cuts[-2] > half and cuts[-1] - cuts[-2] < capacity:
                     cuts.insert(-1, cuts[-2] + half)
-                out += [(doc, a, b - a, crc32(ids[a:b].tobytes()), len(ids)) for a, b in zip(cuts, cuts[1:], strict=False)]
-            yield pd.DataFrame(out, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+                out += [(doc, unnamed, a, b - a, ids[a:b], len(ids)) for a, b in zip(cuts, cuts[1:], strict=False)]
+            yield pd.DataFrame(out, columns=["doc_id", "unnamed", "start", "length", "ids", "doc_tokens"])
 
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(pieces, PIECES)
+    named = F.coalesce("doc_id", F.lit(0)).cast("long").alias("doc_id"), F.isnull("doc_id").alias("unnamed")
+    return docs.select(*named, F.coalesce("text", F.lit("")).alias("text")).mapInPandas(pieces, PIECES)
+
+
+def checksum(ids: np.ndarray) -> int:
+    """CRC32 of token ids as little-endian unsigned 32-bit integers."""
+    return crc32(ids.astype("<u4").tobytes())
 
 
 def pack(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 0, seed: int = 0) -> DataFrame:
-    """One row per piece of a document with its place in a sequence of ``capacity`` tokens.
+    """One row per piece of a document with its token ids and its place in a sequence of ``capacity`` tokens.
 
-    Columns: doc_id, start, length, ids_crc32 (of the ids as little-endian unsigned 32-bit
-    integers), doc_tokens, sequence_id, offset. A NULL text is empty: its piece holds the
-    end id alone. Documents are dealt to groups by a hash of their id, and each group is
-    packed on its own; only the pieces' lengths are shuffled, never ids or texts.
+    Columns: doc_id, start, length, ids, doc_tokens, offset, sequence_id. The ids of a
+    sequence's pieces, by offset, are the sequence. A NULL text is empty: its piece holds
+    the end id alone. Documents are dealt to groups by a hash of their id, pieces without
+    one by a hash of their tokens, and each group is packed on its own.
     """
     groups = max(1, -(-docs.count() // GROUP_DOCS))
 
     def packed(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["doc_id", "start", "ids_crc32"], ignore_index=True)
+        rows["sum"] = rows["ids"].map(checksum)
+        rows = rows.sort_values(["doc_id", "start", "sum"], ignore_index=True)
         where, rows["offset"] = first_fit_decreasing(rows["length"].to_numpy(), capacity)
         rows["sequence_id"] = rows["grp"] * 2**32 + where
-        return rows.drop(columns="grp")
+        return rows.drop(columns=["grp", "sum"])
 
     pieces = tokenised_pieces(docs, tokenizer, capacity, end_id)
-    dealt = pieces.withColumn("grp", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(groups)))
-    return dealt.groupBy("grp").applyInPandas(packed, f"{PIECES}, offset long, sequence_id long")
+    dealt = pieces.withColumn("grp", F.pmod(F.xxhash64("doc_id", F.lit(seed), F.when(F.col("unnamed"), F.col("ids"))), F.lit(groups)))
+    placed = dealt.groupBy("grp").applyInPandas(packed, f"{PIECES}, offset long, sequence_id long")
+    return placed.withColumn("doc_id", F.when(~F.col("unnamed"), F.col("doc_id"))).drop("unnamed")

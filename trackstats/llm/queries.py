@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from trackstats.llm import quality_model, toxicity
 from trackstats.llm.embedding_join import near_duplicate_vectors
 from trackstats.llm.minhash import near_duplicates
 from trackstats.llm.mixing import mix
-from trackstats.llm.packing import pack
+from trackstats.llm.packing import checksum, pack
 from trackstats.llm.quality_rules import BASE_RULES, judge
 from trackstats.llm.secrets import scan_secrets
 from trackstats.llm.token_counts import count_tokens
@@ -47,8 +48,14 @@ def embedding_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each piece of every document with its place in sequences of 1024 tokens."""
-    return pack(_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"), capacity=1024, end_id=0)
+    """Each piece of every document with its place in sequences of 1024 tokens, and a checksum for its token ids."""
+
+    @F.pandas_udf("long")
+    def ids_crc32(ids: pd.Series) -> pd.Series:
+        return ids.map(checksum)
+
+    pieces = pack(_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"), capacity=1024, end_id=0)
+    return pieces.select("doc_id", "start", "length", ids_crc32("ids").alias("ids_crc32"), "doc_tokens", "offset", "sequence_id")
 
 
 def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
