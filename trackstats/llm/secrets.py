@@ -24,7 +24,7 @@ KINDS = ("assign", "access", "hex", "guess")
 # A name that announces a credential, a sign of assignment, and the value after it.
 CREDENTIAL = re.compile(
     r"""(?i:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|(?:api|access|private|secret|client)[_-]?key)"""
-    r"""["']?[\x20\t]{0,8}(?:=>|:=|[:=])[\x20\t]{0,8}["'`]?([^\s"'`<>,;]+)""",
+    r"""["']?[\x20\t]*+(?:=>|:=|[:=])[\x20\t]*+["'`]?([^\s"'`<>,;]+)""",
     re.ASCII,
 )
 # log10 of the guesses that a value must withstand to count as a secret.
