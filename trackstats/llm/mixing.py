@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackstats.session import shared_dir
+from trackstats.session import fresh_dir, shared_dir
 
 # Documents per key range; a range is ordered inside one task.
 RANGE_ROWS = 8192
@@ -51,10 +51,12 @@ def mix(
     share: float = 1.5,
     max_epochs: float = 2,
     seed: int = 0,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """How many words of each document a mix takes: (doc_id, source, size, source_size, target, taken).
 
-    Each source's documents are ordered by a hash of their id. The mix takes whole
+    Columns of ``docs`` named in ``keep`` follow. Each source's documents are ordered by a
+    hash of their id, those without one by a hash of their text. The mix takes whole
     epochs of the source while they fit its target, then the first documents of that
     order up to the exact budget, the last of them in part. Hash keys are uniform, so
     equal ranges of keys hold about ``RANGE_ROWS`` documents each, also for a source
@@ -69,7 +71,8 @@ def mix(
         "doc_id",
         "source",
         word_count().alias("size"),
-        F.xxhash64("doc_id", F.lit(seed)).bitwiseAND(F.lit(2**62 - 1)).alias("key"),
+        F.xxhash64("doc_id", F.lit(seed), F.when(F.isnull("doc_id"), F.col("text"))).bitwiseAND(F.lit(2**62 - 1)).alias("key"),
+        *keep,
     ).checkpoint()
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n_docs"))
     targets = share_targets(sources, weights, share, max_epochs).withColumnRenamed("source", "of")
@@ -91,24 +94,27 @@ def mix(
     whole = F.when(F.col("source_size") > 0, F.floor(budget / F.greatest("source_size", F.lit(1)))).otherwise(F.lit(0))
     rest = budget - whole * F.col("source_size") - F.col("start") - F.col("before")
     taken = whole * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest))
-    return placed.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    return placed.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"), *keep)
 
 
 def draw(docs: DataFrame, **how) -> DataFrame:
     """The mixed corpus, with the columns of ``docs``: one row per copy that the mix takes.
 
     The copy in which a source's budget ends holds the words up to that budget only.
-    Rows that share an id are taken alike.
+    Every row is taken by itself, also when its id is NULL or not its own: rows are
+    numbered and stored first, so that the numbers hold while the mix is worked out.
     """
+    spark = docs.sparkSession
+    folder = fresh_dir(spark, "numbered")
+    docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")).write.parquet(folder)
+    numbered = spark.read.parquet(folder)
     takes = (
-        mix(docs, **how)
-        .groupBy("doc_id")
-        .agg(F.max("size").alias("size"), F.max("taken").alias("taken"))
+        mix(numbered.select("row", "doc.doc_id", "doc.source", "doc.text"), keep=["row"], **how)
         .where("taken > 0")
-        .select(F.col("doc_id").alias("of"), F.expr("taken div size").alias("copies"), F.expr("taken % size").cast("int").alias("words"))
+        .select(F.col("row").alias("of"), F.expr("taken div size").alias("copies"), F.expr("taken % size").cast("int").alias("words"))
     )
     copies = F.sequence(F.lit(1), F.col("copies") + (F.col("words") > 0).cast("int"))
-    rows = docs.select(F.struct("*").alias("doc")).join(takes, F.col("doc.doc_id") == F.col("of"))
+    rows = numbered.join(takes, F.col("row") == F.col("of"))
     rows = rows.select("doc", "copies", "words", F.explode(copies).alias("copy"))
     space = r"[\x20\x09-\x0D]+"
     text = F.col("doc.text")
