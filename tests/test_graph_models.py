@@ -121,3 +121,17 @@ def test_mode_classifier_held_out(spark, sf001):
     majority = max(collections.Counter(r["mode"] for r in test).values()) / len(test)
     assert accuracy >= majority - 0.05
     assert all(r["split"] == "unlabelled" for r in got if r["mode"] is None)
+
+
+def test_fits_go_on_until_they_converge(spark):
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.clustering import KMeans
+
+    from trackstats.plans.models import AUDIO_FEATURES, fit_until_converged
+
+    rows = [(float(i % 3 == 0), *[float((i * (k + 3)) % 17) for k in range(len(AUDIO_FEATURES))]) for i in range(90)]
+    data = spark.createDataFrame(rows, ["label", *AUDIO_FEATURES])
+    clusters = fit_until_converged(KMeans(k=4, seed=1, maxIter=1), data).stages[-1]
+    assert 1 < clusters.summary.numIter < clusters.getMaxIter()
+    classes = fit_until_converged(LogisticRegression(maxIter=1), data).stages[-1]
+    assert 1 < len(classes.summary.objectiveHistory) - 1 < classes.getMaxIter()
