@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from trackstats.llm import quality_model, toxicity
 from trackstats.llm.embedding_join import near_duplicate_vectors
+from trackstats.llm.lexical_search import search
 from trackstats.llm.minhash import near_duplicates
 from trackstats.llm.mixing import mix
 from trackstats.llm.packing import checksum, pack
@@ -108,3 +109,8 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it exceeds 2048 tokens."""
     return count_tokens(_table(spark, tables_dir, "documents"), _tokenizer("word_bpe_49k.json"), limit=2048)
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that rank highest for the text of each benchmark item."""
+    return search(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), k=10)
