@@ -18,7 +18,7 @@ from trackstats.llm.minhash import WORDS, shingles
 
 SIZE = 128
 # Characters of texts hashed together; a longer text is hashed in parts of PART shingles.
-LONG = 1 << 20
+LONG = 1 << 18
 PART = 1 << 16
 # Groups that a task holds before it passes them on, and shares into which a group's fingerprints are dealt.
 GROUPS = 4096

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +12,7 @@ from trackstats.llm.embedding_join import near_duplicate_vectors
 from trackstats.llm.lexical_search import search
 from trackstats.llm.minhash import near_duplicates
 from trackstats.llm.mixing import mix
-from trackstats.llm.packing import checksum, pack
+from trackstats.llm.packing import pack
 from trackstats.llm.quality_rules import BASE_RULES, judge
 from trackstats.llm.secrets import scan_secrets
 from trackstats.llm.token_counts import count_tokens
@@ -50,13 +49,8 @@ def embedding_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each piece of every document with its place in sequences of 1024 tokens, and a checksum for its token ids."""
-
-    @F.pandas_udf("long")
-    def ids_crc32(ids: pd.Series) -> pd.Series:
-        return ids.map(checksum)
-
     pieces = pack(_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"), capacity=1024, end_id=0)
-    return pieces.select("doc_id", "start", "length", ids_crc32("ids").alias("ids_crc32"), "doc_tokens", "offset", "sequence_id")
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,9 +80,7 @@ def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's toxicity score; a third of the labels is held out from training."""
     docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
-    known = labels.where(_fold(3) != 1).select("doc_id", "toxic")
-    model = toxicity.train(docs.select("doc_id", "text").join(known, "doc_id"))
-    scores = toxicity.score_toxicity(docs, model)
+    scores = toxicity.score_toxicity(docs, toxicity.train(docs, labels.where(_fold(3) != 1)))
     return scores.select("doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
