@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 # Labelled texts of each label that a model is fitted on: half for the dictionaries, half for the thresholds.
 SAMPLE = 2500
-# Longer texts are left out of that sample (never of the scoring), so that it fits in the driver's memory.
-SAMPLE_CHARS = 20_000
+# Of a longer text, windows from all over it make up this many bytes of the sample. Scoring takes whole texts.
+SAMPLE_BYTES = 20_000
+# Windows that the ordinary dictionary is trained on, taken evenly from that half of the sample.
+ORDINARY_WINDOWS = 40_000
 WINDOW = 56
-ORDINARY_BYTES, TOXIC_BYTES = 8192, 512
+ORDINARY_BYTES, TOXIC_BYTES = 8192, 1024
 # Beginnings of words that tell toxic texts: their lengths, with the space before and after the word.
 HEADS = range(4, 13)
 # Share of the toxic texts that must hold one.
@@ -64,10 +66,15 @@ def gains(text: str, ordinary: bytes, toxic: bytes) -> list[float]:
     return [float(saved.mean()), *(float((saved >= n).mean()) for n in (2, 3, 4, 5)), min(float(saved.max()), 10.0)]
 
 
-def telling_heads(texts: DataFrame) -> list[tuple[str, float]]:
+def evenly(items: list, most: int) -> list:
+    """At most ``most`` of ``items``, at equal distances."""
+    return items if len(items) <= most else [items[i * len(items) // most] for i in range(most)]
+
+
+def telling_heads(texts: DataFrame) -> set[str]:
     """Beginnings of words that many toxic texts (``toxic`` = 1) hold, ten times the share of ordinary ones.
 
-    Counted by Spark over (text, toxic); the most telling 2,000 are returned.
+    Counted by Spark over (text, toxic), the sample.
     """
 
     def heads(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -85,16 +92,21 @@ def telling_heads(texts: DataFrame) -> list[tuple[str, float]]:
     )
     share = F.col("bad") / float(sizes.get(1, 1))
     telling = held.where((F.col("bad") >= 3) & (share >= TELLING_SHARE) & (share > 10 * (F.col("good") + 0.5) / float(sizes.get(0, 1))))
-    return [tuple(r) for r in telling.select("head", share).orderBy((share * F.length("head")).desc(), "head").limit(2000).collect()]
+    return {r["head"] for r in telling.select("head").collect()}
 
 
-def toxic_dictionary(heads: list[tuple[str, float]], size: int = TOXIC_BYTES) -> bytes:
-    """The most telling heads of which none begins another, the best at the end, where references are shortest."""
-    chosen: list[str] = []
-    for head, _ in heads:
-        if sum(map(len, chosen)) < size and not any(head.startswith(c) or c.startswith(head) for c in chosen):
-            chosen.append(head)
-    return "".join(reversed(chosen)).encode()[-size:]
+def telling_words(text: str, heads: set[str]) -> bytes:
+    """The words of a text that begin with one of ``heads``: what is left of it without the words that ordinary texts use."""
+    words = [f" {w} " for w in text.lower().split()]
+    return "".join(w for w in words if any(w[:n] in heads for n in HEADS)).encode()
+
+
+def dictionary(texts: list[bytes], size: int) -> bytes:
+    """A zstandard dictionary trained on ``texts``; with too little text to train on, the text as it is."""
+    try:
+        return zstd.train_dictionary(size, texts).as_bytes()
+    except zstd.ZstdError:
+        return b"".join(texts)[-size:] or b" "
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, steps: int = 50, ridge: float = 1e-5) -> np.ndarray:
@@ -109,26 +121,41 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, steps: int = 50, ridge: float = 1
     return w
 
 
-def train(labelled: DataFrame, sample: int = SAMPLE) -> Model | None:
-    """Fit a model on (doc_id, text, toxic), at most ``sample`` texts of each label; None without both labels."""
-    order = F.xxhash64("doc_id")
-    usable = labelled.where(F.col("toxic").isin(0, 1) & (F.length("text") <= SAMPLE_CHARS) & (F.col("text") != ""))
-    usable = usable.select("text", F.col("toxic").cast("int").alias("toxic"), order.alias("at"))
-    parts = [usable.where(F.col("toxic") == t).orderBy("at").limit(sample) for t in (0, 1)]
-    rows = pd.concat([p.toPandas() for p in parts], ignore_index=True)
+def _sample(docs: DataFrame, labels: DataFrame, sample: int) -> pd.DataFrame:
+    """(at, toxic, text) of at most ``sample`` texts per label.
+
+    The ids are chosen from the labels alone, so documents are read once and not shuffled.
+    """
+    known = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", F.col("toxic").cast("int").alias("toxic"), F.xxhash64("doc_id").alias("at"))
+    chosen = [r for t in (0, 1) for r in known.where(F.col("toxic") == t).distinct().orderBy("at").limit(sample).collect()]
+    ids = docs.sparkSession.createDataFrame(chosen, known.schema)
+
+    @F.pandas_udf("string")
+    def excerpt(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: t if len(t) <= SAMPLE_BYTES else b"".join(evenly(list(windows(t)), SAMPLE_BYTES // WINDOW)).decode(errors="ignore"))
+
+    texts = docs.where(F.col("text") != "").select("doc_id", "text").join(F.broadcast(ids), "doc_id").select("at", "toxic", excerpt("text").alias("text"))
+    return texts.dropDuplicates(["at", "toxic"]).toPandas().sort_values(["at", "toxic"])
+
+
+def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model | None:
+    """Fit a model on ``docs`` (doc_id, text) by ``labels`` (doc_id, toxic), on at most ``sample`` texts of each label.
+
+    Both dictionaries are trained by zstandard: the ordinary one on windows of ordinary
+    texts, the toxic one on what toxic texts hold beyond those. NULL and empty texts and
+    labels other than 0 and 1 are left out. None without texts of both labels.
+    """
+    rows = _sample(docs, labels, sample)
     if rows["toxic"].nunique() < 2:
         return None
     first = rows["at"] % 2 == 0
     halves = [rows[first], rows[~first]] if rows[first]["toxic"].nunique() == rows[~first]["toxic"].nunique() == 2 else [rows, rows]
-    seen = labelled.sparkSession.createDataFrame(halves[0][["text", "toxic"]])
-    toxic = toxic_dictionary(telling_heads(seen.repartition(8)))
-    plain = [w for text in halves[0].query("toxic == 0")["text"] for w in windows(text)][:40_000]
-    try:
-        ordinary = zstd.train_dictionary(ORDINARY_BYTES, plain).as_bytes()
-    except zstd.ZstdError:  # too little text to train on: use it as it is
-        ordinary = b"".join(plain)[-ORDINARY_BYTES:] or b" "
-    x = np.array([gains(text, ordinary, toxic or b" ") for text in halves[1]["text"]])
-    return Model(ordinary, toxic or b" ", tuple(fit_logistic(x, halves[1]["toxic"].to_numpy())))
+    heads = telling_heads(docs.sparkSession.createDataFrame(halves[0][["text", "toxic"]]).repartition(8))
+    beyond = [telling_words(text, heads) for text in halves[0].query("toxic == 1")["text"]]
+    toxic = dictionary([words for words in beyond if words], TOXIC_BYTES)
+    ordinary = dictionary(evenly([w for text in halves[0].query("toxic == 0")["text"] for w in windows(text)], ORDINARY_WINDOWS), ORDINARY_BYTES)
+    x = np.array([gains(text, ordinary, toxic) for text in halves[1]["text"]])
+    return Model(ordinary, toxic, tuple(fit_logistic(x, halves[1]["toxic"].to_numpy())))
 
 
 def score_toxicity(docs: DataFrame, model: Model | None) -> DataFrame:
