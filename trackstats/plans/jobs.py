@@ -17,10 +17,11 @@ from trackstats.operators.joins import join_sized
 from trackstats.operators.keys import add_unique_key
 from trackstats.plans.cleaning import EXPORT_ORDER, clean_records, clean_tracks, clean_typed, keyed_clean_records, normalize
 from trackstats.plans.landing import passed_lines, quarantine_bad_lines
-from trackstats.plans.reports import dashboard_reports, long_report, rejoin_entity_tables
+from trackstats.plans.reports import dashboard_reports, long_report, record_reports, rejoin_entity_tables
 from trackstats.schema import CLEAN_COLUMNS, ENTITY_NAMES, KEY, REPORT_NAMES
 from trackstats.session import fresh_dir, remove_own
 from trackstats.sources.exports import read_csv_records
+from trackstats.sources.snapshots import SnapshotStore
 from trackstats.sources.store import ParquetStore, TableStore
 
 Progress = Callable[[str], None] | None
@@ -96,7 +97,7 @@ def run_etl(
 
 
 def run_etl_csv(
-    spark: SparkSession, csv_path: str, store: TableStore, on_table_written: Progress = None, **csv_options: str
+    spark: SparkSession, csv_path: str | list[str], store: TableStore, on_table_written: Progress = None, **csv_options: str
 ) -> dict[str, DataFrame]:
     """CSV export files to the four entity tables, replacing their content.
 
@@ -183,6 +184,29 @@ def full_refresh(
     return publish_reports(spark, store, on_table_written=on_table_written)
 
 
+def refresh_from_csv(spark: SparkSession, csv_path: str | list[str], store: TableStore, on_table_written: Progress = None, **csv_options: str) -> DataFrame:
+    """CSV export files to the four entity tables, and those to the seven reports, all in ``store``.
+
+    ``csv_path`` names files or folders; every file starts with a header line, whose names
+    don't matter. The rows are those of ``full_refresh`` over the same lines, however they
+    are spread over files. No report is touched unless all entity tables are written.
+    """
+    run_etl_csv(spark, csv_path, store, on_table_written, **csv_options)
+    return publish_reports(spark, store, on_table_written=on_table_written)
+
+
+def refresh_as_one_set(spark: SparkSession, lines: DataFrame, store: SnapshotStore, on_table_written: Progress = None) -> DataFrame:
+    """``full_refresh`` whose eleven tables go live together.
+
+    Readers find the whole old set until the last table is written, and the whole new one
+    from then on. A refresh that stops leaves the old set; it is simply run again.
+    """
+    change = store.begin(spark)
+    full_refresh(spark, lines, change, on_table_written=on_table_written)
+    change.commit(spark)
+    return read_reports(spark, store)
+
+
 # --- incremental loading with a ledger -------------------------------------------------
 
 LEDGER = "loaded_deliveries"
@@ -315,3 +339,23 @@ def current_track_stats(spark: SparkSession, root: str) -> DataFrame:
     """The current row per track: the 22 clean columns apart from song_id, and exported_at."""
     versions = _state_versions(spark, root)
     return spark.read.parquet(f"{root}/v={versions[-1]}").select(*LATEST_COLUMNS)
+
+
+CURRENT_TRACKS = "current_tracks"
+
+
+def refresh_dashboard(spark: SparkSession, lines: DataFrame, store: SnapshotStore, buckets: int = 64) -> None:
+    """Merge export lines into the current row of each track, and publish the seven reports from these rows.
+
+    Rows and reports go live together. Only the buckets of tracks with new lines are
+    rewritten. The latest record of a track wins whatever the order of merges, so lines may
+    come in any batches, late or more than once.
+    """
+
+    def newest(stored: DataFrame | None, new: DataFrame) -> DataFrame:
+        return new if stored is None else latest_per_track(stored.select(*new.columns).unionByName(new))
+
+    change = store.begin(spark)
+    change.merge(latest_per_track(clean_records(lines, keep=LATEST_ORDER)), CURRENT_TRACKS, TRACK, newest, buckets)
+    _write_all(change, record_reports(change.read(spark, CURRENT_TRACKS)), None)
+    change.commit(spark)

@@ -131,6 +131,31 @@ def dashboard_reports(songs: DataFrame, characteristics: DataFrame, playlists: D
     }
 
 
+def record_reports(records: DataFrame, k: int = 10) -> dict[str, DataFrame]:
+    """The seven published reports over whole records, each standing for one song that every entity table holds.
+
+    All columns are in one table, so no report needs a join.
+    """
+    name = ["track_name", "artist_name"]
+
+    def best(metric: str, *columns: str) -> DataFrame:
+        return top_k(records.select(*name, metric, *columns), metric, k, tiebreak=name)
+
+    def related(metric: str) -> DataFrame:
+        return correlation(records.where(F.col("streams").isNotNull() & F.col(metric).isNotNull()), "streams", metric)
+
+    means = best("streams", *PROFILE_PERCENT_COLUMNS).agg(*[F.avg(c).alias(c) for c in PROFILE_PERCENT_COLUMNS])
+    return {
+        "top10_songs_streams": best("streams"),
+        "top10_songs_playlists": best("in_spotify_playlists"),
+        "top10_songs_charts": best("in_spotify_charts"),
+        "top10_artists_songs": top10_artists_songs(records, k),
+        "avg_atribut_top10songs": melt(means, [], PROFILE_LABELS, "atribut", "avg_value"),
+        "correlation_streams_playlists": related("in_spotify_playlists"),
+        "correlation_streams_charts": related("in_spotify_charts"),
+    }
+
+
 # Number each report carries into the long table, by report name.
 REPORT_VALUE = {
     "top10_songs_streams": "streams",

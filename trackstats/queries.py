@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackstats.plans import collaboration, jobs, landing, models, ranking, reports
+from trackstats.plans import artists, collaboration, history, jobs, landing, models, ranking, reports
 from trackstats.plans.cleaning import clean_tracks
 from trackstats.schema import ENTITY_TABLES
 from trackstats.session import fresh_dir
 from trackstats.sources.exports import read_export_lines
+from trackstats.sources.snapshots import SnapshotStore
 from trackstats.sources.store import ParquetStore
 from trackstats.streaming import jobs as streams
 
@@ -168,6 +169,32 @@ def top10_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return best.select("track_name", "artist_name", "streams", "exported_at")
 
 
+def track_stats_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dated versions of every track's figures, merged from the deliveries of the first half of the time and then the rest."""
+    store = SnapshotStore(fresh_dir(spark, "history"))
+    lines = _lines(spark, tables_dir)
+    first, last = lines.agg(F.min("received_at"), F.max("received_at")).first()
+    if first is None or first == last:
+        history.merge_track_history(spark, lines, store)
+        return history.track_history(spark, store)
+    middle = F.lit(first + (last - first) / 2)
+    history.merge_track_history(spark, lines.where(F.col("received_at") <= middle), store)
+    history.merge_track_history(spark, lines.where(F.col("received_at") > middle), store)
+    return history.track_history(spark, store)
+
+
+def chart_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every unbroken run of a track on the chart, with entry, end and peak."""
+    return history.chart_runs(_lines(spark, tables_dir))
+
+
+def artist_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the artists behind all credits and the songs of each; return the two tables joined."""
+    store = SnapshotStore(fresh_dir(spark, "artists"))
+    artists.update_artist_catalogue(spark, table(spark, tables_dir, "songs"), store)
+    return artists.artist_songs(spark, store)
+
+
 # --- stores ------------------------------------------------------------------------------
 
 
@@ -426,3 +453,10 @@ def stream_ingest_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     streams.stream_ingest_exports(spark, _landing_glob(tables_dir), out, ckpt)
     return streams.ingested_records(spark, out)
 
+
+def stream_dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the dashboard stream over all landed lines; return the seven reports it published."""
+    root, ckpt = _stream_dirs(spark, "stream-dashboard")
+    store = SnapshotStore(root)
+    streams.stream_dashboard_refresh(spark, _landing_glob(tables_dir), store, ckpt)
+    return jobs.read_reports(spark, store)

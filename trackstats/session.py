@@ -43,6 +43,23 @@ def remove_own(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def numbered_children(spark: SparkSession, root: str, prefix: str, above: int = -1, complete: bool = True) -> list[int]:
+    """Numbers n > ``above`` of the folders ``<root>/<prefix>=<n>``, ascending; with ``complete`` only those whose
+    write has ended (_SUCCESS). Folders at or below ``above`` are not checked."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    found = []
+    for status in fs.listStatus(path):
+        name, _, number = status.getPath().getName().partition("=")
+        if name == prefix and int(number) > above:
+            if not complete or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append(int(number))
+    return sorted(found)
+
+
 # Target bytes per shuffle partition and per input split; both fit comfortably in the
 # execution memory of one task on a common 4-8 GB executor core.
 PARTITION_BYTES = 256 * 1024**2

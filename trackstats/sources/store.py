@@ -17,7 +17,6 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 class TableStore(ABC):
@@ -189,6 +188,13 @@ class JdbcStore(TableStore):
         return f"JdbcStore({self.url!r})"
 
 
-def lit_null(name: str, dtype: str) -> F.Column:
-    """A typed NULL column, for padding long-format outputs."""
-    return F.lit(None).cast(dtype).alias(name)
+def open_store(address: str, options: dict[str, str] | None = None) -> TableStore:
+    """The store that an address names: a ``jdbc:`` URL is a database, anything else a folder of Parquet tables.
+
+    ``options`` are connection properties of a database, such as driver, user and password.
+    """
+    if address.startswith("jdbc:"):
+        return JdbcStore(address, options)
+    if options:
+        raise ValueError("store options are for databases only")
+    return ParquetStore(address)

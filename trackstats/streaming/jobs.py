@@ -16,8 +16,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trackstats.operators.topk import top_k
 from trackstats.plans.cleaning import EXPORT_ORDER, clean_records, keyed_clean_records
+from trackstats.plans.jobs import refresh_dashboard
 from trackstats.schema import CLEAN_COLUMNS, EXPORT_LINES_SCHEMA
+from trackstats.session import numbered_children
 from trackstats.sources.exports import typed_records
+from trackstats.sources.snapshots import SnapshotStore
 
 LINE_IDENTITY = ["file_name", "received_at", "line_no"]
 
@@ -53,33 +56,14 @@ def _run(df: DataFrame, checkpoint: str, sink, mode: str, available_now: bool) -
     return query
 
 
-def _complete_children(spark: SparkSession, root: str, prefix: str, above: int = -1) -> list[int]:
-    """Numbers n > ``above`` of ``<root>/<prefix>=<n>`` folders whose write completed
-    (_SUCCESS); folders at or below ``above`` are not checked."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if not name.startswith(prefix + "="):
-            continue
-        n = int(name.split("=", 1)[1])
-        if n > above and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(n)
-    return sorted(out)
-
-
 def read_changelog(spark: SparkSession, root: str, schema) -> DataFrame:
     """The changelog as it stands: the latest snapshot (if any) and every later batch.
 
     Rows carry ``batch_id``; snapshot rows carry the last batch they fold in.
     """
-    snapshots = _complete_children(spark, f"{root}/_snapshots", "upto")
+    snapshots = numbered_children(spark, f"{root}/_snapshots", "upto")
     upto = snapshots[-1] if snapshots else -1
-    batches = _complete_children(spark, root, "batch_id", above=upto)
+    batches = numbered_children(spark, root, "batch_id", above=upto)
     paths = [f"{root}/batch_id={b}" for b in batches]
     parts = []
     if paths:
@@ -102,9 +86,9 @@ def compact_changelog(spark: SparkSession, root: str, schema, keys: list[str], l
     start from the snapshot, so their cost no longer grows with the age of the stream. A
     batch that is replayed after it was folded changes nothing. Returns the last folded batch.
     """
-    snapshots = _complete_children(spark, f"{root}/_snapshots", "upto")
+    snapshots = numbered_children(spark, f"{root}/_snapshots", "upto")
     folded_upto = snapshots[-1] if snapshots else None
-    batches = _complete_children(spark, root, "batch_id", above=-1 if folded_upto is None else folded_upto)
+    batches = numbered_children(spark, root, "batch_id", above=-1 if folded_upto is None else folded_upto)
     if not batches:
         return folded_upto
     upto = batches[-1]
@@ -203,6 +187,24 @@ def hourly_export_counts(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
+# --- dashboard reports, kept current -----------------------------------------------------
+
+
+def stream_dashboard_refresh(spark: SparkSession, source: str, store: SnapshotStore, checkpoint: str,
+                             max_files_per_trigger: int | None = None, available_now: bool = True,
+                             buckets: int = 64) -> StreamingQuery:
+    """Keep one current row per track and the seven dashboard reports up to date in ``store``.
+
+    Each micro-batch is one change to the store. A batch that is replayed after a stop merges
+    the same records again, which changes nothing.
+    """
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        refresh_dashboard(batch.sparkSession, batch, store, buckets)
+
+    return _run(export_lines_stream(spark, source, max_files_per_trigger), checkpoint, refresh, "append", available_now)
+
+
 # --- ingest: clean and append every record exactly once ----------------------------------
 
 
@@ -255,7 +257,7 @@ def stream_ingest_exports(spark: SparkSession, source: str, root: str, checkpoin
 
 def ingested_records(spark: SparkSession, root: str) -> DataFrame:
     """Records of every committed ingest batch."""
-    batches = _complete_children(spark, f"{root}/ledger", "batch_id")
+    batches = numbered_children(spark, f"{root}/ledger", "batch_id")
     if not batches:
         raise ValueError(f"nothing ingested under {root}")
     return spark.read.parquet(*[f"{root}/records/batch_id={b}" for b in batches]).select(*CLEAN_COLUMNS, *LINE_IDENTITY)
