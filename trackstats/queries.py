@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackstats.plans import artists, collaboration, history, jobs, landing, models, ranking, reports
+from trackstats.plans import artists, collaboration, history, jobs, landing, models, ranking, reports, similar
 from trackstats.plans.cleaning import clean_tracks
 from trackstats.schema import ENTITY_TABLES
 from trackstats.session import fresh_dir
@@ -408,6 +408,11 @@ def audio_feature_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.audio_feature_clusters(table(spark, tables_dir, "characteristics"))
 
 
+def similar_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every song, the ten songs closest to it in tempo and audio profile."""
+    return similar.similar_songs(table(spark, tables_dir, "characteristics"))
+
+
 def mode_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted mode of every song, with a held-out slice."""
     return models.mode_classifier(table(spark, tables_dir, "characteristics"))
