@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +11,7 @@ import pytest
 from tests import brute
 from tests.compare import normalized
 from trackstats import queries as Q
+from trackstats.plans import cleaning, jobs, landing as plans
 from trackstats.schema import CLEAN_COLUMNS
 
 
@@ -197,3 +199,35 @@ def test_landing_results_do_not_depend_on_ansi_mode(spark, sf0001, name):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
     assert out["true"] == out["false"]
+
+
+def test_entity_tables_written_one_by_one_agree(spark, sf0001):
+    single = {name: getattr(Q, f"table_{name}")(spark, sf0001) for name in ("songs", "characteristics", "playlists", "charts")}
+    columns = CLEAN_COLUMNS[1:]
+    joined = jobs.rejoined(single).select(*columns)
+    clean = Q.clean_tracks_query(spark, sf0001).select(*columns)
+    assert joined.count() == clean.count()
+    assert joined.exceptAll(clean).isEmpty() and clean.exceptAll(joined).isEmpty()
+
+
+def test_dense_keys_need_no_range_sort(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(cleaning, "STRETCH_BITS", 5)
+    lines = Q.table(spark, sf0001, "export_lines")
+    lines = lines.unionByName(lines.limit(40))
+    keyed = plans.dense_line_keys(lines)
+    assert "rangepartitioning" not in keyed._jdf.queryExecution().toString().lower()
+    rows = lines.where("line_no > 0").select("exported_at", "file_name", "received_at", "line_no").collect()
+    expected = [tuple(r)[1:] for r in sorted(rows)]
+    assert [tuple(r)[1:] for r in sorted(keyed.collect())] == expected
+    assert sorted(r[0] for r in keyed.collect()) == list(range(len(expected)))
+
+
+def test_heavy_artists_stay_within_their_bounds(spark, sf0001):
+    for share in (0.01, 0.002):
+        lines = Q.table(spark, sf0001, "export_lines")
+        exact = Counter(r["artist_name"] for r in Q.csv_typed_scan(spark, sf0001).select("artist_name").collect())
+        n = exact.total()
+        found = {r["artist_name"]: r["est_records"] for r in plans.heavy_artists(lines, share).collect()}
+        assert None not in found and found
+        assert {a for a, c in exact.items() if a is not None and c >= share * n} <= found.keys()
+        assert all(exact[a] >= 0.9 * share * n and abs(exact[a] - c) <= 0.1 * share * n for a, c in found.items())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackstats.functions.counts import parse_grouped_int
@@ -47,17 +47,43 @@ def clean_records(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return clean_typed(typed_records(lines, keep=list(keep)), keep)
 
 
+# Lines of one file that are numbered together, as a power of two.
+STRETCH_BITS = 17
+
+
+def add_export_key(lines: DataFrame, start: int = 0) -> DataFrame:
+    """``lines`` with a dense key from ``start`` in ``EXPORT_ORDER``, which orders whole files before lines.
+
+    The lines of every delivery are counted, in stretches if it is long. Running sums of the
+    counts, within each day and then over the days, tell where a stretch begins, and a
+    line's key is its place there: no line is sorted against those of other files. The four
+    columns are never NULL in landing lines.
+    """
+    stretch = ["exported_at", "file_name", "received_at", "stretch"]
+    cut = lines.withColumn("stretch", F.shiftright("line_no", STRETCH_BITS))
+    day = F.to_date("exported_at").alias("day")
+    sizes = cut.groupBy(*stretch).agg(F.count(F.lit(1)).alias("n")).select("*", day)
+    earlier = (Window.unboundedPreceding, -1)
+    in_day = F.coalesce(F.sum("n").over(Window.partitionBy("day").orderBy(*stretch).rowsBetween(*earlier)), F.lit(0))
+    # One row per day.
+    days = sizes.groupBy("day").agg(F.sum("n").alias("n")).select("day", F.coalesce(F.sum("n").over(Window.orderBy("day").rowsBetween(*earlier)), F.lit(0)).alias("before"))
+    begins = sizes.select(*stretch, "day", in_day.alias("in_day")).join(F.broadcast(days), "day").select(*stretch, (F.col("before") + F.col("in_day")).alias("begin"))
+    place = F.row_number().over(Window.partitionBy(*stretch).orderBy("line_no")) - 1
+    placed = cut.withColumn("place", place).join(begins, stretch)
+    return placed.select((F.lit(start) + F.col("begin") + F.col("place")).cast("bigint").alias(KEY), *lines.columns)
+
+
 def keyed_clean_records(
     lines: DataFrame, key_order: Sequence[str], start: int = 0, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Clean records keyed densely from ``start`` in the order of landing columns.
 
-    The key is assigned to the raw data lines, before parsing: the range sort and its
-    sampling read only the order columns and the line text, and every line is parsed
+    The key is assigned to the raw data lines, before parsing, so every line is parsed
     once, after its key is fixed.
     """
     needed = list(dict.fromkeys([*key_order, *keep, "line_no", "line"]))
-    keyed = add_dense_key(data_lines(lines).select(*needed), key_order, name=KEY, start=start)
+    rows = data_lines(lines).select(*needed)
+    keyed = add_export_key(rows, start) if list(key_order) == EXPORT_ORDER else add_dense_key(rows, key_order, name=KEY, start=start)
     return clean_records(keyed, keep=[KEY, *keep])
 
 

@@ -96,6 +96,16 @@ def run_etl(
     return {name: store.read(spark, name) for name in ENTITY_NAMES}
 
 
+def write_entity_table(spark: SparkSession, lines: DataFrame, store: TableStore, name: str) -> DataFrame:
+    """Only the entity table ``name``, cut from the clean records and written to ``store``, replacing its content.
+
+    Keys follow from where a line stands in the input, so tables written one by one from
+    the same input agree on song_id.
+    """
+    store.write(normalize(clean_tracks(lines))[name], name)
+    return store.read(spark, name)
+
+
 def run_etl_csv(
     spark: SparkSession, csv_path: str | list[str], store: TableStore, on_table_written: Progress = None, **csv_options: str
 ) -> dict[str, DataFrame]:

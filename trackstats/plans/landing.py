@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from trackstats.functions.counts import parse_grouped_int
 from trackstats.functions.dates import date_from_parts
-from trackstats.operators.keys import add_dense_key
 from trackstats.operators.topk import top_k, top_k_per_group
-from trackstats.plans.cleaning import EXPORT_ORDER, clean_records
+from trackstats.plans.cleaning import EXPORT_ORDER, add_export_key, clean_records
 from trackstats.schema import GROUPED_COUNT_COLUMNS, KEY, LINE_ID_COLUMNS
 from trackstats.sources.exports import check_lines, data_lines, typed_records, validate_lines
 
@@ -41,11 +40,10 @@ def release_dates(lines: DataFrame) -> DataFrame:
 def dense_line_keys(lines: DataFrame) -> DataFrame:
     """A dense key 0..n-1 over data lines in export order (see ``EXPORT_ORDER``).
 
-    Only the four ordering columns are read and sorted; the key does not depend on how
-    the input is partitioned, and identical copies of a line take consecutive keys.
+    Only the four ordering columns are read; the key does not depend on how the input is
+    partitioned, and identical copies of a line take consecutive keys.
     """
-    ids = data_lines(lines).select(*EXPORT_ORDER)
-    keyed = add_dense_key(ids, EXPORT_ORDER, name=KEY)
+    keyed = add_export_key(data_lines(lines).select(*EXPORT_ORDER))
     return keyed.select(KEY, "file_name", "received_at", "line_no")
 
 
@@ -151,24 +149,18 @@ def approx_distinct_tracks(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def heavy_artists(lines: DataFrame, share: float = 0.01) -> DataFrame:
-    """Credits holding at least ``share`` of all data lines, with their line counts.
+    """Credits holding at least ``share`` of all data lines, with their estimated line counts.
 
-    One pass: a rollup counts lines per credit and, in the same aggregation, all lines
-    (n, including lines with no credit). Counts are exact; the hash aggregation
-    combines map-side and spills, so memory stays bounded. The small result (one row
-    per credit) is checkpointed, so reading n and filtering do not rescan the lines.
+    One pass with bounded memory: every task keeps a sketch of the most frequent credits,
+    and only these are merged. The sketch is wide enough to keep every count within a
+    fiftieth of ``share`` of all lines. Credits are listed from 0.95 times ``share``, so none
+    that holds ``share`` is missed and none below 0.9 times ``share`` appears. Lines without a
+    credit count among all lines only.
     """
-    counts = (
-        typed_records(lines)
-        .rollup("artist_name")
-        .agg(F.count(F.lit(1)).alias("est_records"), F.grouping_id().alias("_total"))
-        .checkpoint(eager=True)
-    )
-    n = counts.where(F.col("_total") == 1).first()
-    total = n["est_records"] if n else 0
-    return counts.where(
-        (F.col("_total") == 0) & F.col("artist_name").isNotNull() & (F.col("est_records") >= F.lit(share * total))
-    ).select("artist_name", "est_records")
+    most, tracked = int(1 / (0.9 * share)) + 2, int(140 / share)
+    found = typed_records(lines).agg(F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(artist_name, {most}, {tracked})").alias("top"))
+    credits = found.select("n", F.inline("top").alias("artist_name", "est_records"))
+    return credits.where(F.col("artist_name").isNotNull() & (F.col("est_records") >= 0.95 * share * F.col("n"))).select("artist_name", "est_records")
 
 
 def track_movers(lines: DataFrame, k: int = 10) -> DataFrame:

@@ -110,23 +110,23 @@ def _etl_tables(spark: SparkSession, tables_dir: str, label: str) -> dict[str, D
 
 
 def table_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The songs table written by the ETL job, read back."""
-    return _etl_tables(spark, tables_dir, "etl")["songs"]
+    """The songs table cut from the clean export records, written and read back."""
+    return jobs.write_entity_table(spark, _lines(spark, tables_dir), ParquetStore(fresh_dir(spark, "etl")), "songs")
 
 
 def table_characteristics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The characteristics table written by the ETL job, read back."""
-    return _etl_tables(spark, tables_dir, "etl")["characteristics"]
+    """The characteristics table cut from the clean export records, written and read back."""
+    return jobs.write_entity_table(spark, _lines(spark, tables_dir), ParquetStore(fresh_dir(spark, "etl")), "characteristics")
 
 
 def table_playlists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The playlists table written by the ETL job, read back."""
-    return _etl_tables(spark, tables_dir, "etl")["playlists"]
+    """The playlists table cut from the clean export records, written and read back."""
+    return jobs.write_entity_table(spark, _lines(spark, tables_dir), ParquetStore(fresh_dir(spark, "etl")), "playlists")
 
 
 def table_charts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The charts table written by the ETL job, read back."""
-    return _etl_tables(spark, tables_dir, "etl")["charts"]
+    """The charts table cut from the clean export records, written and read back."""
+    return jobs.write_entity_table(spark, _lines(spark, tables_dir), ParquetStore(fresh_dir(spark, "etl")), "charts")
 
 
 def etl_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,10 +199,8 @@ def artist_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def store_table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The songs table stored in a table store and read back whole."""
-    store = ParquetStore(fresh_dir(spark, "store"))
-    store.write(table(spark, tables_dir, "songs"), "songs")
-    return store.read(spark, "songs")
+    """The stored songs table, read whole."""
+    return ParquetStore(tables_dir, suffix=".parquet").read(spark, "songs")
 
 
 def store_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
