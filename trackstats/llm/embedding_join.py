@@ -175,6 +175,8 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFram
     norm = F.sqrt(F.aggregate(x, F.lit(0.0), lambda s, v: s + v.cast("double") * v.cast("double")))
     sound = vectors.where(F.col("label").isNotNull() & x.isNotNull()).where(~odd).where(norm > 0).select("vec_id", F.col("label").cast("int").alias("label"), x.cast("array<float>").alias("embedding"))
     classes = sound.groupBy("label", "embedding").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("n")).select("*", F.size("embedding").alias("dim"), norm.alias("norm")).checkpoint()
+    if classes.isEmpty():
+        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     directions = principal_directions(classes)
     cuts = _intervals(classes, directions, cosine)
     bits = int(cuts.agg(F.max("at")).first()[0] or 0).bit_length()

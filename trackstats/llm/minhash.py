@@ -74,6 +74,15 @@ def shingles(texts: list[str], words: int = WORDS) -> tuple[np.ndarray, np.ndarr
     return owner[at], scramble(mixed)
 
 
+def distinct(owner: np.ndarray, element: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each element of a set once."""
+    order = np.lexsort((element, owner))
+    owner, element = owner[order], element[order]
+    new = np.ones(len(owner), bool)
+    new[1:] = (owner[1:] != owner[:-1]) | (element[1:] != element[:-1])
+    return owner[new], element[new]
+
+
 def _uniform(x: np.ndarray) -> np.ndarray:
     """Numbers in (0, 1] from the high bits of 64-bit hashes."""
     return ((x >> np.uint64(11)).astype(np.float64) + 1) * 2.0**-53
@@ -155,7 +164,8 @@ def signed(docs: DataFrame, bands: int, rows: int, words: int) -> DataFrame:
         for batch in batches:
             texts = batch["text"].tolist()
             for part in _chunks(texts):
-                owner, element = shingles(texts[part], words)
+                # Repeated shingles would throw the same darts again.
+                owner, element = distinct(*shingles(texts[part], words))
                 keys = band_keys(dart_signatures(owner, element, np.ones(len(owner)), part.stop - part.start, bands * rows), bands)
                 some = np.bincount(owner, minlength=len(keys)) > 0
                 found = batch.iloc[part].loc[some, ["doc_id", "content"]]

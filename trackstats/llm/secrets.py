@@ -6,7 +6,9 @@ import re
 from collections.abc import Iterable
 from functools import lru_cache
 from hashlib import sha256
+from itertools import pairwise, zip_longest
 from math import log10
+from string import ascii_lowercase
 from typing import NamedTuple
 
 import pandas as pd
@@ -21,12 +23,13 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "guess")
 
-# A name that announces a credential, a sign of assignment, and the value after it.
-CREDENTIAL = re.compile(
+# A name that announces a credential and a sign of assignment; the value follows, up to the next such name.
+ANNOUNCED = re.compile(
     r"""(?i:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|(?:api|access|private|secret|client)[_-]?key)"""
-    r"""["']?[\x20\t]*+(?:=>|:=|[:=])[\x20\t]*+["'`]?([^\s"'`<>,;]+)""",
+    r"""["']?[\x20\t]*+(?:=>|:=|[:=])[\x20\t]*+["'`]?""",
     re.ASCII,
 )
+VALUE = re.compile(r"""[^\s"'`<>,;]+""")
 # log10 of the guesses that a value must withstand to count as a secret.
 HARD = 10.0
 
@@ -37,6 +40,8 @@ WORDS = (
     "computer internet test user guest root default change example sample demo temp your here none null true "
     "false string value token key pass the and my new company service server database account"
 ).split()
+# Words of the corpus that are easy to guess, at most, and how often such a word occurs at least.
+CORPUS_WORDS, COMMON = 20_000, 5
 KEYBOARD = ("`1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./")
 DATE = re.compile(r"(?:19|20)\d\d([-/._]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01])|(?:0[1-9]|[12]\d|3[01])([-/._]?)(?:0[1-9]|1[0-2])\2(?:19|20)\d\d|(?:19|20)\d\d")
 
@@ -53,10 +58,12 @@ class Span(NamedTuple):
 
 
 @lru_cache(maxsize=1)
-def neighbours() -> frozenset[str]:
-    """Pairs of characters on keys side by side in a row, in both directions."""
-    pairs = {row[i : i + 2] for row in KEYBOARD for i in range(len(row) - 1)}
-    return frozenset(pairs | {p[::-1] for p in pairs})
+def steps() -> dict[str, tuple[int, int]]:
+    """Two characters on keys side by side or one above the other, or next to each other in the alphabet: the direction."""
+    keys = {(i - (y == 0), y): key for y, row in enumerate(KEYBOARD) for i, key in enumerate(row)}
+    found = {a + keys[x + dx, y + dy]: (dx, dy) for (x, y), a in keys.items() for dx, dy in ((1, 0), (-1, 0), (0, 1), (0, -1)) if (x + dx, y + dy) in keys}
+    pairs = list(pairwise(ascii_lowercase))
+    return {a + b: (2, 0) for a, b in pairs} | {b + a: (-2, 0) for a, b in pairs} | found
 
 
 def _alphabet(char: str) -> float:
@@ -84,15 +91,16 @@ def _segments(value: str, ranks: dict[str, int]) -> Iterable[tuple[int, int, flo
                 start = i - run - period
                 yield start, i, sum(map(_alphabet, value[start : start + period])) + log10(run / period + 1)
             run = 0
-    run, near = 1, neighbours()
+    start, turns, last = 0, 0, None
     for i in range(1, n + 1):
-        if i < n and low[i - 1 : i + 1] in near:
-            run += 1
-            continue
-        if run >= 3:  # where it starts, its turns, its length
-            turns = sum(low[k] != low[k - 2] and (low[k - 2 : k] in near) and ord(low[k]) == ord(low[k - 2]) for k in range(i - run + 2, i))
-            yield i - run, i, log10(47 * run) + turns * log10(2)
-        run = 1
+        step = steps().get(low[i - 1 : i + 1]) if i < n else None
+        if step:
+            turns += last not in (None, step)
+        elif i - start >= 3:  # where it starts, its length, its turns
+            yield start, i, log10(47 * (i - start)) + turns * log10(4)
+        if not step:
+            start, turns = i, 0
+        last = step
 
 
 def guess_cost(value: str, ranks: dict[str, int]) -> float:
@@ -120,13 +128,35 @@ def find_secrets(text: str, ranks: dict[str, int], hard: float = HARD) -> list[S
     spans += [Span(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     spans += [Span(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     fixed = sorted(spans)
-    for m in CREDENTIAL.finditer(text):
-        start, end = m.span(1)
-        if not any(s.start <= start and end <= s.end for s in fixed) and guess_cost(m[1], ranks) >= hard:
-            spans.append(Span(start, 3, end))
+    heads = list(ANNOUNCED.finditer(text))
+    at, reach = 0, 0
+    for head, following in zip_longest(heads, heads[1:]):
+        value = VALUE.match(text, head.end(), following.start() if following else len(text))
+        if not value:
+            continue
+        # The farthest end of all fixed spans that begin before the value does.
+        while at < len(fixed) and fixed[at].start <= value.start():
+            at, reach = at + 1, max(reach, fixed[at].end)
+        if value.end() > reach and guess_cost(value[0], ranks) >= hard:
+            spans.append(Span(value.start(), 3, value.end()))
     return sorted(spans)
 
 
+def common_words(docs: DataFrame, most: int = CORPUS_WORDS) -> list[str]:
+    """The commonest words of three letters or more in all texts, the most frequent first.
+
+    Counted by a sketch of bounded size, so no word is shuffled.
+    """
+    words = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{3,})"))).alias("word"))
+    top = words.agg(F.expr(f"approx_top_k(word, {most}, {5 * most})").alias("top")).select(F.inline("top").alias("word", "n"))
+    return [r["word"] for r in top.where(F.col("n") >= COMMON).orderBy(F.desc("n"), "word").collect()]
+
+
+def _ranks(words: Iterable[str]) -> dict[str, int]:
+    """How early a guesser tries each word."""
+    return {word: i + 1 for i, word in enumerate(dict.fromkeys(word.lower() for word in words))}
+
+
 FOUND = "n_assign long, n_access long, n_hex long, base_sha256 string, spans string"
 
 
@@ -137,7 +167,7 @@ def secret_spans(text: Column, words: Iterable[str] = WORDS, hard: float = HARD)
     by kind as in ``KINDS``, and joined by commas. NULL texts count as empty: no finds.
     ``words`` are common words, the most common first, that make a value easy to guess.
     """
-    ranks = {word.lower(): i + 1 for i, word in reversed(list(enumerate(words)))}
+    ranks = _ranks(words)
 
     @F.pandas_udf(FOUND)
     def scan(texts: pd.Series) -> pd.DataFrame:
@@ -154,7 +184,7 @@ def secret_spans(text: Column, words: Iterable[str] = WORDS, hard: float = HARD)
 
 def redact(text: Column, mask: str = "[secret]", words: Iterable[str] = WORDS, hard: float = HARD) -> Column:
     """The text with every secret replaced by ``mask``; of an assignment, the name stays. NULL stays NULL."""
-    ranks = {word.lower(): i + 1 for i, word in reversed(list(enumerate(words)))}
+    ranks = _ranks(words)
 
     @F.pandas_udf("string")
     def clean(texts: pd.Series) -> pd.Series:
@@ -176,10 +206,11 @@ def redact(text: Column, mask: str = "[secret]", words: Iterable[str] = WORDS, h
 
 
 def scan_secrets(docs: DataFrame) -> DataFrame:
-    """doc_id and the finds in each whole text (see ``secret_spans``)."""
-    return docs.select("doc_id", secret_spans(F.col("text")).alias("found")).select("doc_id", "found.*")
+    """doc_id and the finds in each whole text (see ``secret_spans``). Common words of ``docs`` count as easy to guess."""
+    words = [*WORDS, *common_words(docs)]
+    return docs.select("doc_id", secret_spans(F.col("text"), words).alias("found")).select("doc_id", "found.*")
 
 
 def redact_secrets(docs: DataFrame) -> DataFrame:
-    """``docs`` with the secrets of every text masked."""
-    return docs.withColumn("text", redact(F.col("text")))
+    """``docs`` with the secrets of every text masked. Common words of ``docs`` count as easy to guess."""
+    return docs.withColumn("text", redact(F.col("text"), words=[*WORDS, *common_words(docs)]))

@@ -50,11 +50,12 @@ def match_rules(hosts_paths: DataFrame, rules: DataFrame) -> DataFrame:
     joined with the list itself. Of rules listed twice, ``block`` wins.
     """
     listed = rules.select(F.concat("host", "path").alias("key"), "host", "path", "verdict").groupBy("key", "host", "path").agg(F.max("verdict").alias("verdict"))
-    # Lengths of paths: as many numbers as the longest listed path has characters, at most.
-    size = listed.agg(F.count(F.lit(1)).alias("n"), F.collect_set(F.length("path")).alias("lengths")).first()
+    # Lengths of paths and numbers of labels: as many numbers as the longest listed path has characters, at most.
+    size = listed.agg(F.count(F.lit(1)).alias("n"), F.collect_set(F.length("path")).alias("lengths"), F.collect_set(F.size(F.split("host", r"\."))).alias("labels")).first()
     blocks = max(1, min(MAX_BLOCKS, size["n"] // KEYS_PER_BLOCK))
     labels = F.split("host", r"\.")
-    domains = F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), "."))
+    counts = F.filter(F.array(*[F.lit(n) for n in sorted(size["labels"])]).cast("array<int>"), lambda n: n <= F.size(labels))
+    domains = F.transform(counts, lambda n: F.array_join(F.slice(labels, -n, n), "."))
     ends = F.filter(F.array(*[F.lit(n) for n in sorted(size["lengths"])]).cast("array<int>"), lambda n: n <= F.length("path"))
     keys = F.flatten(F.transform(domains, lambda d: F.transform(ends, lambda n: F.struct(d.alias("d"), F.substring(F.col("path"), F.lit(1), n).alias("p")))))
     probes = hosts_paths.select("host", "path", F.explode(keys).alias("k")).select("host", "path", "k.*", F.concat("k.d", "k.p").alias("key"))
