@@ -55,7 +55,7 @@ def plain_runs(lines):
 
 def made_up_lines(spark):
     """One track whose figures change and return, with late, repeated and re-delivered lines, made up for this test."""
-    day = lambda n: dt.datetime(2023, 1, 1) + dt.timedelta(days=n)
+    day = lambda n: dt.datetime(2023, 1, 1) + dt.timedelta(days=n)
     rows = []
     for n, (streams, chart) in enumerate([(10, 5), (10, 5), (20, 0), (10, 5), (10, 7), (10, 7)]):
         line = f"Song,Band,1,2020,1,1,1,{chart},{streams}" + "," * 15
@@ -82,7 +82,7 @@ def test_history_is_the_same_in_any_batches(spark, scratch, sf0001, order):
 
 def test_a_late_file_joins_versions(spark, scratch):
     lines, store = made_up_lines(spark), SnapshotStore(scratch)
-    song = lambda: history.track_history(spark, store).where("track_name = 'Song'").count()
+    song = lambda: history.track_history(spark, store).where("track_name = 'Song'").count()
     history.merge_track_history(spark, lines.where("received_at < '2023-01-20'"), store)
     assert song() == 4
     history.merge_track_history(spark, lines.where("received_at > '2023-01-20'"), store)

@@ -7,6 +7,8 @@ tests compare the two.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -131,26 +133,32 @@ def dashboard_reports(songs: DataFrame, characteristics: DataFrame, playlists: D
     }
 
 
-def record_reports(records: DataFrame, k: int = 10) -> dict[str, DataFrame]:
+def record_reports(records: DataFrame, k: int = 10, per: Sequence[str] = ()) -> dict[str, DataFrame]:
     """The seven published reports over whole records, each standing for one song that every entity table holds.
 
-    All columns are in one table, so no report needs a join.
+    All columns are in one table, so no report needs a join. With ``per``, every group of
+    records that agree in these columns has its own reports, which carry the columns.
     """
-    name = ["track_name", "artist_name"]
+    name, per = ["track_name", "artist_name"], list(per)
+
+    def first(rows: DataFrame, metric: str, tiebreak: list[str]) -> DataFrame:
+        if per:
+            return top_k_per_group(rows, per, metric, k, tiebreak=tiebreak, rank_col="_rank").drop("_rank")
+        return top_k(rows, metric, k, tiebreak=tiebreak)
 
     def best(metric: str, *columns: str) -> DataFrame:
-        return top_k(records.select(*name, metric, *columns), metric, k, tiebreak=name)
+        return first(records.select(*per, *name, metric, *columns), metric, name)
 
     def related(metric: str) -> DataFrame:
-        return correlation(records.where(F.col("streams").isNotNull() & F.col(metric).isNotNull()), "streams", metric)
+        return records.groupBy(*per).agg(pearson("streams", metric).alias("correlation_value"))
 
-    means = best("streams", *PROFILE_PERCENT_COLUMNS).agg(*[F.avg(c).alias(c) for c in PROFILE_PERCENT_COLUMNS])
+    means = best("streams", *PROFILE_PERCENT_COLUMNS).groupBy(*per).agg(*[F.avg(c).alias(c) for c in PROFILE_PERCENT_COLUMNS])
     return {
         "top10_songs_streams": best("streams"),
         "top10_songs_playlists": best("in_spotify_playlists"),
         "top10_songs_charts": best("in_spotify_charts"),
-        "top10_artists_songs": top10_artists_songs(records, k),
-        "avg_atribut_top10songs": melt(means, [], PROFILE_LABELS, "atribut", "avg_value"),
+        "top10_artists_songs": first(count_by(records, [*per, "artist_name"], "songs_total"), "songs_total", ["artist_name"]),
+        "avg_atribut_top10songs": melt(means, per, PROFILE_LABELS, "atribut", "avg_value"),
         "correlation_streams_playlists": related("in_spotify_playlists"),
         "correlation_streams_charts": related("in_spotify_charts"),
     }
@@ -168,13 +176,14 @@ REPORT_VALUE = {
 }
 
 
-def long_report(name: str, df: DataFrame) -> DataFrame:
-    """A report in the shared long shape (report, track_name, artist_name, atribut, value)."""
+def long_report(name: str, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """A report in the shared long shape (report, track_name, artist_name, atribut, value), after its columns ``keep``."""
 
     def carried(c: str):
         return F.col(c) if c in df.columns else F.lit(None).cast("string")
 
     return df.select(
+        *keep,
         F.lit(name).alias("report"),
         carried("track_name").alias("track_name"),
         carried("artist_name").alias("artist_name"),

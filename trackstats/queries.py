@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackstats.plans import artists, collaboration, history, jobs, landing, models, ranking, reports, similar
+from trackstats.plans import artists, collaboration, growth, history, jobs, landing, models, monthly, ranking, reports, similar
 from trackstats.plans.cleaning import clean_tracks
 from trackstats.schema import ENTITY_TABLES
 from trackstats.session import fresh_dir
@@ -416,6 +416,23 @@ def mode_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.mode_classifier(table(spark, tables_dir, "characteristics"))
 
 
+def artist_weekly_gains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams that each artist gained in every week."""
+    return growth.artist_weekly_gains(_lines(spark, tables_dir))
+
+
+def streams_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every track's streams in 30 days, and a tested forecast of its latest total."""
+    return growth.streams_forecast(_lines(spark, tables_dir))
+
+
+def monthly_dashboard_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the history of the seven reports month by month; return it."""
+    store = SnapshotStore(fresh_dir(spark, "monthly-reports"))
+    monthly.backfill_reports(spark, _lines(spark, tables_dir), store)
+    return monthly.monthly_reports(spark, store)
+
+
 # --- streams -----------------------------------------------------------------------------
 
 
