@@ -18,8 +18,18 @@ from trackstats.llm.tokens import byte_of_char
 
 # Words whose merged count is remembered per Python worker; beyond this the memory starts anew.
 REMEMBERED = 200_000
-# Above this code point, tables of canonical forms differ between libraries.
-ODD = regex.compile(r"[\U00030000-\U0010FFFF]")
+# Anything but Latin, Greek, Cyrillic, kana, Han and Hangul letters that exist in one piece, and common punctuation.
+# Elsewhere libraries differ in what is a letter, and combining marks can change a neighbour's lower case.
+UNSETTLED = regex.compile(
+    r"[^\x00-\u012F\u0131-\u024F\u0391-\u03C9\u0400-\u0481\u048A-\u052F\u1E00-\u1EFF\u2010-\u2027\u2030-\u205E\u20A0-\u20BF"
+    r"\u3000-\u3029\u3041-\u3096\u30A0-\u30FF\u4E00-\u9FEF\uAC00-\uD7A3]"
+)
+
+
+def word_merger(parsed: dict) -> Tokenizer:
+    """The tokenizer for single words as its own normaliser and pattern leave them, so neither is applied again."""
+    splits = (parsed.get("pre_tokenizer") or {}).get("pretokenizers")
+    return Tokenizer.from_str(json.dumps(parsed | {"normalizer": None, "pre_tokenizer": splits[-1]} if splits else parsed))
 
 
 def whole_tokens(spec: bytes) -> list[str]:
@@ -27,7 +37,7 @@ def whole_tokens(spec: bytes) -> list[str]:
 
     Found by encoding each of them once; the list is bounded by the vocabulary.
     """
-    tokenizer, parsed, chars = Tokenizer.from_str(spec.decode()), json.loads(spec), byte_of_char()
+    parsed, chars = json.loads(spec), byte_of_char()
     suffix = parsed["model"].get("end_of_word_suffix") or ""
     candidates = []
     for token in parsed["model"]["vocab"]:
@@ -36,7 +46,7 @@ def whole_tokens(spec: bytes) -> list[str]:
             text = bytes(chars[c] for c in word).decode(errors="replace")
             if text and "�" not in text:
                 candidates.append(text)
-    encoded = tokenizer.encode_batch_fast(candidates, add_special_tokens=False)
+    encoded = word_merger(parsed).encode_batch_fast(candidates, add_special_tokens=False)
     return [text for text, e in zip(candidates, encoded, strict=True) if len(e.ids) == 1]
 
 
@@ -57,7 +67,7 @@ class Counter:
 
     def __init__(self, spec: bytes, whole: list[str]):
         parsed = json.loads(spec)
-        self.tokenizer = Tokenizer.from_str(spec.decode())
+        self.tokenizer, self.merger = Tokenizer.from_str(spec.decode()), word_merger(parsed)
         self.special = [t["content"] for t in parsed.get("added_tokens") or []]
         pattern = split_pattern(parsed)
         self.split = regex.compile(pattern).findall if pattern else None
@@ -74,11 +84,11 @@ class Counter:
             self.known = dict(self.whole)
             unknown = self.unknown(words)
         if unknown:
-            merged = self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)
+            merged = self.merger.encode_batch_fast(unknown, add_special_tokens=False)
             self.known.update((word, len(e.ids)) for word, e in zip(unknown, merged, strict=True))
 
     def count(self, text: str) -> int:
-        if self.split is None or any(s in text for s in self.special) or not text.isascii() and ODD.search(text):
+        if self.split is None or any(s in text for s in self.special) or not text.isascii() and UNSETTLED.search(text):
             return len(self.tokenizer.encode(text, add_special_tokens=False).ids)
         if not text.isascii():
             # Only str.lower() gives a final capital sigma its own form.
@@ -99,7 +109,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 2048) -> DataFram
 
     ``tokenizer`` is the path of a ``tokenizers`` JSON file. Words found in the table of
     whole tokens count one each; only the others are merged. NULL texts count as empty.
-    Texts holding a special token's string go through the tokenizer whole.
+    Texts holding a special token's string, or characters outside the common scripts, go
+    through the tokenizer whole.
     """
     spec = Path(tokenizer).read_bytes()
     shared = docs.sparkSession.sparkContext.broadcast((spec, tuple(whole_tokens(spec))))

@@ -51,7 +51,7 @@ def encoder(spec: bytes) -> Callable[[str], np.ndarray]:
     speed; every other tokenizer runs as it is.
     """
     tokenizer, parsed = Tokenizer.from_str(spec.decode()), json.loads(spec)
-    plain = lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+    plain = lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
     added = parsed.get("added_tokens") or []
     ranks = byte_pair_ranks(parsed)
     if ranks is None or any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in added):
