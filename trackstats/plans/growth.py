@@ -16,7 +16,7 @@ from trackstats.plans.collaboration import credit_names
 from trackstats.plans.jobs import TRACK
 from trackstats.session import shared_dir
 
-DAY = 86_400e6
+DAY_SECONDS = 86_400.0
 HORIZON_DAYS = 30
 # Track-days without growth that every month starts from, so that a few odd readings can't set its growth.
 CALM_DAYS = 30.0
@@ -41,8 +41,8 @@ def track_totals(lines: DataFrame) -> DataFrame:
 
 
 def _days(start: Column, end: Column) -> Column:
-    """Days between two times, as the clock on the wall shows them."""
-    return F.timestamp_diff("MICROSECOND", start, end) / DAY
+    """Days between two times without a zone, so that no change of clocks counts."""
+    return (end - start).cast("interval second").cast("decimal(18,6)").cast("double") / DAY_SECONDS
 
 
 def _by_period(totals: DataFrame, unit: str) -> DataFrame:
@@ -55,7 +55,7 @@ def _by_period(totals: DataFrame, unit: str) -> DataFrame:
     step = F.expr(f"INTERVAL 1 {unit}")
     spans = totals.where("since IS NOT NULL").select("*", F.explode(F.sequence(first, last, step)).alias("period"))
     begin, end = F.col("period").cast("timestamp_ntz"), (F.col("period") + step).cast("timestamp_ntz")
-    days = _days(F.greatest("since", begin), F.least("exported_at", end))
+    days = _days(F.greatest(F.col("since"), begin), F.least("exported_at", end))
     return spans.withColumn("days", days).where("days > 0")
 
 
