@@ -35,8 +35,9 @@ def linked_components(edges: DataFrame) -> DataFrame:
     its smallest neighbour on to its larger neighbours, then to its smaller ones, which
     draws every component towards a star around its smallest node. The loop runs until
     all components are such stars. Rounds are grouped minima (combined map-side) and
-    equi-joins, whose hot keys adaptive execution splits; every round is written to the
-    shared folder.
+    equi-joins. The minima are stored before they are joined: adaptive execution splits the
+    links of a hot node only when both sides of the join come straight from a shuffle.
+    Every round is written to the shared folder.
     """
     spark = edges.sparkSession
     folder = fresh_dir(spark, "components")
@@ -50,7 +51,7 @@ def linked_components(edges: DataFrame) -> DataFrame:
     links = stored(edges.where("src <> dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct())
     while not _all_stars(links):
         rounds += 1
-        links = stored(_pass_to_smaller(_pass_to_larger(links)))
+        links = stored(_pass_to_smaller(_pass_to_larger(links).checkpoint()))
     components = links.select(F.col("src").alias("node"), F.col("dst").alias("component"))
     centres = links.select(F.col("dst").alias("node"), F.col("dst").alias("component")).distinct()
     found = components.unionByName(centres).checkpoint()
@@ -72,13 +73,14 @@ def _pass_to_larger(links: DataFrame) -> DataFrame:
         .groupBy(F.col("src").alias("node"))
         .agg(F.min("dst").alias("low"))
         .select("node", F.least("node", "low").alias("low"))
+        .checkpoint()
     )
     return links.join(smallest, F.col("dst") == F.col("node")).select("src", F.col("low").alias("dst")).distinct()
 
 
 def _pass_to_smaller(links: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours with the smallest of them."""
-    smallest = links.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("low"))
+    smallest = links.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("low")).checkpoint()
     moved = links.join(smallest, F.col("src") == F.col("node")).where("dst <> low").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
     return smallest.select(F.col("node").alias("src"), F.col("low").alias("dst")).unionByName(moved).distinct()
 
