@@ -74,13 +74,25 @@ def shingles(texts: list[str], words: int = WORDS) -> tuple[np.ndarray, np.ndarr
     return owner[at], scramble(mixed)
 
 
-def distinct(owner: np.ndarray, element: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each element of a set once."""
+def counted(owner: np.ndarray, element: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each element of a set once, with the number of times it occurs."""
     order = np.lexsort((element, owner))
     owner, element = owner[order], element[order]
     new = np.ones(len(owner), bool)
     new[1:] = (owner[1:] != owner[:-1]) | (element[1:] != element[:-1])
-    return owner[new], element[new]
+    first = np.flatnonzero(new)
+    return owner[first], element[first], np.diff(first, append=len(owner))
+
+
+def occurrences(element: np.ndarray) -> np.ndarray:
+    """The elements of one set, sorted, with a hash of its own for each repetition.
+
+    Common elements of two such sets number the sum of the smaller weights of both.
+    """
+    _, element, count = counted(np.zeros(len(element), np.int8), element)
+    repetition = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    every = np.repeat(element, count)
+    return np.sort(np.where(repetition == 0, every, scramble(every + repetition.astype(np.uint64) * _BASE)))
 
 
 def _uniform(x: np.ndarray) -> np.ndarray:
@@ -164,9 +176,8 @@ def signed(docs: DataFrame, bands: int, rows: int, words: int) -> DataFrame:
         for batch in batches:
             texts = batch["text"].tolist()
             for part in _chunks(texts):
-                # Repeated shingles would throw the same darts again.
-                owner, element = distinct(*shingles(texts[part], words))
-                keys = band_keys(dart_signatures(owner, element, np.ones(len(owner)), part.stop - part.start, bands * rows), bands)
+                owner, element, count = counted(*shingles(texts[part], words))
+                keys = band_keys(dart_signatures(owner, element, count.astype(float), part.stop - part.start, bands * rows), bands)
                 some = np.bincount(owner, minlength=len(keys)) > 0
                 found = batch.iloc[part].loc[some, ["doc_id", "content"]]
                 yield found.assign(keys=list(keys[some]))
@@ -176,11 +187,11 @@ def signed(docs: DataFrame, bands: int, rows: int, words: int) -> DataFrame:
 
 
 def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
-    """(node, set): each text's distinct shingle hashes."""
+    """(node, set): the hashes of each text's shingles, every repetition being an element of its own."""
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [np.unique(shingles([text], words)[1]).view(np.int64) for text in batch["text"]]
+            found = [occurrences(shingles([text], words)[1]).view(np.int64) for text in batch["text"]]
             yield pd.DataFrame({"node": batch["doc_id"], "set": found})
 
     return docs.select("doc_id", "text").mapInPandas(sets, "node long, set array<long>")
@@ -300,9 +311,9 @@ def near_duplicates(
 ) -> DataFrame:
     """One row per document id: (doc_id, component_id, kept).
 
-    Documents are linked when the sets of their ``words``-word shingles have a Jaccard
-    similarity of ``similarity`` or more; ``component_id`` is the smallest id reachable
-    by links, and that document is ``kept``. Exact copies are one class from the start,
+    Documents are linked when their ``words``-word shingles, weighted by how often each
+    occurs, have a Jaccard similarity of ``similarity`` or more; ``component_id`` is the
+    smallest id reachable by links, and that document is ``kept``. Exact copies are one class from the start,
     so only different texts are compared. With 24 bands of 6 values a pair at 0.8 shares
     a band with probability 0.9993, and texts that share a band are compared on their whole
     sets unless links join them already.
@@ -324,7 +335,9 @@ def near_duplicates(
     compared = pairs.join(left, "a").join(right, "b").select("a", "b", F.size("x").alias("m"), F.size("y").alias("n"), F.size(F.array_intersect("x", "y")).alias("both"))
     links = compared.where(alike(F.col("both"), F.col("m"), F.col("n"), similarity)).select(F.col("a").alias("src"), F.col("b").alias("dst")).checkpoint()
     links = links.unionByName(links_across(met, linked_components(links), sets, similarity)).checkpoint()
-    texts = signatures.select("doc_id", "content").join(contents.select("content", "node"), "content").select("doc_id", "node").checkpoint()
+    # Stored first: only then can adaptive execution split the copies of one text in the join.
+    named = signatures.groupBy("content").agg(F.min("doc_id").alias("node")).checkpoint()
+    texts = signatures.select("doc_id", "content").join(named, "content").select("doc_id", "node").checkpoint()
     owners = texts.groupBy("doc_id").agg(F.min("node").alias("low"), F.max("node").alias("high"))
     # An id with several texts links them.
     several = texts.join(owners.where("low <> high"), "doc_id").select(F.col("node").alias("src"), F.col("low").alias("dst"))
