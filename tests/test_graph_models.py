@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from trackstats import queries as Q
+from trackstats.operators.graph import _pass_to_larger
 from trackstats.plans import collaboration
 
 
@@ -135,3 +136,25 @@ def test_fits_go_on_until_they_converge(spark):
     assert 1 < clusters.summary.numIter < clusters.getMaxIter()
     classes = fit_until_converged(LogisticRegression(maxIter=1), data).stages[-1]
     assert 1 < len(classes.summary.objectiveHistory) - 1 < classes.getMaxIter()
+
+
+def test_links_of_a_hot_node_are_split_over_tasks(spark):
+    """Half of all links end at node 0; adaptive execution must be able to split them in the join of a round."""
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {name: spark.conf.get(name, None) for name in small}
+    for name, value in small.items():
+        spark.conf.set(name, value)
+    try:
+        links = spark.range(1, 40_001, 1, 8).selectExpr("id AS src", "IF(id % 2 = 0, 0, id - 1) AS dst")
+        passed = _pass_to_larger(links)
+        assert {tuple(r) for r in passed.collect()} == {(i, 0) for i in range(1, 40_001)}
+        assert "skew=true" in passed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
