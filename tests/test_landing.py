@@ -7,12 +7,14 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute
 from tests.compare import normalized
 from trackstats import queries as Q
 from trackstats.plans import cleaning, jobs, landing as plans
 from trackstats.schema import CLEAN_COLUMNS
+from trackstats.sources import exports
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -231,3 +233,19 @@ def test_heavy_artists_stay_within_their_bounds(spark, sf0001):
         assert None not in found and found
         assert {a for a, c in exact.items() if a is not None and c >= share * n} <= found.keys()
         assert all(exact[a] >= 0.9 * share * n and abs(exact[a] - c) <= 0.1 * share * n for a, c in found.items())
+
+
+def test_plain_lines_are_checked_whole(spark, monkeypatch):
+    """Made-up lines: the pattern for plain lines changes no verdict, and spares plain lines the split."""
+    good = ["Song", '"A, B"', "2", "2020", "1", "2", "10", "0", "123456789012", "3", "", '"1,234"', "0", "12", "120", "C#", "Major", "50", "1.5", "", "7", "0", "9", "10"]
+    change = lambda at, value: ",".join([*good[:at], value, *good[at + 1 :]])
+    odd = [change(2, v) for v in ("x", "+2", "-1", "99999999999", '"2"', '"1,234"', " 2", "2.0", "٣")]
+    odd += [change(18, v) for v in (".", "5.", ".5", "1e3", "NaN", "5.5.5", "-0.5")] + [change(8, "9" * 30), change(0, '"a ""b"" c"'), change(0, 'a"b'), change(0, '"open'), change(0, "a\nb"), change(23, "1\n")]
+    odd += ["", ",", "," * 23, "," * 24, ",".join(good[:20]), ",".join([*good, ""]), ",".join([*good, "x"]), None]
+    rows = [(i, line) for i, line in enumerate([",".join(good), ",".join(good), *odd])]
+    lines = spark.createDataFrame(rows, "line_no int, line string")
+    found = exports.check_lines(lines).collect()
+    assert lines.where(F.col("line").rlike(exports._plain_line())).count() >= 2
+    assert "_split" in exports.check_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
+    monkeypatch.setattr(exports, "_plain_line", lambda: "(?!)")
+    assert found == exports.check_lines(lines).collect()
