@@ -7,10 +7,11 @@ import collections
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml import Pipeline
 
 from trackstats import queries as Q
 from trackstats.operators.graph import _pass_to_larger
-from trackstats.plans import collaboration
+from trackstats.plans import collaboration, models
 
 
 def _names(credit):
@@ -158,3 +159,10 @@ def test_links_of_a_hot_node_are_split_over_tasks(spark):
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_clusters_converge_in_one_fit(spark, sf001, monkeypatch):
+    fits = []
+    monkeypatch.setattr(models, "Pipeline", lambda stages: fits.append(1) or Pipeline(stages=stages))
+    models.audio_feature_clusters(Q.table(spark, sf001, "characteristics"))
+    assert len(fits) == 1
