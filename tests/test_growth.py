@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 import statistics
 
 import pytest
@@ -173,3 +174,9 @@ def test_months_without_records(spark, scratch, header):
     monthly.backfill_reports(spark, lines, store)
     assert [r["value"] for r in monthly.monthly_reports(spark, store).collect()] == [None] * (8 if header else 0)
     assert growth.artist_weekly_gains(lines).count() == growth.streams_forecast(lines).count() == 0
+
+
+def test_weekly_gains_group_by_artist_only(spark, sf0001):
+    """Tracks and weeks are far more numerous than artists and weeks, so no task gathers them."""
+    plan = growth.artist_weekly_gains(Q.table(spark, sf0001, "export_lines"))._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"keys=\[track_name[^]]*period", plan)

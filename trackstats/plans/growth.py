@@ -26,7 +26,7 @@ def track_totals(lines: DataFrame) -> DataFrame:
     """Per track and export time the largest streams figure, ``total``, beside the track's total before it.
 
     Columns: track_name, artist_name, exported_at, total, since and before (NULL for a
-    track's first total), and last, true for its latest total. Lines without a streams
+    track's first total), early, true for its first two totals, and last, true for its latest. Lines without a streams
     figure don't count.
     """
     counted = clean_records(lines, keep=["exported_at"]).where("streams IS NOT NULL")
@@ -36,6 +36,7 @@ def track_totals(lines: DataFrame) -> DataFrame:
         "*",
         F.lag("exported_at").over(in_time).alias("since"),
         F.lag("total").over(in_time).alias("before"),
+        F.lag("exported_at", 2).over(in_time).isNull().alias("early"),
         F.lead("exported_at").over(in_time).isNull().alias("last"),
     )
 
@@ -69,9 +70,11 @@ def artist_weekly_gains(lines: DataFrame) -> DataFrame:
     """
     parts = _by_period(track_totals(lines), "week")
     share = F.col("days") / _days(F.col("since"), F.col("exported_at"))
-    per_track = parts.groupBy(*TRACK, "period").agg(F.sum((F.col("total") - F.col("before")) * share).alias("gained"))
-    credited = per_track.select(F.explode(credit_names(F.col("artist_name"))).alias("artist"), F.col("period").alias("week_start"), "gained")
-    return credited.groupBy("artist", "week_start").agg(F.count(F.lit(1)).alias("tracks"), F.sum("gained").alias("gained"))
+    # A track counts in a week with the first of its spans there: no earlier one reaches into the week. So tracks need no grouping.
+    first = F.col("early") | (F.col("since") <= F.col("period").cast("timestamp_ntz"))
+    gained = (F.col("total") - F.col("before")) * share
+    credited = parts.select(F.explode(credit_names(F.col("artist_name"))).alias("artist"), F.col("period").alias("week_start"), first.alias("first"), gained.alias("gained"))
+    return credited.groupBy("artist", "week_start").agg(F.count_if("first").alias("tracks"), F.sum("gained").alias("gained"))
 
 
 def _growth_curve(totals: DataFrame) -> DataFrame:
