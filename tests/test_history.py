@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -110,3 +111,12 @@ def test_chart_runs(spark, sf0001):
     rows = [tuple(r) for r in history.chart_runs(lines).collect()]
     assert len(rows) == len(set(rows)) and set(rows) == plain_runs(lines)
     assert [r for r in rows if r[0] == "Song"][0][5] == 6
+
+
+def test_merges_shuffle_readings_once(spark):
+    """New readings are unique already, and merged ones are dealt by track for grouping and windows alike."""
+    new = spark.createDataFrame([], f"track_name string, artist_name string, exported_at timestamp, received_at timestamp, file_name string, line_no int, {', '.join(f'{c} int' for c in history.FIGURES)}")
+    plan = history._merge_readings(None, new)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Aggregate" not in plan
+    merged = history._merge_readings(history._merge_readings(None, new), new)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\([^)]*exported_at", merged)

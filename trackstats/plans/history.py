@@ -44,14 +44,15 @@ def _dated(rows: DataFrame) -> DataFrame:
 
 
 def _merge_readings(stored: DataFrame | None, new: DataFrame) -> DataFrame:
-    """Stored readings with new ones at their export times. Tracks without new readings pass unchanged."""
+    """Stored readings with ``new`` ones, one per track and export time. Tracks without new readings pass unchanged."""
     if stored is None:
-        return _dated(readings(new))
+        return _dated(new)
     track = F.struct(*TRACK)
     touched = new.select(track.alias("touched")).distinct()
     known = stored.join(touched, track.eqNullSafe(F.col("touched")), "left")
     rows = known.where("touched IS NOT NULL").select(*new.columns).unionByName(new)
-    return known.where("touched IS NULL").drop("touched").unionByName(_dated(readings(rows)))
+    # Dealt by track once, for the grouping and for the windows. A track has two readings per export time at most.
+    return known.where("touched IS NULL").drop("touched").unionByName(_dated(readings(rows.repartition(*TRACK))))
 
 
 def merge_track_history(spark: SparkSession, lines: DataFrame, store: SnapshotStore, buckets: int = 64) -> None:

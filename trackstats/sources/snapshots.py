@@ -17,7 +17,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackstats.session import numbered_children, shared_dir
+from trackstats.session import fresh_dir, numbered_children, remove_own
 from trackstats.sources.store import TableStore
 
 BUCKET = "state_bucket"
@@ -95,11 +95,19 @@ class Change(TableStore):
         are neither read nor written. The number of buckets is fixed by the first merge.
         """
         spark = new.sparkSession
-        shared_dir(spark)
+        # Parquet takes a fraction of a checkpoint's room.
+        staged = fresh_dir(spark, "merge")
+        try:
+            new.write.parquet(staged)
+            self._merge_staged(spark.read.schema(new.schema).parquet(staged), name, key, combine, buckets)
+        finally:
+            remove_own(spark, staged)
+
+    def _merge_staged(self, new: DataFrame, name: str, key: Sequence[str], combine: Callable[[DataFrame | None, DataFrame], DataFrame], buckets: int) -> None:
+        spark = new.sparkSession
         known = self.files.get(name, {})
         buckets = max((n for _, n in known), default=buckets)
         bucket = F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
-        new = new.checkpoint()
         touched = {(r[0], buckets) for r in new.select(bucket).distinct().collect()}
         stored = [path for b, path in known.items() if b in touched]
         rows = combine(spark.read.parquet(*stored) if stored else None, new).withColumn(BUCKET, bucket)
