@@ -7,6 +7,8 @@ import re
 import pytest
 
 from trackstats import queries as Q
+from trackstats.plans.cleaning import clean_tracks
+from trackstats.sources.exports import read_export_lines, typed_records
 
 
 def _plan(df) -> str:
@@ -65,6 +67,15 @@ def test_landing_scan_skips_unused_columns(spark, sf0001):
     assert "exported_at" not in schema and {"line", "line_no"} <= schema
 
 
+@pytest.mark.parametrize("typing", [typed_records, clean_tracks])
+def test_generated_code_of_line_typing_is_compiled(spark, sf0001, typing):
+    # The JVM interprets methods of more than 8000 bytes for ever, several times slower.
+    lines = read_export_lines(spark, f"{sf0001}/export_lines.parquet", spread=False)
+    stages = typing(lines)._jdf.queryExecution().debug().codegenToSeq()
+    sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
+    assert sizes and max(sizes) <= 8000
+
+
 def test_per_group_top_k_limits_before_exchange(spark, sf0001):
     plan = _plan(Q.top_tracks_per_artist(spark, sf0001))
     assert plan.count("WindowGroupLimit") == 2

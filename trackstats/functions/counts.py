@@ -19,5 +19,5 @@ def parse_grouped_int(text: Column) -> Column:
     values outside 32 bits give NULL. Never raises, with ANSI mode on or off.
     """
     cleaned = F.trim(F.replace(text, F.lit(","), F.lit("")))
-    whole = F.regexp_extract(cleaned, GROUPED_INT_PATTERN, 1)
-    return F.when(cleaned.rlike(GROUPED_INT_PATTERN), whole.try_cast(T.IntegerType()))
+    # Text that does not match gives an empty whole part, which is no integer.
+    return F.regexp_extract(cleaned, GROUPED_INT_PATTERN, 1).try_cast(T.IntegerType())

@@ -69,3 +69,12 @@ def parse_typed(value: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.DoubleType):
         return F.when(value.rlike(DECIMAL_PATTERN), value.try_cast(data_type))
     raise TypeError(f"unsupported field type: {data_type}")
+
+
+def read_field(value: Column, data_type: T.DataType) -> Column:
+    """A field as ``data_type``, or NULL when it is empty or does not read cleanly.
+
+    Empty text never reads as a number, so only text fields are checked for it. A record has
+    many fields, and the JVM compiles the code that reads them only while it stays short.
+    """
+    return present(value) if isinstance(data_type, T.StringType) else parse_typed(value, data_type)
