@@ -10,7 +10,7 @@ import pytest
 from pyspark.ml import Pipeline
 
 from trackstats import queries as Q
-from trackstats.operators.graph import _pass_to_larger
+from trackstats.operators.graph import _pass_to_larger, _walk
 from trackstats.plans import collaboration, models
 
 
@@ -86,6 +86,14 @@ def test_pagerank_matches_power_iteration(spark):
     assert sum(got.values()) == pytest.approx(1.0)
 
 
+def test_pagerank_steps_keep_ranks_off_the_driver(spark):
+    edges = spark.createDataFrame([("A", 1, 1.0, 2), ("B", 1, 1.0, 2)], "member string, group int, share double, size long")
+    rank = spark.createDataFrame([("A", 0.9), ("B", 0.1)], "member string, pagerank double")
+    step = _walk(rank, edges, 0.5, 2)
+    assert {r["member"]: r["walked"] for r in step.collect()} == pytest.approx({"A": 0.5, "B": 0.5})
+    assert "Broadcast" not in step._jdf.queryExecution().executedPlan().toString()
+
+
 def test_ols_matches_lstsq(spark, sf001, data_root):
     songs = {r["song_id"]: r for r in _songs(data_root)}
     pl = pq.read_table(f"{data_root}/sf0.01/playlists.parquet").to_pylist()
