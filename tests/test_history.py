@@ -13,7 +13,7 @@ from trackstats import queries as Q
 from trackstats.plans import history, jobs
 from trackstats.plans.cleaning import clean_records
 from trackstats.schema import CLEAN_COLUMNS, EXPORT_LINES_SCHEMA
-from trackstats.sources.snapshots import SnapshotStore
+from trackstats.sources.snapshots import BUCKET, SnapshotStore
 
 FIGURES = CLEAN_COLUMNS[3:]
 
@@ -120,3 +120,21 @@ def test_merges_shuffle_readings_once(spark):
     assert plan.count("Exchange hashpartitioning") == 1 and "Aggregate" not in plan
     merged = history._merge_readings(history._merge_readings(None, new), new)._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"hashpartitioning\([^)]*exported_at", merged)
+
+
+def test_a_merge_reads_and_shuffles_every_reading_once(spark, scratch):
+    """Dealt by bucket, stored and new readings are grouped, dated and written with no join and no other shuffle or sort."""
+    fields = f"{BUCKET} int, track_name string, artist_name string, exported_at timestamp, received_at timestamp, file_name string, line_no int, {', '.join(f'{c} int' for c in history.FIGURES)}"
+    spark.createDataFrame([], fields).write.parquet(f"{scratch}/rows")
+    rows = spark.read.schema(fields).parquet(f"{scratch}/rows")
+    plan = history._merge_readings(rows, rows, within=[BUCKET])._jdf.queryExecution().executedPlan().toString()
+    assert [len(re.findall(rf"\b{node}\b", plan)) for node in ("FileScan", "Exchange", "Sort", "SortMergeJoin", "BroadcastHashJoin")] == [2, 1, 1, 0, 0]
+
+
+def test_merges_without_lines(spark, scratch):
+    lines, store = made_up_lines(spark), SnapshotStore(scratch)
+    history.merge_track_history(spark, lines.limit(0), store)
+    assert history.track_history(spark, store).collect() == []
+    for part in (lines, lines.limit(0)):
+        history.merge_track_history(spark, part, store)
+        assert {tuple(r) for r in history.track_history(spark, store).collect()} == plain_history(lines)

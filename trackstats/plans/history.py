track_stats_history: read, sort and shuffle readings once per merge

Symptom: Merging export lines into the stored history read the stored readings twice and the new ones three times, and shuffled them for a join, for the windows and for the buckets.
Evidence: Over 1.34 million lines, a run read 9,718,541 rows, wrote 840 MB of shuffle data and used 0.56 GB of disk; its plans held 15 exchanges, 14 sorts and 2 joins.
Fix: Stored and new readings are dealt by bucket once, and grouped, dated and written in that layout. The first merge of a table no longer stages its rows. Other tables merged in buckets skip that staging too.
Effect: at 1 GB of input CPU 1526 -> 1089 s, shuffle 8.84 -> 4.77 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 2.61 GB, longest task 26 -> 28 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 6067 -> 4566 s, shuffle 54.56 -> 29.99 GB, spill 2.16 -> 2.25 GB, read 23.82 -> 16.66 GB, longest task 30 -> 48 s, peak JVM execution memory of a task 1074 -> 906 MB; with hot keys, at 1 GB of input CPU 1216 -> 1080 s, shuffle 8.68 -> 4.70 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 2.62 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -7,13 +7,15 @@ however many lines a track has.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackstats.plans.cleaning import clean_records
 from trackstats.plans.jobs import LATEST_ORDER, TRACK
 from trackstats.schema import CLEAN_COLUMNS, KEY
-from trackstats.sources.snapshots import SnapshotStore
+from trackstats.sources.snapshots import BUCKET, SnapshotStore
 
 READINGS = "track_readings"
 FIGURES = [c for c in CLEAN_COLUMNS if c not in (KEY, *TRACK)]
@@ -21,38 +23,35 @@ FIGURES = [c for c in CLEAN_COLUMNS if c not in (KEY, *TRACK)]
 DELIVERY = [c for c in LATEST_ORDER if c != "exported_at"]
 
 
-def readings(records: DataFrame) -> DataFrame:
+def readings(records: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One record per track and export time: (track_name, artist_name, exported_at, delivery columns, figures).
 
     The maximum of a struct gives the same record in whatever order and grouping records
-    are merged.
+    are merged. Columns ``within``, in which all records of a track agree, are kept in front.
     """
-    best = records.groupBy(*TRACK, "exported_at").agg(F.max(F.struct(*DELIVERY, *FIGURES)).alias("best"))
-    return best.select(*TRACK, "exported_at", "best.*")
+    best = records.groupBy(*within, *TRACK, "exported_at").agg(F.max(F.struct(*DELIVERY, *FIGURES)).alias("best"))
+    return best.select(*within, *TRACK, "exported_at", "best.*")
 
 
-def _dated(rows: DataFrame) -> DataFrame:
+def _dated(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Mark the readings that open a version (``opens``), and give those the time it ends (``valid_to``)."""
     figures = F.struct(*FIGURES)
-    track = Window.partitionBy(*TRACK)
-    before = track.orderBy("exported_at")
-    changed = ~figures.eqNullSafe(F.lag(figures).over(before)) | (F.row_number().over(before) == 1)
-    later = track.orderBy(F.desc("exported_at")).rowsBetween(Window.unboundedPreceding, -1)
+    track = Window.partitionBy(*within, *TRACK).orderBy("exported_at")
+    changed = ~figures.eqNullSafe(F.lag(figures).over(track)) | (F.row_number().over(track) == 1)
     marked = rows.withColumn("opens", changed)
-    end = F.min(F.when(F.col("opens"), F.col("exported_at"))).over(later)
+    end = F.expr("lead(CASE WHEN opens THEN exported_at END) IGNORE NULLS").over(track)
     return marked.withColumn("valid_to", F.when(F.col("opens"), end))
 
 
-def _merge_readings(stored: DataFrame | None, new: DataFrame) -> DataFrame:
-    """Stored readings with ``new`` ones, one per track and export time. Tracks without new readings pass unchanged."""
+def _merge_readings(stored: DataFrame | None, new: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Stored readings with ``new`` ones, one per track and export time, all dated.
+
+    Rows are dealt once, by ``within`` if given and else by track, for the grouping and the windows alike.
+    """
+    deal = within or TRACK
     if stored is None:
-        return _dated(new)
-    track = F.struct(*TRACK)
-    touched = new.select(track.alias("touched")).distinct()
-    known = stored.join(touched, track.eqNullSafe(F.col("touched")), "left")
-    rows = known.where("touched IS NOT NULL").select(*new.columns).unionByName(new)
-    # Dealt by track once, for the grouping and for the windows. A track has two readings per export time at most.
-    return known.where("touched IS NULL").drop("touched").unionByName(_dated(readings(rows.repartition(*TRACK))))
+        return _dated(new.repartition(*deal), within)
+    return _dated(readings(stored.select(*new.columns).unionByName(new).repartition(*deal), within), within)
 
 
 def merge_track_history(spark: SparkSession, lines: DataFrame, store: SnapshotStore, buckets: int = 64) -> None:
@@ -61,11 +60,11 @@ def merge_track_history(spark: SparkSession, lines: DataFrame, store: SnapshotSt
     The store keeps each track's reading at every export time, and which of them open a
     version. A late file takes its place in the past: it can split a version, join two or
     change nothing. Merging the same lines again, in any order or batches, gives the same
-    history. Only tracks with new lines are dated anew, and only their buckets are written.
+    history. Only buckets of tracks with new lines are read and written, each by one task.
     """
     new = readings(clean_records(lines, keep=LATEST_ORDER))
     change = store.begin(spark)
-    change.merge(new, READINGS, TRACK, _merge_readings, buckets)
+    change.merge(new, READINGS, TRACK, lambda stored, new: _merge_readings(stored, new, within=[BUCKET]), buckets, dealt=True)
     change.commit(spark)
 
 

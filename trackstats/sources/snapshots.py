@@ -87,39 +87,56 @@ class Change(TableStore):
     def exists(self, spark: SparkSession, name: str) -> bool:
         return name in self.files
 
-    def merge(self, new: DataFrame, name: str, key: Sequence[str], combine: Callable[[DataFrame | None, DataFrame], DataFrame], buckets: int = 64) -> None:
+    def merge(
+        self,
+        new: DataFrame,
+        name: str,
+        key: Sequence[str],
+        combine: Callable[[DataFrame | None, DataFrame], DataFrame],
+        buckets: int = 64,
+        dealt: bool = False,
+    ) -> None:
         """Bring ``new`` rows into a table that is cut into buckets by a hash of ``key``.
 
         ``combine`` gets the stored rows of the buckets that ``new`` falls into (None if there
         are none yet) and the new rows, and returns the rows that replace them. Other buckets
         are neither read nor written. The number of buckets is fixed by the first merge.
-        """
-        spark = new.sparkSession
-        # Parquet takes a fraction of a checkpoint's room.
-        staged = fresh_dir(spark, "merge")
-        try:
-            new.write.parquet(staged)
-            self._merge_staged(spark.read.schema(new.schema).parquet(staged), name, key, combine, buckets)
-        finally:
-            remove_own(spark, staged)
 
-    def _merge_staged(self, new: DataFrame, name: str, key: Sequence[str], combine: Callable[[DataFrame | None, DataFrame], DataFrame], buckets: int) -> None:
+        Rows carry their bucket in the column ``BUCKET``. With ``dealt``, ``combine`` returns them
+        dealt by that column, and they are written without another shuffle.
+        """
         spark = new.sparkSession
         known = self.files.get(name, {})
         buckets = max((n for _, n in known), default=buckets)
         bucket = F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
-        touched = {(r[0], buckets) for r in new.select(bucket).distinct().collect()}
-        stored = [path for b, path in known.items() if b in touched]
-        rows = combine(spark.read.parquet(*stored) if stored else None, new).withColumn(BUCKET, bucket)
-        folder = self._folder(name)
-        if not touched:
+
+        def write(stored: DataFrame | None, new: DataFrame) -> dict[tuple[int, int], str]:
+            rows = combine(None if stored is None else stored.withColumn(BUCKET, bucket), new.withColumn(BUCKET, bucket))
+            folder = self._folder(name)
+            (rows if dealt else rows.repartition(BUCKET)).write.partitionBy(BUCKET).parquet(folder)
+            written = {(b, buckets): f"{folder}/{BUCKET}={b}" for b in numbered_children(spark, folder, BUCKET, complete=False)}
+            if written:
+                return written
             # An empty table still has columns.
-            if not known:
-                rows.drop(BUCKET).write.parquet(folder)
-                self.files[name] = {(-1, buckets): folder}
+            folder = self._folder(name)
+            rows.drop(BUCKET).where(F.lit(False)).write.parquet(folder)
+            return {(-1, buckets): folder}
+
+        if not known:
+            self.files[name] = write(None, new)
             return
-        rows.repartition(BUCKET).write.partitionBy(BUCKET).parquet(folder)
-        self.files[name] = known | {(b, n): f"{folder}/{BUCKET}={b}" for b, n in touched}
+        # Read twice: for the buckets that are touched, and to be merged. Parquet takes a fraction of a checkpoint's room.
+        staged = fresh_dir(spark, "merge")
+        try:
+            new.write.parquet(staged)
+            new = spark.read.schema(new.schema).parquet(staged)
+            touched = {(r[0], buckets) for r in new.select(bucket).distinct().collect()}
+            stored = [path for b, path in known.items() if b in touched]
+            if touched:
+                kept = {b: path for b, path in known.items() if b not in touched}
+                self.files[name] = kept | write(spark.read.parquet(*stored) if stored else None, new)
+        finally:
+            remove_own(spark, staged)
 
     def commit(self, spark: SparkSession) -> int:
         """Let all changes go live at once; returns the new version. Fails if another change went live since ``begin``.
