@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from trackstats import queries as Q
-from trackstats.plans import jobs
+from trackstats.plans import jobs, reports
 from trackstats.plans.reports import dashboard_reports, record_reports
-from trackstats.schema import ENTITY_NAMES, REPORT_NAMES
+from trackstats.schema import ENTITY_NAMES, PROFILE_PERCENT_COLUMNS, REPORT_NAMES
 from trackstats.sources.snapshots import SnapshotStore
 from trackstats.sources.store import JdbcStore, ParquetStore, open_store
 from trackstats.streaming import jobs as streams
@@ -16,7 +16,8 @@ from trackstats.streaming import jobs as streams
 
 def values(reports):
     """The figures of every report; which of several tied rows makes a top ten is open."""
-    return sorted((r["report"], r["atribut"] or "", None if r["value"] is None else round(r["value"], 6)) for r in reports.collect())
+    rows = [(r["report"], r["atribut"] or "", None if r["value"] is None else round(r["value"], 6)) for r in reports.collect()]
+    return sorted(rows, key=lambda r: (*r[:2], r[2] is None, r[2] or 0))
 
 
 def test_reports_over_records_equal_those_over_entity_tables(spark, sf0001):
@@ -27,6 +28,53 @@ def test_reports_over_records_equal_those_over_entity_tables(spark, sf0001):
         assert values(jobs.long_report(name, wide[name])) == values(jobs.long_report(name, split[name]))
 
 
+def odd_entity_tables(spark):
+    """Entity tables with repeated ids, ids found in one table only, and missing names and figures, made up for this test."""
+    ids = spark.range(40).select((F.col("id") % 30).alias("song_id"), F.col("id").cast("int").alias("n"))
+    some = lambda value, every: F.when(F.col("n") % every != 0, value)
+    songs = ids.select("song_id", some(F.format_string("t%d", "n"), 7).alias("track_name"), some(F.format_string("a%d", F.col("n") % 4), 5).alias("artist_name"), some(F.col("n") * F.col("n"), 3).cast("bigint").alias("streams"))
+    facts = ids.withColumn("song_id", F.col("song_id") + 5)
+    profile = facts.select("song_id", *[some(F.col("n") * 1.5, 4).alias(c) for c in PROFILE_PERCENT_COLUMNS])
+    return songs, profile, facts.select("song_id", some(F.col("n"), 6).alias("in_spotify_playlists")), facts.select("song_id", some(50 - F.col("n"), 9).alias("in_spotify_charts"))
+
+
+@pytest.mark.parametrize("rows", ["all", "few streams", "none"])
+def test_published_reports_equal_single_ones(spark, rows):
+    songs, profile, playlists, charts = odd_entity_tables(spark)
+    if rows == "few streams":
+        songs = songs.withColumn("streams", F.when(F.col("song_id") < 3, F.col("streams")))
+    if rows == "none":
+        songs = songs.limit(0)
+    single = {
+        "top10_songs_streams": reports.top10_songs_streams(songs),
+        "top10_songs_playlists": reports.top10_songs_playlists(songs, playlists),
+        "top10_songs_charts": reports.top10_songs_charts(songs, charts),
+        "top10_artists_songs": reports.top10_artists_songs(songs),
+        "avg_atribut_top10songs": reports.avg_atribut_top10songs(songs, profile),
+        "correlation_streams_playlists": reports.correlation_streams_playlists(songs, playlists),
+        "correlation_streams_charts": reports.correlation_streams_charts(songs, charts),
+    }
+    published = dashboard_reports(songs, profile, playlists, charts)
+    assert list(published) == REPORT_NAMES
+    for name, df in single.items():
+        assert published[name].dtypes == df.dtypes
+        assert values(jobs.long_report(name, published[name])) == values(jobs.long_report(name, df))
+
+
+def test_correlations_shuffle_songs_once(spark, scratch):
+    store = ParquetStore(scratch)
+    for name, df in zip(ENTITY_NAMES, odd_entity_tables(spark), strict=True):
+        store.write(df, name)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = reports.both_correlations(*[store.read(spark, name) for name in ("songs", "playlists", "charts")])
+        assert len(found.collect()) == 2
+        assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_stream_in_any_order_with_stops(spark, scratch, sf0001):
     lines = Q.table(spark, sf0001, "export_lines")
     expected = values(Q.stream_dashboard_refresh(spark, sf0001))

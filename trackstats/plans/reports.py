@@ -8,6 +8,7 @@ tests compare the two.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -120,16 +121,26 @@ def _streams_correlation(songs: DataFrame, facts: DataFrame, metric: str) -> Dat
     return correlation(s.join(f, KEY, "inner"), "streams", metric)
 
 
+def both_correlations(songs: DataFrame, playlists: DataFrame, charts: DataFrame) -> DataFrame:
+    """The two correlation reports as one query (report, correlation_value), which reads and shuffles the songs once."""
+    reports = {
+        "correlation_streams_playlists": correlation_streams_playlists(songs, playlists),
+        "correlation_streams_charts": correlation_streams_charts(songs, charts),
+    }
+    return reduce(DataFrame.unionByName, [df.select(F.lit(name).alias("report"), "*") for name, df in reports.items()])
+
+
 def dashboard_reports(songs: DataFrame, characteristics: DataFrame, playlists: DataFrame, charts: DataFrame) -> dict[str, DataFrame]:
     """The seven published reports by table name."""
+    # Two rows.
+    correlations = both_correlations(songs, playlists, charts).collect()
     return {
         "top10_songs_streams": top10_songs_streams(songs),
         "top10_songs_playlists": top10_songs_playlists(songs, playlists),
         "top10_songs_charts": top10_songs_charts(songs, charts),
         "top10_artists_songs": top10_artists_songs(songs),
         "avg_atribut_top10songs": avg_atribut_top10songs(songs, characteristics),
-        "correlation_streams_playlists": correlation_streams_playlists(songs, playlists),
-        "correlation_streams_charts": correlation_streams_charts(songs, charts),
+        **{r["report"]: songs.sparkSession.createDataFrame([r[1:]], "correlation_value double").coalesce(1) for r in correlations},
     }
 
 
