@@ -61,6 +61,14 @@ def test_published_reports_equal_single_ones(spark, rows):
         assert values(jobs.long_report(name, published[name])) == values(jobs.long_report(name, df))
 
 
+def test_most_streamed_songs_are_found_once(spark, sf0001):
+    """Both reports on them start from the same ten rows; only the audio profile of these is read from a table."""
+    tables = {name: Q.table(spark, sf0001, name) for name in ENTITY_NAMES}
+    published = dashboard_reports(**tables)
+    scans = [published[name]._jdf.queryExecution().executedPlan().toString().count("FileScan") for name in ("top10_songs_streams", "avg_atribut_top10songs")]
+    assert scans == [0, 1]
+
+
 def test_correlations_shuffle_songs_once(spark, scratch):
     store = ParquetStore(scratch)
     for name, df in zip(ENTITY_NAMES, odd_entity_tables(spark), strict=True):

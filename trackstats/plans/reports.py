@@ -132,15 +132,21 @@ def both_correlations(songs: DataFrame, playlists: DataFrame, charts: DataFrame)
 
 def dashboard_reports(songs: DataFrame, characteristics: DataFrame, playlists: DataFrame, charts: DataFrame) -> dict[str, DataFrame]:
     """The seven published reports by table name."""
+    spark = songs.sparkSession
     # Two rows.
     correlations = both_correlations(songs, playlists, charts).collect()
+    # Ten rows, which both reports on the most-streamed songs start from. Only if fewer songs have streams do others count.
+    best = top_k(songs.select(KEY, "track_name", "artist_name", "streams"), "streams", 10, tiebreak=[KEY])
+    rows = best.collect()
+    leading = spark.createDataFrame(rows, best.schema).coalesce(1)
+    enough = len(rows) == 10 and rows[-1]["streams"] is not None
     return {
-        "top10_songs_streams": top10_songs_streams(songs),
+        "top10_songs_streams": top10_songs_streams(leading),
         "top10_songs_playlists": top10_songs_playlists(songs, playlists),
         "top10_songs_charts": top10_songs_charts(songs, charts),
         "top10_artists_songs": top10_artists_songs(songs),
-        "avg_atribut_top10songs": avg_atribut_top10songs(songs, characteristics),
-        **{r["report"]: songs.sparkSession.createDataFrame([r[1:]], "correlation_value double").coalesce(1) for r in correlations},
+        "avg_atribut_top10songs": avg_atribut_top10songs(leading if enough else songs, characteristics),
+        **{r["report"]: spark.createDataFrame([r[1:]], "correlation_value double").coalesce(1) for r in correlations},
     }
 
 
